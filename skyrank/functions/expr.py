@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -93,7 +93,7 @@ def epoch_seconds(c: str | Column) -> Column:
     time zone.
     """
     c = as_col(c)
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, c.try_cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), c.try_cast("timestamp_ntz"))
 
 
 def parse_time(c: str | Column) -> Column:

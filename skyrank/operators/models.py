@@ -101,26 +101,41 @@ def cap_session(df: DataFrame, k: int = 20, seed: int = 4201, key: str = KEY, ta
     return r.where((F.col("_r") <= k) | (F.col(target) == 1)).drop("_r")
 
 
-def pairwise_pairs(df: DataFrame, names: Sequence[str] | None = None, cap: int = 20, max_pairs: int = 25,
-                   seed: int = 4201, key: str = KEY, target: str = TARGET) -> DataFrame:
-    """Chosen-versus-other pairs per single-choice session with feature differences.
+def option_matrix(df: DataFrame, names: Sequence[str], key: str = KEY, target: str = TARGET) -> DataFrame:
+    """Distinct options (copies collapse) with their 0/1 label and feature array."""
+    d = df.dropDuplicates([key, ID])
+    return d.select(ID, key, F.coalesce(F.col(target), F.lit(0)).cast("int").alias("label"),
+                    feature_array(d, names).alias("features"))
+
+
+def pairs_from_matrix(matrix: DataFrame, cap: int = 20, max_pairs: int = 25, seed: int = 4201,
+                      key: str = KEY) -> DataFrame:
+    """Chosen-versus-other pairs from distinct options ``(Id, key, label, features)``.
 
-    Sessions are capped first, so each session yields at most ``cap - 1``
-    pairs; no all-pairs expansion happens.
+    Only sessions with exactly one chosen option take part.  Each session is
+    capped to ``cap`` options first (the chosen one always kept, the rest in
+    seeded order of Id), so a session yields at most ``cap - 1`` pairs and the
+    pair join never expands beyond that.
     """
-    names = list(names) if names is not None else feature_columns(df)
-    d = df.dropDuplicates([key, ID])
-    n_sel = F.sum((F.col(target) == 1).cast("int")).over(Window.partitionBy(key))
-    d = d.withColumn("_m", n_sel).where(F.col("_m") == 1).drop("_m")
-    capped = cap_session(d, cap, seed, key, target).select(ID, key, target, feature_array(d, names).alias("_f"))
-    pos = capped.where(F.col(target) == 1).select(key, F.col(ID).alias("pos_id"), F.col("_f").alias("_pf"))
-    neg = capped.where(F.col(target) != 1).select(key, F.col(ID).alias("neg_id"), F.col("_f").alias("_nf"))
+    w = Window.partitionBy(key)
+    m = matrix.withColumn("_m", F.sum((F.col("label") == 1).cast("int")).over(w)).where(F.col("_m") == 1)
+    order = Window.partitionBy(key).orderBy(F.col("label").desc(), seeded_unit(F.col(ID), seed), F.col(ID))
+    capped = m.withColumn("_r", F.row_number().over(order)).where((F.col("_r") <= cap) | (F.col("label") == 1))
+    pos = capped.where(F.col("label") == 1).select(key, F.col(ID).alias("pos_id"), F.col("features").alias("_pf"))
+    neg = capped.where(F.col("label") != 1).select(key, F.col(ID).alias("neg_id"), F.col("features").alias("_nf"))
     pairs = pos.join(neg, key)
-    w = Window.partitionBy(key).orderBy(seeded_unit(F.col("neg_id"), seed), F.col("neg_id"))
-    pairs = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_pairs)
+    w2 = Window.partitionBy(key).orderBy(seeded_unit(F.col("neg_id"), seed), F.col("neg_id"))
+    pairs = pairs.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= max_pairs)
     return pairs.select(key, "pos_id", "neg_id", F.zip_with("_pf", "_nf", lambda a, b: a - b).alias("diff"))
 
 
+def pairwise_pairs(df: DataFrame, names: Sequence[str] | None = None, cap: int = 20, max_pairs: int = 25,
+                   seed: int = 4201, key: str = KEY, target: str = TARGET) -> DataFrame:
+    """Chosen-versus-other pairs per single-choice session with feature differences."""
+    names = list(names) if names is not None else feature_columns(df)
+    return pairs_from_matrix(option_matrix(df, names, key, target), cap, max_pairs, seed, key)
+
+
 # ------------------------------------------------------------------ rankers
 
 def _to_vector(col: str) -> Column:
@@ -244,3 +259,29 @@ def kmeans_features(df: DataFrame, inputs: Sequence[Column], k: int = 5, seed: i
 def _to_vector_from_cols(cols: Sequence[str]) -> Column:
     from pyspark.ml.functions import array_to_vector
     return array_to_vector(F.array(*[F.col(c) for c in cols]))
+
+
+# ------------------------------------------------------------------ layers
+
+def seeded_layers(df: DataFrame, size: int = 1000, seed: int = 4201, key: str = KEY) -> DataFrame:
+    """One row per session with ``layer``: consecutive blocks of ``size`` sessions in seeded order.
+
+    Every layer but the last holds exactly ``size`` sessions.  The global
+    position is computed without a single-partition window: sessions are
+    range-sorted by their seeded number, each row gets its index inside its
+    partition from ``monotonically_increasing_id`` (partition id in the upper
+    bits), and the per-partition counts -- one small row per partition --
+    give each partition's offset.
+    """
+    sessions = df.select(key).distinct().withColumn("_u", seeded_unit(F.col(key), seed))
+    ordered = sessions.orderBy("_u", key).select(
+        key, "_u", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    local = ordered.select(key, "_u", "_p", (F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33)).alias("_i"))
+    from skyrank.sources.storage import checkpoint
+
+    local = checkpoint(local)
+    counts = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select("_p", (F.sum("_c").over(Window.orderBy("_p")) - F.col("_c")).alias("_o"))
+    # one row per partition of the sorted sessions: bounded by the partition count
+    j = local.join(F.broadcast(offsets), "_p")
+    return j.select(key, F.floor((F.col("_o") + F.col("_i")) / size).cast("int").alias("layer"))

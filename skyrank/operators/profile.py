@@ -338,10 +338,40 @@ def selection_rate(df: DataFrame, column: str, target: str = "selected") -> Data
     return g.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rate"), F.asc("value"))))
 
 
+def long_values(df: DataFrame, names: Sequence[str], cast: str) -> DataFrame:
+    """``(column_name, value)`` rows of the given columns, one per non-null cell.
+
+    The unpivot is a generator inside the scan's stage, so no row of the wide
+    table is copied per column before the aggregation that follows.
+    """
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast(cast).alias("value")) for n in names])
+    return df.select(F.inline(cells)).where(F.col("value").isNotNull())
+
+
+def distinct_counts(df: DataFrame, names: Sequence[str], cast: str = "double") -> DataFrame:
+    """Exact distinct non-null count per column: one shuffle of distinct (column, value) pairs.
+
+    Many ``count(DISTINCT ...)`` aggregates in one ``agg`` make Spark expand
+    every row once per column; here each task first reduces its cells to the
+    distinct pairs it holds, so only those cross the network.
+    """
+    pairs = long_values(df, names, cast).distinct()
+    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+
+
 def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values of every text column, in one pass."""
+    """HyperLogLog estimate of distinct non-null values of every text column, in one pass.
+
+    One sketch per column; tasks merge their sketches before the shuffle, so
+    the exchange carries at most one sketch per column and task.
+    """
     names = string_columns(df)
-    return _wide_agg(df, names, {"approx_distinct": lambda n: F.approx_count_distinct(F.col(n), rsd)})
+    spark = df.sparkSession
+    found = long_values(df, names, "string").groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    every = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, _pos int")
+    return every.join(found, "column_name", "left").orderBy("_pos").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def approx_deciles(df: DataFrame, column: str = "totalPrice", bins: int = 10, accuracy: int = 10000) -> DataFrame:

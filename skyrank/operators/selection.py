@@ -59,13 +59,19 @@ def judge(df: DataFrame, named: Sequence[tuple[str, Column]], min_var: float = 0
 def feature_quality(enc: DataFrame, cols: Sequence[str], min_var: float = 0.01,
                     max_missing: float = 0.8) -> DataFrame:
     """Population variance, missing share, distinct count and pass flag of every column."""
+    from skyrank.operators.profile import distinct_counts
+
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.var_pop(x).alias(f"v{i}"), F.count(x).alias(f"n{i}"), F.count_distinct(x).alias(f"d{i}")]
+        aggs += [F.var_pop(x).alias(f"v{i}"), F.count(x).alias(f"n{i}")]
     wide = enc.agg(*aggs)
-    stack = ", ".join(f"'{c}', v{i}, n{i}, d{i}" for i, c in enumerate(cols))
-    long = wide.selectExpr("__rows", f"stack({len(cols)}, {stack}) as (column_name, var_pop, n, n_distinct)")
+    stack = ", ".join(f"'{c}', v{i}, n{i}" for i, c in enumerate(cols))
+    long = wide.selectExpr("__rows", f"stack({len(cols)}, {stack}) as (column_name, var_pop, n)")
+    order = enc.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    distinct = distinct_counts(enc, cols)
+    long = long.join(order, "column_name").join(distinct, "column_name", "left").orderBy("_pos") \
+        .withColumn("n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint"))
     miss = F.coalesce(F.try_divide(F.col("__rows") - F.col("n"), F.col("__rows")), F.lit(1.0))
     passes = F.coalesce((F.col("var_pop") >= min_var) & (miss <= max_missing) & (F.col("n_distinct") >= 2),
                         F.lit(False))

@@ -14,13 +14,20 @@ DEFAULTS = {
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
-                app_name: str = "skyrank") -> SparkSession:
-    """Return a session with the defaults the operators assume (UTC clock, AQE on)."""
+                app_name: str = "skyrank", driver_memory: str | None = None,
+                conf: dict[str, str] | None = None) -> SparkSession:
+    """Return a session with the defaults the operators assume (UTC clock, AQE on).
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; it only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in DEFAULTS.items():
+    for k, v in {**DEFAULTS, **(conf or {})}.items():
         builder = builder.config(k, v)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
