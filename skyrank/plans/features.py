@@ -175,3 +175,38 @@ def kmeans_inputs(raw: DataFrame) -> list:
     days = F.when(dep.isNull() | req.isNull(), F.lit(7)).otherwise(
         F.least(F.greatest(F.floor((dep - req) / 86400), F.lit(0)), F.lit(365)))
     return [F.col("totalPrice"), F.when(d != -1, d), days]
+
+
+# ---------------------------------------------------------------- SQL restatements
+# Independent statements of what the jobs above return, in portable SQL over
+# the tables registered under their own names; the tests run them on DuckDB.
+
+FIRST_CARRIER_SHARES_SQL = """
+WITH g AS (
+    SELECT legs0_segments0_marketingCarrier_code AS carrier, count(*) AS rows FROM offers
+    WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1),
+s AS (SELECT carrier, rows, rows * 1.0 / sum(rows) OVER () AS market_share FROM g)
+SELECT carrier, CAST(rows AS BIGINT) AS rows, market_share,
+       CAST(CASE WHEN market_share > 0.3 THEN 3 WHEN market_share > 0.15 THEN 2
+                 WHEN market_share > 0.05 THEN 1 ELSE 0 END AS INTEGER) AS market_position,
+       CAST(CASE WHEN market_share > 0.2 THEN 1 ELSE 0 END AS INTEGER) AS is_market_leader
+FROM s"""
+
+FIRST_CARRIER_CONCENTRATION_SQL = f"""
+SELECT sum(market_share * market_share) AS hhi, CAST(count(*) AS BIGINT) AS carriers
+FROM ({FIRST_CARRIER_SHARES_SQL})"""
+
+SESSION_PRICE_STATISTICS_SQL = """
+WITH w AS (
+    SELECT Id, ranker_id, totalPrice AS p,
+           avg(totalPrice) OVER s AS price_mean, stddev_samp(totalPrice) OVER s AS price_std,
+           min(totalPrice) OVER s AS price_min, max(totalPrice) OVER s AS price_max,
+           count(totalPrice) OVER s AS price_n, count(*) OVER s AS group_size
+    FROM offers WINDOW s AS (PARTITION BY ranker_id))
+SELECT Id, ranker_id, price_mean, price_std, price_min, price_max, CAST(price_n AS BIGINT) AS price_n,
+       (p - price_min) / (price_max - price_min + 1) AS price_relative_position,
+       price_std / (price_mean + 1) AS price_coefficient_variation,
+       CAST(CASE WHEN p IS NULL THEN NULL WHEN p = price_max THEN 1 ELSE 0 END AS INTEGER) AS is_price_anchor_high,
+       CAST(CASE WHEN p IS NULL THEN NULL WHEN p = price_min THEN 1 ELSE 0 END AS INTEGER) AS is_price_anchor_low,
+       p - price_min AS price_gap_from_min, CAST(group_size AS BIGINT) AS group_size, ln(1 + group_size) AS group_size_log
+FROM w"""

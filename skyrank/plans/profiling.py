@@ -90,3 +90,64 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.approx_deciles(tables.offers(spark, data_dir), "totalPrice")
+
+
+# ---------------------------------------------------------------- SQL restatements
+# Independent statements of what the jobs above return, in portable SQL over
+# the tables registered under their own names; the tests run them on DuckDB.
+
+SESSIONS_WITHOUT_ONE_CHOICE_SQL = """
+WITH d AS (SELECT DISTINCT Id, ranker_id, selected FROM offers)
+SELECT ranker_id, CAST(sum(CASE WHEN selected = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_selected,
+       CAST(count(DISTINCT Id) AS BIGINT) AS n_options
+FROM d GROUP BY ranker_id HAVING sum(CASE WHEN selected = 1 THEN 1 ELSE 0 END) <> 1"""
+
+SESSION_SIZE_DISTRIBUTION_SQL = """
+WITH s AS (SELECT ranker_id, count(*) AS n FROM offers GROUP BY ranker_id)
+SELECT CAST(count(*) AS BIGINT) AS n_sessions, avg(n) AS mean, quantile_cont(n, 0.5) AS median,
+       CAST(min(n) AS BIGINT) AS min, CAST(max(n) AS BIGINT) AS max, stddev_samp(n) AS std,
+       quantile_cont(n, 0.25) AS p25, quantile_cont(n, 0.75) AS p75, quantile_cont(n, 0.9) AS p90,
+       quantile_cont(n, 0.95) AS p95, quantile_cont(n, 0.99) AS p99,
+       CAST(sum(CASE WHEN n > 10 THEN 1 ELSE 0 END) AS BIGINT) AS sessions_over_10
+FROM s"""
+
+CHOICE_RATE_BY_FIRST_CARRIER_SQL = """
+WITH g AS (
+    SELECT legs0_segments0_marketingCarrier_code AS value, count(*) AS options,
+           sum(CASE WHEN selected = 1 THEN 1 ELSE 0 END) AS chosen
+    FROM offers WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1)
+SELECT value, CAST(options AS BIGINT) AS options, CAST(chosen AS BIGINT) AS chosen, chosen * 1.0 / options AS rate,
+       CAST(row_number() OVER (ORDER BY chosen * 1.0 / options DESC, value) AS INTEGER) AS rank
+FROM g"""
+
+ROWS_BY_COMPANY_AND_TARIFF_SQL = """
+SELECT companyID, coalesce(CAST(corporateTariffCode AS VARCHAR), 'none') AS tariff, CAST(count(*) AS BIGINT) AS rows
+FROM offers GROUP BY 1, 2"""
+
+TRAVELLERS_WITH_SEVERAL_COMPANIES_SQL = """
+SELECT CAST(profileId AS VARCHAR) AS key_value, CAST(count(DISTINCT companyID) AS BIGINT) AS partners
+FROM offers WHERE profileId IS NOT NULL AND companyID IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT companyID) > 1"""
+
+TOP_FIRST_CARRIERS_SQL = """
+WITH g AS (
+    SELECT legs0_segments0_marketingCarrier_code AS value, count(*) AS rows FROM offers
+    WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1)
+SELECT value, CAST(rows AS BIGINT) AS rows, CAST(rank AS INTEGER) AS rank, CAST(d AS BIGINT) AS distinct
+FROM (SELECT value, rows, row_number() OVER (ORDER BY rows DESC, value) AS rank, count(*) OVER () AS d FROM g)
+WHERE rank <= 20"""
+
+TRAVELLER_ATTRIBUTE_SHARES_SQL = """
+WITH t AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY profileId ORDER BY Id) AS r FROM offers) WHERE r = 1),
+a AS (
+    SELECT 'isVip' AS attribute, CAST(isVip AS VARCHAR) AS value FROM t
+    UNION ALL SELECT 'bySelf', CAST(bySelf AS VARCHAR) FROM t
+    UNION ALL SELECT 'isAccess3D', CAST(isAccess3D AS VARCHAR) FROM t
+    UNION ALL SELECT 'sex', CAST(sex AS VARCHAR) FROM t
+    UNION ALL SELECT 'nationality', CAST(nationality AS VARCHAR) FROM t
+    UNION ALL SELECT 'has_frequent_flyer', CAST(frequentFlyer IS NOT NULL AS VARCHAR) FROM t
+    UNION ALL SELECT 'has_corporate_tariff', CAST(corporateTariffCode IS NOT NULL AS VARCHAR) FROM t)
+SELECT attribute, coalesce(value, 'null') AS value, CAST(count(*) AS BIGINT) AS travellers,
+       count(*) * 1.0 / (SELECT count(DISTINCT profileId) FROM offers) AS share
+FROM a GROUP BY 1, 2"""

@@ -160,3 +160,120 @@ def pairwise_pairs(spark: SparkSession, data_dir: str, cap: int = 20, max_pairs:
 
 def prepare_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.prepare_matrix(tables.offers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- SQL restatements
+# Independent statements of what the jobs above return, in portable SQL over
+# the tables registered under their own names; the tests run them on DuckDB.
+
+_FOLD_MEAN_SQL = """
+    SELECT Id, ranker_id, avg(score) AS score FROM offer_scores
+    WHERE model = 'tree_pairwise' AND score IS NOT NULL AND NOT isnan(score)
+    GROUP BY Id, ranker_id"""
+
+RANK_BY_FOLD_MEAN_SQL = f"""
+WITH s AS ({_FOLD_MEAN_SQL})
+SELECT Id, ranker_id, score,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY score DESC, Id) AS INTEGER) AS rank
+FROM s"""
+
+TOP3_BY_FOLD_MEAN_SQL = f"""
+SELECT Id, ranker_id, rank FROM ({RANK_BY_FOLD_MEAN_SQL}) WHERE rank <= 3"""
+
+BLEND_OF_TWO_MODELS_SQL = """
+WITH m AS (
+    SELECT Id, ranker_id, model, avg(score) AS s FROM offer_scores
+    WHERE score IS NOT NULL AND NOT isnan(score) AND model IN ('tree_pairwise', 'tree_listwise')
+    GROUP BY Id, ranker_id, model),
+b AS (
+    SELECT Id, ranker_id,
+           CASE WHEN count(*) = 2
+                THEN 0.6 * max(CASE WHEN model = 'tree_pairwise' THEN s END)
+                   + 0.4 * max(CASE WHEN model = 'tree_listwise' THEN s END)
+                ELSE max(s) END AS blended
+    FROM m GROUP BY Id, ranker_id)
+SELECT Id, ranker_id, blended,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY blended DESC, Id) AS INTEGER) AS rank
+FROM b"""
+
+AVERAGE_OF_MODEL_RANKS_SQL = """
+WITH m AS (
+    SELECT Id, ranker_id, model, avg(score) AS s FROM offer_scores
+    WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY Id, ranker_id, model),
+r AS (
+    SELECT Id, ranker_id, row_number() OVER (PARTITION BY ranker_id, model ORDER BY s DESC, Id) AS r FROM m),
+a AS (SELECT Id, ranker_id, avg(r) AS avg_rank FROM r GROUP BY Id, ranker_id)
+SELECT Id, ranker_id, avg_rank,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY avg_rank, Id) AS INTEGER) AS final_rank
+FROM a"""
+
+RANKS_OF_ALL_TEST_OPTIONS_SQL = f"""
+WITH r AS ({RANK_BY_FOLD_MEAN_SQL}),
+d AS (SELECT DISTINCT Id, ranker_id FROM offers_test),
+j AS (SELECT d.Id, d.ranker_id, r.rank FROM d LEFT JOIN r ON d.Id = r.Id AND d.ranker_id = r.ranker_id)
+SELECT Id, ranker_id,
+       CAST(coalesce(rank, coalesce(max(rank) OVER (PARTITION BY ranker_id), 0)
+            + row_number() OVER (PARTITION BY ranker_id, rank IS NULL ORDER BY Id)) AS INTEGER) AS rank
+FROM j"""
+
+NON_PERMUTATION_SESSIONS_SQL = f"""
+WITH s AS ({_FOLD_MEAN_SQL}),
+r AS (SELECT Id, ranker_id, rank() OVER (PARTITION BY ranker_id ORDER BY score DESC) AS rank FROM s),
+g AS (
+    SELECT ranker_id, count(DISTINCT Id) AS n, CAST(min(rank) AS INTEGER) AS min_rank,
+           CAST(max(rank) AS INTEGER) AS max_rank, count(DISTINCT rank) AS distinct_ranks,
+           sum(CASE WHEN rank IS NULL OR rank < 1 THEN 1 ELSE 0 END) AS bad
+    FROM r GROUP BY ranker_id)
+SELECT ranker_id, n, min_rank, max_rank, distinct_ranks FROM g
+WHERE min_rank <> 1 OR max_rank <> n OR distinct_ranks <> n OR bad > 0"""
+
+BEST_RUN_PER_SEGMENT_SQL = """
+WITH ok AS (
+    SELECT segment_level, group_category, model, val_hitrate_at_3,
+           row_number() OVER (PARTITION BY segment_level, group_category
+                              ORDER BY val_hitrate_at_3 DESC, finished_at DESC, model) AS r
+    FROM model_runs WHERE success AND val_hitrate_at_3 IS NOT NULL),
+segs AS (SELECT DISTINCT segment_level, group_category FROM model_runs)
+SELECT CAST(s.segment_level AS INTEGER) AS segment_level, s.group_category,
+       coalesce(ok.model, 'tree_pairwise') AS best, ok.val_hitrate_at_3 AS hitrate, ok.model IS NULL AS is_default
+FROM segs s LEFT JOIN ok ON s.segment_level = ok.segment_level AND s.group_category = ok.group_category AND ok.r = 1"""
+
+_PRICE_RANKED_SQL = """
+    SELECT Id, ranker_id, selected,
+           row_number() OVER (PARTITION BY ranker_id ORDER BY totalPrice NULLS LAST, Id) AS rank
+    FROM (SELECT DISTINCT Id, ranker_id, totalPrice, selected FROM offers)"""
+
+HITRATE_OF_CHEAPEST_FIRST_SQL = f"""
+WITH r AS ({_PRICE_RANKED_SQL}),
+s AS (
+    SELECT ranker_id, count(DISTINCT Id) AS n, max(CASE WHEN selected = 1 THEN 1 ELSE 0 END) AS pos,
+           max(CASE WHEN selected = 1 AND rank <= 3 THEN 1 ELSE 0 END) AS hit
+    FROM r GROUP BY ranker_id),
+e AS (SELECT * FROM s WHERE n >= 11 AND pos = 1)
+SELECT CAST(3 AS INTEGER) AS k, CAST(11 AS INTEGER) AS min_options, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(coalesce(sum(hit), 0) AS BIGINT) AS hits,
+       CASE WHEN count(*) > 0 THEN sum(hit) * 1.0 / count(*) END AS hitrate
+FROM e"""
+
+NDCG_OF_CHEAPEST_FIRST_SQL = f"""
+WITH r AS ({_PRICE_RANKED_SQL}),
+s AS (
+    SELECT ranker_id,
+           sum(CASE WHEN selected = 1 AND rank <= 3 THEN 1.0 / log2(rank + 1) ELSE 0 END) AS dcg,
+           sum(CASE WHEN selected = 1 THEN 1 ELSE 0 END) AS m
+    FROM r GROUP BY ranker_id)
+SELECT CAST(3 AS INTEGER) AS k, CAST(count(*) AS BIGINT) AS sessions,
+       avg(dcg / CASE WHEN m >= 3 THEN 1 + 1 / log2(3) + 1 / log2(4)
+                      WHEN m = 2 THEN 1 + 1 / log2(3) ELSE 1 END) AS ndcg
+FROM s WHERE m > 0"""
+
+MRR_OF_CHEAPEST_FIRST_SQL = f"""
+WITH r AS ({_PRICE_RANKED_SQL}),
+s AS (
+    SELECT ranker_id, min(CASE WHEN selected = 1 THEN rank END) AS best,
+           sum(CASE WHEN selected = 1 THEN 1 ELSE 0 END) AS m,
+           sum(CASE WHEN selected = 1 AND rank <= 3 THEN 1 ELSE 0 END) AS top
+    FROM r GROUP BY ranker_id)
+SELECT CAST(3 AS INTEGER) AS k, CAST(count(*) AS BIGINT) AS sessions, avg(1.0 / best) AS mrr,
+       avg(top / 3.0) AS precision_at_k, avg(top * 1.0 / m) AS recall_at_k
+FROM s WHERE m > 0"""
