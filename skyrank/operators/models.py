@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyrank.functions.expr import seeded_bucket, seeded_unit
+from skyrank.functions.expr import seeded_unit
 
 KEY = "ranker_id"
 ID = "Id"
@@ -78,8 +78,13 @@ def split_part(valid_share: float = 0.15, seed: int = 4201, key: str = KEY) -> C
 
 
 def group_kfold(df: DataFrame, k: int = 3, seed: int = 4201, key: str = KEY) -> DataFrame:
-    """One row per session with a fold in 0..k-1, a function of the key and seed only."""
-    return df.select(key).distinct().select(key, seeded_bucket(F.col(key), seed, k).alias("fold"))
+    """One row per session with a fold in 0..k-1, dealt round-robin in the seeded order of keys.
+
+    Fold sizes differ by at most one session.  The assignment depends on the
+    session keys and the seed, never on row order or partitioning.
+    """
+    pos = seeded_positions(df, seed, key)
+    return pos.select(key, (F.col("pos") % k).cast("int").alias("fold"))
 
 
 def sample_sessions(df: DataFrame, max_sessions: int = 5000, fraction: float = 0.1, seed: int = 4201,
@@ -263,25 +268,33 @@ def _to_vector_from_cols(cols: Sequence[str]) -> Column:
 
 # ------------------------------------------------------------------ layers
 
-def seeded_layers(df: DataFrame, size: int = 1000, seed: int = 4201, key: str = KEY) -> DataFrame:
-    """One row per session with ``layer``: consecutive blocks of ``size`` sessions in seeded order.
+def seeded_positions(df: DataFrame, seed: int = 4201, key: str = KEY) -> DataFrame:
+    """One row per session with ``pos`` = 0..n-1, its place in the seeded order of session keys.
 
-    Every layer but the last holds exactly ``size`` sessions.  The global
-    position is computed without a single-partition window: sessions are
-    range-sorted by their seeded number, each row gets its index inside its
-    partition from ``monotonically_increasing_id`` (partition id in the upper
-    bits), and the per-partition counts -- one small row per partition --
-    give each partition's offset.
+    The order depends on the keys and the seed only, never on row order or
+    partitioning.  The global position is computed without a single-partition
+    window: sessions are range-sorted by their seeded number, each row gets
+    its index inside its partition from ``monotonically_increasing_id``
+    (partition id in the upper bits), and the per-partition counts -- one
+    small row per partition -- give each partition's offset.
     """
-    sessions = df.select(key).distinct().withColumn("_u", seeded_unit(F.col(key), seed))
-    ordered = sessions.orderBy("_u", key).select(
-        key, "_u", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
-    local = ordered.select(key, "_u", "_p", (F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33)).alias("_i"))
     from skyrank.sources.storage import checkpoint
 
-    local = checkpoint(local)
+    sessions = df.select(key).distinct().withColumn("_u", seeded_unit(F.col(key), seed))
+    ordered = sessions.orderBy("_u", key).select(
+        key, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    local = checkpoint(ordered.select(key, "_p", (F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33))
+                                      .alias("_i")))
     counts = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select("_p", (F.sum("_c").over(Window.orderBy("_p")) - F.col("_c")).alias("_o"))
     # one row per partition of the sorted sessions: bounded by the partition count
-    j = local.join(F.broadcast(offsets), "_p")
-    return j.select(key, F.floor((F.col("_o") + F.col("_i")) / size).cast("int").alias("layer"))
+    return local.join(F.broadcast(offsets), "_p").select(key, (F.col("_o") + F.col("_i")).alias("pos"))
+
+
+def seeded_layers(df: DataFrame, size: int = 1000, seed: int = 4201, key: str = KEY) -> DataFrame:
+    """One row per session with ``layer``: consecutive blocks of ``size`` sessions in seeded order.
+
+    Every layer but the last holds exactly ``size`` sessions.
+    """
+    pos = seeded_positions(df, seed, key)
+    return pos.select(key, F.floor(F.col("pos") / size).cast("int").alias("layer"))
