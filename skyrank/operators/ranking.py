@@ -9,6 +9,7 @@ session followed by one global aggregate; a top-k filter on a rank becomes a
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,25 +127,70 @@ def mrr(ranked: DataFrame, labels: DataFrame, rank: str = "rank", k: int = 3, ke
                    F.avg(F.col("_top") / F.col("_m")).alias("recall_at_k"))
 
 
+def _rows_below(counts: DataFrame, value: str = "_s", count: str = "_c",
+                target_per_bucket: int = 200_000) -> DataFrame:
+    """Add ``_below``, the number of rows whose value is smaller, to a table of distinct values.
+
+    A running sum over all values in one window would move every distinct
+    value into one task.  Instead the values are cut into ranges at
+    approximate quantile edges (each range about ``target_per_bucket``
+    distinct values; equal values always share a range), the running sum is
+    taken within each range, and each range adds the rows of all lower
+    ranges, a table with one row per range that is broadcast.  The result is
+    exact; only the range boundaries are approximate.
+    """
+    n_values = counts.count()
+    buckets = max(1, min(65536, -(-n_values // target_per_bucket)))
+    if buckets == 1:
+        ranged = counts.withColumn("_b", F.lit(0.0))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        edges = counts.agg(F.percentile_approx(value, fractions, 10 * buckets)).first()[0]
+        splits = [float("-inf"), *sorted(set(float(e) for e in edges)), float("inf")]
+        ranged = Bucketizer(splits=splits, inputCol=value, outputCol="_b", handleInvalid="keep").transform(counts)
+    in_range = Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_local", F.coalesce(F.sum(count).over(in_range), F.lit(0)))
+    per_range = ranged.groupBy("_b").agg(F.sum(count).alias("_bc"))
+    # one row per range: at most 65,536 rows, so the running sum and the broadcast are bounded
+    offsets = per_range.select("_b", (F.sum("_bc").over(Window.orderBy("_b")) - F.col("_bc")).alias("_offset"))
+    return ranged.join(F.broadcast(offsets), "_b").select(
+        *counts.columns, (F.col("_offset") + F.col("_local")).alias("_below"))
+
+
 def binary_metrics(scored: DataFrame, score: str = "score", label: str = "_y") -> DataFrame:
-    """AUC (Mann-Whitney with half credit for ties) and precision/recall/F1 above the median score."""
+    """AUC (Mann-Whitney with half credit for ties) and precision/recall/F1 above the median score.
+
+    Both the AUC and the median need the position of each distinct score in
+    the sorted order; :func:`_rows_below` gives it without a global sort in
+    one task.  The median is read from those positions (linear interpolation
+    between the two middle order statistics), so it is exact.
+    """
     s, y = F.col(score), F.col(label)
     d = scored.where(s.isNotNull()).select(s.cast("double").alias("_s"), (y == 1).cast("int").alias("_p"))
-    # average rank of each distinct score over all rows: grouped counts, then a running sum
     g = d.groupBy("_s").agg(F.count(F.lit(1)).alias("_c"), F.sum("_p").alias("_cp"))
-    before = F.coalesce(F.sum("_c").over(Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    g = g.withColumn("_avg_rank", before + (F.col("_c") + 1) / 2.0)
-    auc_parts = g.agg(F.sum(F.col("_avg_rank") * F.col("_cp")).alias("_rs"), F.sum("_cp").alias("_np"),
-                      F.sum("_c").alias("_n"))
-    thr = d.agg(F.percentile("_s", 0.5).alias("threshold"))
-    counts = d.crossJoin(F.broadcast(thr)).agg(
-        F.first("threshold").alias("threshold"),
+    g = _rows_below(g)
+    # positions are 0-based; the median sits between positions floor(m) and ceil(m), m = (n - 1) / 2
+    totals = g.agg(F.sum("_c").alias("_n"), F.sum("_cp").alias("_np"),
+                   F.sum(F.col("_cp") * (F.col("_below") + (F.col("_c") + 1) / 2.0)).alias("_rs"))
+    mid = g.crossJoin(F.broadcast(totals)).select(
+        "*", ((F.col("_n") - 1) / 2.0).alias("_m"))
+
+    def holds(pos: Column) -> Column:
+        return (F.col("_below") <= pos) & (pos < F.col("_below") + F.col("_c"))
+
+    lo, hi = F.floor(F.col("_m")), F.ceil(F.col("_m"))
+    stats = mid.agg(F.first("_n").alias("_n"), F.first("_np").alias("_np"), F.first("_rs").alias("_rs"),
+                    F.max(F.when(holds(lo), F.col("_s"))).alias("_lo"),
+                    F.max(F.when(holds(hi), F.col("_s"))).alias("_hi"),
+                    F.first(F.col("_m") - F.floor(F.col("_m"))).alias("_frac"))
+    thr = stats.select("*", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("threshold"))
+    counts = d.crossJoin(F.broadcast(thr.select("threshold"))).agg(
         F.count_if((F.col("_s") > F.col("threshold")) & (F.col("_p") == 1)).alias("_tp"),
         F.count_if(F.col("_s") > F.col("threshold")).alias("_pp"),
         F.sum("_p").alias("_ap"))
-    j = auc_parts.crossJoin(counts)
-    n_pos, n = F.col("_np"), F.col("_n")
-    n_neg = n - n_pos
+    j = thr.crossJoin(counts)
+    n_pos, n_all = F.col("_np"), F.col("_n")
+    n_neg = n_all - n_pos
     auc = F.try_divide(F.col("_rs") - n_pos * (n_pos + 1) / 2.0, n_pos * n_neg)
     precision = F.coalesce(F.try_divide(F.col("_tp").cast("double"), F.col("_pp")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("_tp").cast("double"), F.col("_ap")), F.lit(0.0))

@@ -210,3 +210,148 @@ SELECT Id, ranker_id, price_mean, price_std, price_min, price_max, CAST(price_n
        CAST(CASE WHEN p IS NULL THEN NULL WHEN p = price_min THEN 1 ELSE 0 END AS INTEGER) AS is_price_anchor_low,
        p - price_min AS price_gap_from_min, CAST(group_size AS BIGINT) AS group_size, ln(1 + group_size) AS group_size_log
 FROM w"""
+
+# number of leg-0 flight slots holding a flight number
+_LEG0_FLIGHTS = " + ".join(
+    f"CASE WHEN legs0_segments{k}_flightNumber IS NOT NULL THEN 1 ELSE 0 END" for k in range(4))
+
+PRICE_DISTANCE_FROM_MEDIAN_SQL = """
+SELECT Id, ranker_id,
+       (totalPrice - quantile_cont(totalPrice, 0.5) OVER s) / (stddev_samp(totalPrice) OVER s + 1) AS price_from_median
+FROM offers WINDOW s AS (PARTITION BY ranker_id)"""
+
+SESSION_PRICE_QUARTILE_SQL = """
+WITH w AS (
+    SELECT Id, ranker_id, totalPrice AS p,
+           quantile_cont(totalPrice, 0.25) OVER s AS q1, quantile_cont(totalPrice, 0.5) OVER s AS q2,
+           quantile_cont(totalPrice, 0.75) OVER s AS q3
+    FROM offers WINDOW s AS (PARTITION BY ranker_id))
+SELECT Id, ranker_id,
+       CAST(CASE WHEN p IS NULL THEN NULL WHEN p <= q1 THEN 0 WHEN p <= q2 THEN 1 WHEN p <= q3 THEN 2 ELSE 3 END
+            AS INTEGER) AS price_session_quartile,
+       CAST(CASE WHEN p IS NULL THEN NULL ELSE dense_rank() OVER (PARTITION BY ranker_id ORDER BY p) END
+            AS INTEGER) AS price_dense_rank
+FROM w"""
+
+CHEAPEST_DIRECT_OPTION_SQL = f"""
+WITH f AS (SELECT Id, ranker_id, totalPrice AS p, {_LEG0_FLIGHTS} AS n0 FROM offers),
+w AS (SELECT *, min(CASE WHEN n0 = 1 THEN p END) OVER s AS cheapest_direct_price, min(n0) OVER s AS min_n0
+      FROM f WINDOW s AS (PARTITION BY ranker_id))
+SELECT Id, ranker_id, cheapest_direct_price,
+       CAST(CASE WHEN n0 = 1 AND p = cheapest_direct_price THEN 1 ELSE 0 END AS INTEGER) AS is_direct_cheapest,
+       CAST(CASE WHEN n0 = min_n0 THEN 1 ELSE 0 END AS INTEGER) AS is_min_segments
+FROM w"""
+
+POPULAR_FIRST_CARRIER_SQL = """
+WITH c AS (
+    SELECT ranker_id, legs0_segments0_marketingCarrier_code AS code, count(*) AS n FROM offers
+    WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1, 2),
+m AS (
+    SELECT ranker_id, code AS popular_carrier
+    FROM (SELECT *, row_number() OVER (PARTITION BY ranker_id ORDER BY n DESC, code) AS r FROM c) WHERE r = 1)
+SELECT o.Id, o.ranker_id, m.popular_carrier,
+       CAST(CASE WHEN o.legs0_segments0_marketingCarrier_code = m.popular_carrier THEN 1 ELSE 0 END AS INTEGER)
+           AS is_popular_carrier_choice
+FROM offers o LEFT JOIN m ON o.ranker_id = m.ranker_id"""
+
+FIRST_CARRIER_COMPETITION_SQL = """
+WITH g AS (
+    SELECT ranker_id, count(DISTINCT legs0_segments0_marketingCarrier_code) AS carriers FROM offers GROUP BY 1)
+SELECT ranker_id, CAST(carriers AS BIGINT) AS carriers,
+       CAST(CASE WHEN carriers >= 5 THEN 3 WHEN carriers >= 3 THEN 2 WHEN carriers >= 2 THEN 1 ELSE 0 END AS INTEGER)
+           AS competition_level
+FROM g"""
+
+MINIMUM_PRICE_SHARE_SQL = f"""
+WITH f AS (SELECT ranker_id, totalPrice AS p, {_LEG0_FLIGHTS} AS n0 FROM offers),
+w AS (SELECT *, min(p) OVER s AS mp, min(n0) OVER s AS mn FROM f WINDOW s AS (PARTITION BY ranker_id)),
+g AS (SELECT ranker_id, avg(CASE WHEN p = mp THEN 1.0 ELSE 0.0 END) AS a, avg(CASE WHEN n0 = mn THEN 1.0 ELSE 0.0 END) AS b
+      FROM w GROUP BY 1)
+SELECT ranker_id, CAST(a AS DOUBLE) AS at_min_price_share, CAST(b AS DOUBLE) AS at_min_segments_share,
+       CAST(CASE WHEN a > 0.7 THEN 2 WHEN a > 0.3 THEN 1 ELSE 0 END AS INTEGER) AS sensitivity_tier
+FROM g"""
+
+MEAN_PRICE_BY_CABIN_SQL = """
+WITH m AS (
+    SELECT legs0_segments0_cabinClass AS cabin, avg(totalPrice) AS cabin_mean_price FROM offers
+    WHERE legs0_segments0_cabinClass IS NOT NULL GROUP BY 1)
+SELECT o.Id, o.ranker_id, CASE WHEN o.totalPrice IS NULL THEN NULL ELSE m.cabin_mean_price END AS cabin_mean_price,
+       o.totalPrice - m.cabin_mean_price AS price_gap_to_cabin
+FROM offers o LEFT JOIN m ON o.legs0_segments0_cabinClass = m.cabin"""
+
+AIRPORT_ACTIVITY_SQL = """
+WITH e AS (
+    SELECT legs0_segments0_departureFrom_airport_iata AS airport, 1 AS d, 0 AS a FROM offers
+    UNION ALL SELECT legs0_segments0_arrivalTo_airport_iata, 0, 1 FROM offers),
+g AS (SELECT airport, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+             (sum(d) + sum(a)) / 2.0 AS centrality FROM e WHERE airport IS NOT NULL GROUP BY 1)
+SELECT airport, departures, arrivals, CAST(centrality AS DOUBLE) AS centrality,
+       CAST(CASE WHEN centrality > (SELECT quantile_cont(centrality, 0.9) FROM g) THEN 1 ELSE 0 END AS INTEGER) AS is_hub
+FROM g"""
+
+ROUTE_POPULARITY_SQL = """
+WITH g AS (
+    SELECT legs0_segments0_departureFrom_airport_iata || '_' || legs0_segments0_arrivalTo_airport_iata AS route,
+           count(*) AS rows
+    FROM offers
+    WHERE legs0_segments0_departureFrom_airport_iata IS NOT NULL AND legs0_segments0_arrivalTo_airport_iata IS NOT NULL
+    GROUP BY 1)
+SELECT route, CAST(rows AS BIGINT) AS rows,
+       CAST(CASE WHEN rows > (SELECT quantile_cont(rows, 0.8) FROM g) THEN 1 ELSE 0 END AS INTEGER) AS is_popular_route
+FROM g"""
+
+CARRIER_ROUTE_NETWORK_SQL = """
+WITH g AS (
+    SELECT legs0_segments0_marketingCarrier_code AS carrier,
+           count(DISTINCT legs0_segments0_departureFrom_airport_iata || '_' || legs0_segments0_arrivalTo_airport_iata)
+               AS routes
+    FROM offers WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1),
+e AS (SELECT list_sort(list_distinct(quantile_cont(routes, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS edges FROM g)
+SELECT carrier, CAST(routes AS BIGINT) AS routes,
+       CAST(len(list_filter(edges[2:len(edges) - 1], lambda x: x < routes)) AS INTEGER) AS network_tier
+FROM g, e"""
+
+TOP_CARRIER_AND_AIRPORT_FLAGS_SQL = """
+WITH c AS (
+    SELECT code FROM (SELECT legs0_segments0_marketingCarrier_code AS code, count(*) AS n FROM offers
+                      WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1)
+    ORDER BY n DESC, code LIMIT 5),
+e AS (SELECT legs0_segments0_departureFrom_airport_iata AS code FROM offers
+      UNION ALL SELECT legs0_segments0_arrivalTo_airport_iata FROM offers),
+a AS (SELECT code FROM (SELECT code, count(*) AS n FROM e WHERE code IS NOT NULL GROUP BY 1) ORDER BY n DESC, code LIMIT 20)
+SELECT Id, ranker_id,
+       CAST(CASE WHEN legs0_segments0_marketingCarrier_code IN (SELECT code FROM c) THEN 1 ELSE 0 END AS INTEGER)
+           AS is_major_carrier,
+       CAST(CASE WHEN legs0_segments0_departureFrom_airport_iata IN (SELECT code FROM a)
+                   OR legs0_segments0_arrivalTo_airport_iata IN (SELECT code FROM a) THEN 1 ELSE 0 END AS INTEGER)
+           AS is_major_airport_route
+FROM offers"""
+
+COUNT_RARITY_TIER_SQL = """
+WITH n AS (
+    SELECT Id, ranker_id,
+           CASE WHEN profileId IS NOT NULL THEN count(*) OVER (PARTITION BY profileId) END AS pc,
+           CASE WHEN companyID IS NOT NULL THEN count(*) OVER (PARTITION BY companyID) END AS cc,
+           CASE WHEN searchRoute IS NOT NULL THEN count(*) OVER (PARTITION BY searchRoute) END AS rc
+    FROM offers),
+e AS (SELECT list_sort(list_distinct(quantile_cont(pc, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS pe,
+             list_sort(list_distinct(quantile_cont(cc, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS ce,
+             list_sort(list_distinct(quantile_cont(rc, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS re FROM n)
+SELECT Id, ranker_id,
+       CAST(pc AS BIGINT) AS profileId_count, CAST(floor(1000.0 / (pc + 1)) AS INTEGER) AS profileId_rarity,
+       CAST(CASE WHEN pc IS NOT NULL THEN len(list_filter(pe[2:len(pe) - 1], lambda x: x < pc)) END AS INTEGER)
+           AS profileId_tier,
+       CAST(cc AS BIGINT) AS companyID_count, CAST(floor(1000.0 / (cc + 1)) AS INTEGER) AS companyID_rarity,
+       CAST(CASE WHEN cc IS NOT NULL THEN len(list_filter(ce[2:len(ce) - 1], lambda x: x < cc)) END AS INTEGER)
+           AS companyID_tier,
+       CAST(rc AS BIGINT) AS searchRoute_count, CAST(floor(1000.0 / (rc + 1)) AS INTEGER) AS searchRoute_rarity,
+       CAST(CASE WHEN rc IS NOT NULL THEN len(list_filter(re[2:len(re) - 1], lambda x: x < rc)) END AS INTEGER)
+           AS searchRoute_tier
+FROM n, e"""
+
+SMOOTHED_CHOICE_RATE_SQL = """
+WITH p AS (SELECT avg(selected) AS prior FROM offers),
+v AS (SELECT legs0_segments0_marketingCarrier_code AS value, count(*) AS n, avg(selected) AS m FROM offers
+      WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1)
+SELECT t.Id, t.ranker_id, CAST(coalesce((v.n * v.m + 100 * p.prior) / (v.n + 100), p.prior) AS DOUBLE) AS enc
+FROM offers_test t CROSS JOIN p LEFT JOIN v ON t.legs0_segments0_marketingCarrier_code = v.value"""

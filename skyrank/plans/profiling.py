@@ -151,3 +151,7 @@ a AS (
 SELECT attribute, coalesce(value, 'null') AS value, CAST(count(*) AS BIGINT) AS travellers,
        count(*) * 1.0 / (SELECT count(DISTINCT profileId) FROM offers) AS share
 FROM a GROUP BY 1, 2"""
+
+FULL_ROW_COPIES_SQL = """
+SELECT Id, ranker_id, copies FROM (SELECT *, CAST(count(*) AS BIGINT) AS copies FROM offers GROUP BY ALL)
+WHERE copies > 1"""

@@ -91,3 +91,22 @@ def test_binary_metrics_against_brute_force(spark):
     assert math.isclose(got["threshold"], thr)
     assert math.isclose(got["precision"], tp / pp)
     assert math.isclose(got["recall"], tp / len(pos))
+
+
+def test_binary_metrics_with_many_ranges_against_brute_force(spark):
+    # made-up scores: 4,000 rows over 1,000 distinct values, so the ranges of the running count split
+    rows = [(float((i * 37) % 1000) / 7.0, 1 if (i * 13) % 9 == 0 else 0) for i in range(4000)]
+    df = spark.createDataFrame(rows, "score double, _y int")
+    scored = df.groupBy("score").agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_cp")) \
+        .withColumnRenamed("score", "_s")
+    below = {r["_s"]: r["_below"] for r in rk._rows_below(scored, target_per_bucket=50).collect()}
+    values = sorted(s for s, _ in rows)
+    assert all(below[v] == values.index(v) for v in set(values))
+    got = rk.binary_metrics(df).first()
+    pos = [s for s, y in rows if y == 1]
+    neg = [s for s, y in rows if y == 0]
+    auc = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
+    assert math.isclose(got["auc"], auc)
+    m = (len(values) - 1) / 2
+    thr = values[int(m)] + (values[int(m) + 1] - values[int(m)]) * (m - int(m))
+    assert math.isclose(got["threshold"], thr)
