@@ -355,3 +355,136 @@ v AS (SELECT legs0_segments0_marketingCarrier_code AS value, count(*) AS n, avg(
       WHERE legs0_segments0_marketingCarrier_code IS NOT NULL GROUP BY 1)
 SELECT t.Id, t.ranker_id, CAST(coalesce((v.n * v.m + 100 * p.prior) / (v.n + 100), p.prior) AS DOUBLE) AS enc
 FROM offers_test t CROSS JOIN p LEFT JOIN v ON t.legs0_segments0_marketingCarrier_code = v.value"""
+
+
+def _duration_seconds_sql(c: str) -> str:
+    """SQL text of the duration rule: H:M:S, minutes:seconds, plain hours; null -> -1; junk -> 0."""
+    part = r"'^\s*[+-]?[0-9]+\s*$'"
+    p = f"string_split({c}, ':')"
+    return (f"CASE WHEN {c} IS NULL THEN -1 "
+            f"WHEN len({p}) = 3 AND regexp_matches({p}[1], {part}) AND regexp_matches({p}[2], {part}) "
+            f"AND regexp_matches({p}[3], {part}) "
+            f"THEN CAST(trim({p}[1]) AS BIGINT) * 3600 + CAST(trim({p}[2]) AS BIGINT) * 60 + CAST(trim({p}[3]) AS BIGINT) "
+            f"WHEN len({p}) = 2 AND regexp_matches({p}[1], {part}) AND regexp_matches({p}[2], {part}) "
+            f"THEN CAST(trim({p}[1]) AS BIGINT) * 60 + CAST(trim({p}[2]) AS BIGINT) "
+            f"WHEN {c} LIKE '%:%' THEN 0 "
+            f"ELSE coalesce(TRY_CAST(trunc(TRY_CAST(trim({c}) AS DOUBLE) * 3600) AS BIGINT), 0) END")
+
+
+_LEG0_SECONDS = _duration_seconds_sql("legs0_duration")
+
+FARE_RULE_COST_SQL = """
+WITH c AS (
+    SELECT Id, ranker_id, miniRules0_statusInfos AS s0, miniRules1_statusInfos AS s1,
+           CASE WHEN miniRules0_statusInfos IS NULL THEN NULL WHEN miniRules0_statusInfos = 0 THEN 99999.0
+                ELSE coalesce(miniRules0_monetaryAmount, 0) + totalPrice * coalesce(miniRules0_percentage, 0) / 100 END
+               AS cancellation_cost,
+           CASE WHEN miniRules1_statusInfos IS NULL THEN NULL WHEN miniRules1_statusInfos = 0 THEN 99999.0
+                ELSE coalesce(miniRules1_monetaryAmount, 0) + totalPrice * coalesce(miniRules1_percentage, 0) / 100 END
+               AS change_penalty
+    FROM offers)
+SELECT Id, ranker_id, CAST(cancellation_cost AS DOUBLE) AS cancellation_cost, CAST(change_penalty AS DOUBLE) AS change_penalty,
+       CAST((CASE WHEN s0 = 0 THEN 1 ELSE 0 END) + (CASE WHEN s1 = 0 THEN 1 ELSE 0 END) AS INTEGER) AS rule_strictness,
+       CAST(CASE WHEN cancellation_cost IS NULL THEN change_penalty WHEN change_penalty IS NULL THEN cancellation_cost
+                 ELSE greatest(cancellation_cost, change_penalty) END AS DOUBLE) AS max_cancellation_loss
+FROM c"""
+
+SEARCH_CALENDAR_SQL = """
+SELECT Id, ranker_id, CAST(hour(requestDate) AS INTEGER) AS hour, CAST(isodow(requestDate) - 1 AS INTEGER) AS day_of_week,
+       CAST(day(requestDate) AS INTEGER) AS day_of_month, CAST(month(requestDate) AS INTEGER) AS month,
+       CAST(quarter(requestDate) AS INTEGER) AS quarter,
+       CAST(CASE WHEN isodow(requestDate) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(CASE WHEN day(requestDate) >= 25 THEN 1 ELSE 0 END AS INTEGER) AS is_month_end,
+       CAST(CASE WHEN day(requestDate) <= 5 THEN 1 ELSE 0 END AS INTEGER) AS is_month_start
+FROM offers"""
+
+_BAGGAGE_KG = ", ".join(
+    f"CASE WHEN legs{leg}_segments{k}_baggageAllowance_weightMeasurementType = 1 "
+    f"THEN legs{leg}_segments{k}_baggageAllowance_quantity "
+    f"WHEN legs{leg}_segments{k}_baggageAllowance_weightMeasurementType = 0 "
+    f"THEN legs{leg}_segments{k}_baggageAllowance_quantity * 23 END"
+    for leg in (0, 1) for k in range(4))
+
+BAGGAGE_KILOGRAMS_SQL = f"""
+WITH b AS (SELECT Id, ranker_id, list_filter([{_BAGGAGE_KG}], lambda x: x IS NOT NULL) AS kg,
+                  legs0_segments0_baggageAllowance_quantity AS q FROM offers)
+SELECT Id, ranker_id, CAST(list_min(kg) AS DOUBLE) AS min_baggage_kg, CAST(list_max(kg) AS DOUBLE) AS max_baggage_kg,
+       CAST(CASE WHEN q >= 2 THEN 1 ELSE 0 END AS INTEGER) AS generous_baggage
+FROM b"""
+
+_CARRIER_CELLS = ", ".join(f"legs{leg}_segments{k}_marketingCarrier_code" for leg in (0, 1) for k in range(4))
+
+ROW_CARRIER_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM offers),
+u AS (SELECT rid, unnest([{_CARRIER_CELLS}]) AS code FROM r),
+c AS (SELECT rid, code, count(*) AS n FROM u WHERE code IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT rid, code AS primary_carrier, cnt AS unique_carriers
+      FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY n DESC, code) AS k,
+                   count(*) OVER (PARTITION BY rid) AS cnt FROM c) WHERE k = 1)
+SELECT r.Id, r.ranker_id, CAST(coalesce(p.unique_carriers, 0) AS INTEGER) AS unique_carriers, p.primary_carrier,
+       CAST(CASE WHEN p.primary_carrier IS NOT NULL AND r.frequentFlyer IS NOT NULL
+                  AND list_contains(string_split(r.frequentFlyer, '/'), p.primary_carrier) THEN 1 ELSE 0 END AS INTEGER)
+           AS loyalty_match,
+       CAST(CASE WHEN r.legs0_segments0_marketingCarrier_code IS NOT NULL
+                  AND r.legs0_segments0_marketingCarrier_code = r.legs1_segments0_marketingCarrier_code THEN 1 ELSE 0 END
+            AS INTEGER) AS same_carrier_roundtrip
+FROM r LEFT JOIN p ON r.rid = p.rid"""
+
+PRICE_AVERAGE_RANK_SQL = f"""
+WITH d AS (SELECT Id, ranker_id, totalPrice AS p, {_LEG0_SECONDS} AS dur FROM offers),
+r AS (
+    SELECT Id, ranker_id, p,
+           CASE WHEN p IS NOT NULL THEN rank() OVER (PARTITION BY ranker_id ORDER BY p)
+                + (count(*) OVER (PARTITION BY ranker_id, p) - 1) / 2.0 END AS ar,
+           count(p) OVER (PARTITION BY ranker_id) AS n,
+           rank() OVER (PARTITION BY ranker_id ORDER BY dur) + (count(*) OVER (PARTITION BY ranker_id, dur) - 1) / 2.0
+               AS dr
+    FROM d)
+SELECT Id, ranker_id, CAST(trunc(ar) AS INTEGER) AS price_rank, CAST(ar / n AS DOUBLE) AS price_pct_rank,
+       CAST(CASE WHEN ar IS NULL THEN NULL WHEN trunc(ar) = 1 THEN 1 ELSE 0 END AS INTEGER) AS is_cheapest,
+       CAST(trunc(dr) AS INTEGER) AS duration_rank
+FROM r"""
+
+SESSION_PRICE_DURATION_CORR_SQL = f"""
+WITH d AS (SELECT ranker_id, totalPrice AS p, {_LEG0_SECONDS} AS dur FROM offers),
+v AS (SELECT * FROM d WHERE p IS NOT NULL AND dur >= 0),
+g AS (SELECT ranker_id, count(*) AS n, covar_pop(p, dur) AS cv, stddev_pop(p) AS sp, stddev_pop(dur) AS sd
+      FROM v GROUP BY 1)
+SELECT s.ranker_id,
+       CAST(CASE WHEN g.n IS NULL OR g.n <= 2 OR g.sp = 0 OR g.sd = 0 THEN 0.0 ELSE g.cv / (g.sp * g.sd) END AS DOUBLE)
+           AS price_duration_corr
+FROM (SELECT DISTINCT ranker_id FROM offers) s LEFT JOIN g ON s.ranker_id = g.ranker_id"""
+
+SESSION_ZSCORE_SQL = f"""
+WITH d AS (SELECT Id, ranker_id, totalPrice AS p, CASE WHEN ({_LEG0_SECONDS}) <> -1 THEN ({_LEG0_SECONDS}) END AS dur,
+                  legs0_segments0_seatsAvailable AS s FROM offers),
+w AS (SELECT *, avg(p) OVER x AS pm, stddev_samp(p) OVER x AS ps, avg(dur) OVER x AS dm, stddev_samp(dur) OVER x AS ds,
+             avg(s) OVER x AS sm, stddev_samp(s) OVER x AS ss FROM d WINDOW x AS (PARTITION BY ranker_id))
+SELECT Id, ranker_id, pm AS price_session_mean, ps AS price_session_std, (p - pm) / (ps + 1e-6) AS price_zscore,
+       CAST(dm AS DOUBLE) AS duration_session_mean, ds AS duration_session_std, (dur - dm) / (ds + 1e-6) AS duration_zscore,
+       sm AS seats_session_mean, ss AS seats_session_std, (s - sm) / (ss + 1e-6) AS seats_zscore
+FROM w"""
+
+CHOICE_COMPLEXITY_SQL = f"""
+WITH d AS (SELECT ranker_id, totalPrice AS p,
+                  CASE WHEN ({_LEG0_SECONDS}) <> -1 THEN ({_LEG0_SECONDS}) END AS dur FROM offers),
+g AS (SELECT ranker_id, count(*) AS n, stddev_samp(p) AS price_std, max(p) AS price_max, min(p) AS price_min,
+             stddev_samp(dur) AS duration_std, avg(dur) AS duration_mean FROM d GROUP BY 1)
+SELECT ranker_id, CAST(n AS BIGINT) AS n_options, price_std, price_max, price_min, duration_std,
+       CAST(duration_mean AS DOUBLE) AS duration_mean,
+       CAST(CASE WHEN n >= 20 THEN 3 WHEN n >= 10 THEN 2 WHEN n >= 5 THEN 1 ELSE 0 END AS INTEGER) AS choice_overload_score,
+       1 / (price_std + 1) AS choice_concentration
+FROM g"""
+
+PRICE_DURATION_ANOMALY_SQL = f"""
+WITH d AS (SELECT Id, ranker_id, CAST(totalPrice AS DOUBLE) AS p,
+                  CAST(CASE WHEN ({_LEG0_SECONDS}) <> -1 THEN ({_LEG0_SECONDS}) END AS DOUBLE) AS dur FROM offers),
+s AS (SELECT quantile_cont(p, 0.1) AS p10, quantile_cont(p, 0.5) AS pm, quantile_cont(p, 0.9) AS p90,
+             quantile_cont(dur, 0.1) AS d10, quantile_cont(dur, 0.9) AS d90, avg(dur) AS dm, stddev_samp(dur) AS ds FROM d)
+SELECT Id, ranker_id,
+       CAST(CASE WHEN p > p90 OR p < p10 THEN 1 ELSE 0 END AS INTEGER) AS price_outlier,
+       least(greatest((p - pm) / (p90 - p10), 0.0), 5.0) AS price_outlier_score,
+       CAST(CASE WHEN abs(dur - dm) > 2 * ds THEN 1 ELSE 0 END AS INTEGER) AS duration_outlier,
+       CAST(CASE WHEN (p > p90 AND dur < d10) OR (p < p10 AND dur > d90) THEN 1 ELSE 0 END AS INTEGER)
+           AS price_duration_anomaly
+FROM d, s"""

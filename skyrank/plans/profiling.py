@@ -155,3 +155,37 @@ FROM a GROUP BY 1, 2"""
 FULL_ROW_COPIES_SQL = """
 SELECT Id, ranker_id, copies FROM (SELECT *, CAST(count(*) AS BIGINT) AS copies FROM offers GROUP BY ALL)
 WHERE copies > 1"""
+
+_CABINS = [f"legs{leg}_segments{k}_cabinClass" for leg in (0, 1) for k in range(4)]
+
+
+def _leg_rules_sql(leg: int) -> str:
+    dep, arr = f"TRY_CAST(legs{leg}_departureAt AS TIMESTAMP)", f"TRY_CAST(legs{leg}_arrivalAt AS TIMESTAMP)"
+    both = f"({dep} IS NOT NULL AND {arr} IS NOT NULL)"
+    given = f"(legs{leg}_departureAt IS NOT NULL OR legs{leg}_arrivalAt IS NOT NULL)"
+    bad = (f"((legs{leg}_departureAt IS NOT NULL AND {dep} IS NULL) "
+           f"OR (legs{leg}_arrivalAt IS NOT NULL AND {arr} IS NULL))")
+    return (f"SELECT 'leg{leg}_arrival_after_departure' AS rule, count_if({both}) AS checked, "
+            f"count_if({both} AND {arr} <= {dep}) AS violations FROM offers "
+            f"UNION ALL SELECT 'leg{leg}_bad_time', count_if({given}), count_if({bad}) FROM offers")
+
+
+RULE_VIOLATIONS_SQL = f"""
+WITH r AS (
+    SELECT 'price_ge_taxes' AS rule, count_if(totalPrice IS NOT NULL AND taxes IS NOT NULL) AS checked,
+           count_if(taxes > totalPrice) AS violations FROM offers
+    UNION ALL {_leg_rules_sql(0)}
+    UNION ALL {_leg_rules_sql(1)}
+    UNION ALL SELECT 'cabin_class_valid', count_if({" OR ".join(f"{c} IS NOT NULL" for c in _CABINS)}),
+                     count_if({" OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (1, 2, 4))" for c in _CABINS)})
+              FROM offers)
+SELECT rule, CAST(checked AS BIGINT) AS checked, CAST(violations AS BIGINT) AS violations,
+       CASE WHEN checked = 0 THEN 0.0 ELSE violations * 1.0 / checked END AS share
+FROM r"""
+
+QUARANTINE_FLAGS_SQL = """
+SELECT Id, ranker_id, legs0_departureAt, legs0_arrivalAt, legs1_departureAt, legs1_arrivalAt,
+       coalesce(TRY_CAST(legs0_arrivalAt AS TIMESTAMP) <= TRY_CAST(legs0_departureAt AS TIMESTAMP), false)
+       OR coalesce(TRY_CAST(legs1_arrivalAt AS TIMESTAMP) <= TRY_CAST(legs1_departureAt AS TIMESTAMP), false)
+           AS quarantined
+FROM offers"""

@@ -277,3 +277,39 @@ s AS (
 SELECT CAST(3 AS INTEGER) AS k, CAST(count(*) AS BIGINT) AS sessions, avg(1.0 / best) AS mrr,
        avg(top / 3.0) AS precision_at_k, avg(top * 1.0 / m) AS recall_at_k
 FROM s WHERE m > 0"""
+
+RULE_BASELINE_RANKS_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (ranker_id, Id) Id, ranker_id, totalPrice AS p, legs0_departureAt AS dep,
+           CASE WHEN legs0_duration IS NULL THEN NULL
+                WHEN len(string_split(legs0_duration, ':')) = 3
+                     AND regexp_matches(string_split(legs0_duration, ':')[1], '^\\s*[+-]?[0-9]+\\s*$')
+                     AND regexp_matches(string_split(legs0_duration, ':')[2], '^\\s*[+-]?[0-9]+\\s*$')
+                     AND regexp_matches(string_split(legs0_duration, ':')[3], '^\\s*[+-]?[0-9]+\\s*$')
+                THEN CAST(trim(string_split(legs0_duration, ':')[1]) AS BIGINT) * 3600
+                     + CAST(trim(string_split(legs0_duration, ':')[2]) AS BIGINT) * 60
+                     + CAST(trim(string_split(legs0_duration, ':')[3]) AS BIGINT)
+                WHEN len(string_split(legs0_duration, ':')) = 2
+                     AND regexp_matches(string_split(legs0_duration, ':')[1], '^\\s*[+-]?[0-9]+\\s*$')
+                     AND regexp_matches(string_split(legs0_duration, ':')[2], '^\\s*[+-]?[0-9]+\\s*$')
+                THEN CAST(trim(string_split(legs0_duration, ':')[1]) AS BIGINT) * 60
+                     + CAST(trim(string_split(legs0_duration, ':')[2]) AS BIGINT)
+                WHEN legs0_duration LIKE '%:%' THEN 0
+                ELSE coalesce(TRY_CAST(trunc(TRY_CAST(trim(legs0_duration) AS DOUBLE) * 3600) AS BIGINT), 0) END AS raw_dur
+    FROM offers),
+e AS (SELECT *, CASE WHEN raw_dur <> -1 THEN raw_dur END AS dur FROM d),
+a AS (
+    SELECT *,
+           CASE WHEN p IS NOT NULL THEN (rank() OVER (PARTITION BY ranker_id ORDER BY p)
+                + (count(*) OVER (PARTITION BY ranker_id, p) - 1) / 2.0) / count(p) OVER (PARTITION BY ranker_id) END AS pp,
+           CASE WHEN dur IS NOT NULL THEN (rank() OVER (PARTITION BY ranker_id ORDER BY dur)
+                + (count(*) OVER (PARTITION BY ranker_id, dur) - 1) / 2.0) / count(dur) OVER (PARTITION BY ranker_id) END
+               AS dp
+    FROM e)
+SELECT Id, ranker_id,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY p ASC NULLS LAST, Id) AS INTEGER) AS rank_price,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY dur ASC NULLS LAST, Id) AS INTEGER) AS rank_duration,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY dep ASC NULLS LAST, Id) AS INTEGER) AS rank_departure,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY 0.7 * pp + 0.3 * dp ASC NULLS LAST, Id) AS INTEGER)
+           AS rank_weighted
+FROM a"""

@@ -97,3 +97,52 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = sg.classify_sessions(raw, "train")
     rows = sg.attach_segments(raw, classes).drop("data_type")
     return pf.constant_columns(rows, ("segment_level", "group_category"))
+
+
+# ---------------------------------------------------------------- SQL restatements
+# Independent statements of what the jobs above return, in portable SQL over
+# the tables registered under their own names; the tests run them on DuckDB.
+
+_TEXT_FIELDS = ("aircraft_code", "arrivalTo_airport_city_iata", "arrivalTo_airport_iata",
+                "departureFrom_airport_iata", "flightNumber", "marketingCarrier_code", "operatingCarrier_code",
+                "duration")
+_NUMBER_FIELDS = ("baggageAllowance_quantity", "baggageAllowance_weightMeasurementType", "cabinClass",
+                  "seatsAvailable")
+
+
+def _slot_valid_sql(k: int) -> str:
+    cells = [f"(legs{leg}_segments{k}_{f} IS NOT NULL AND legs{leg}_segments{k}_{f} <> '-1')"
+             for leg in (0, 1) for f in _TEXT_FIELDS]
+    cells += [f"(legs{leg}_segments{k}_{f} IS NOT NULL AND legs{leg}_segments{k}_{f} <> -1)"
+              for leg in (0, 1) for f in _NUMBER_FIELDS]
+    return " OR ".join(cells)
+
+
+_ROW_LEVEL_SQL = "CASE " + " ".join(f"WHEN {_slot_valid_sql(k)} THEN {k}" for k in (3, 2, 1, 0)) + " ELSE -1 END"
+
+
+def _sessions_sql(table: str, data_type: str) -> str:
+    return (f"SELECT '{data_type}' AS data_type, ranker_id, max({_ROW_LEVEL_SQL}) AS segment_level, "
+            f"count(*) AS n_options FROM {table} GROUP BY ranker_id")
+
+
+SESSION_CLASSES_SQL = f"""
+WITH s AS ({_sessions_sql("offers", "train")} UNION ALL {_sessions_sql("offers_test", "test")}),
+q AS (SELECT data_type, quantile_cont(n_options, 0.25) AS q25, quantile_cont(n_options, 0.75) AS q75
+      FROM s GROUP BY 1)
+SELECT s.data_type, s.ranker_id, CAST(s.segment_level AS INTEGER) AS segment_level,
+       CASE WHEN s.n_options <= q.q25 THEN 'small' WHEN s.n_options <= q.q75 THEN 'medium' ELSE 'big' END
+           AS group_category,
+       CAST(s.n_options AS BIGINT) AS n_options
+FROM s JOIN q ON s.data_type = q.data_type"""
+
+SEGMENT_SPREAD_SQL = f"""
+WITH c AS ({SESSION_CLASSES_SQL}),
+g AS (SELECT data_type, segment_level, group_category, count(*) AS sessions, sum(n_options) AS rows FROM c GROUP BY 1, 2, 3)
+SELECT data_type, segment_level, group_category, CAST(sessions AS BIGINT) AS sessions, CAST(rows AS BIGINT) AS rows,
+       sessions * 1.0 / sum(sessions) OVER (PARTITION BY data_type) AS share_sessions, rows * 1.0 / sessions AS avg_options
+FROM g"""
+
+UNSEGMENTED_SESSIONS_SQL = f"""
+SELECT data_type, ranker_id, n_options, CAST(0 AS BIGINT) AS nonnull_cells
+FROM ({SESSION_CLASSES_SQL}) WHERE segment_level = -1"""
