@@ -1,8 +1,13 @@
 """The full per-option feature table, composed from the feature families.
 
-Order of families: core, route, time, economic (row projections), session
-(windows over the session key), market (aggregates over the segment scope
-joined back), auto (discovered session ranks and aggregates).  Row families
+Order of families: core, route, time, economic (row projections, including
+the behavioral, operational, customer and temporal indicators), session
+(windows over the session key, including the shares of options at the
+session minimum and the supply/demand ratio), market (aggregates over the
+segment scope joined back: carrier shares, cabin means, price quartiles,
+duration bins, then the combination, completeness and second-order
+interaction features that need them), auto (discovered session ranks and
+aggregates).  Row families
 are one ``select``; all session windows share one partitioning on the
 session key, which the segment join already produced, so the session
 families add no exchange of their own.
@@ -15,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyrank.functions.expr import equal_width_code, first_match, qcut_code, qcut_edges
 from skyrank.operators import market_features as mf
 from skyrank.operators import row_features as rf
 from skyrank.operators import session_features as sf
@@ -37,11 +43,12 @@ def add_route(enc: DataFrame) -> DataFrame:
 
 
 def add_time(enc: DataFrame) -> DataFrame:
-    return _add(enc, rf.time_columns())
+    return _add(enc, rf.time_columns() + rf.temporal_columns())
 
 
 def add_economic(enc: DataFrame) -> DataFrame:
-    return _add(enc, rf.economic_columns() + rf.interaction_columns())
+    return _add(enc, rf.economic_columns() + rf.interaction_columns() + rf.behavioral_columns()
+                + rf.operational_columns() + rf.customer_columns())
 
 
 def add_session(enc: DataFrame, key: str = KEY) -> DataFrame:
@@ -64,9 +71,25 @@ def add_session(enc: DataFrame, key: str = KEY) -> DataFrame:
     df = enc.select("*", *cols, *renamed)
     carrier = "legs0_segments0_marketingCarrier_code"
     mode = F.mode(F.col(carrier), True).over(w)
-    return df.select("*", mode.alias("popular_carrier"),
-                     (F.col(carrier) == mode).cast("int").alias("is_popular_carrier_choice"),
-                     F.size(F.collect_set(F.col(carrier)).over(w)).alias("session_carriers"))
+    carriers = F.size(F.collect_set(F.col(carrier)).over(w))
+    seats = F.col("legs0_segments0_seatsAvailable")
+    supply = F.avg(seats).over(w) / (F.count(F.col("Id")).over(w) + 1)
+    df = df.select("*", mode.alias("popular_carrier"),
+                   (F.col(carrier) == mode).cast("int").alias("is_popular_carrier_choice"),
+                   carriers.alias("session_carriers"),
+                   first_match([(carriers >= 5, 3), (carriers >= 3, 2), (carriers >= 2, 1)], 0).cast("int")
+                   .alias("competition_intensity"),
+                   supply.alias("supply_demand_ratio"),
+                   first_match([(supply < 0.5, 2), (supply < 1.5, 1)], 0).cast("int").alias("supply_demand_state"),
+                   (F.col(PRICE_CODE) == F.min(PRICE_CODE).over(w)).cast("int").alias("_at_min_price"),
+                   (F.col("total_segments") == F.min("total_segments").over(w)).cast("int").alias("_at_min_segments"))
+    price_share, segment_share = F.avg("_at_min_price").over(w), F.avg("_at_min_segments").over(w)
+    return df.select("*", price_share.alias("price_sensitive_ratio"),
+                     first_match([(price_share > 0.7, 2), (price_share > 0.3, 1)], 0).cast("int")
+                     .alias("price_sensitivity_segment"),
+                     segment_share.alias("convenience_preference"),
+                     first_match([(segment_share > 0.6, 2), (segment_share > 0.3, 1)], 0).cast("int")
+                     .alias("convenience_segment")).drop("_at_min_price", "_at_min_segments")
 
 
 def add_market(enc: DataFrame, scope: tuple[str, ...] = ("segment_level", "group_category")) -> DataFrame:
@@ -79,7 +102,15 @@ def add_market(enc: DataFrame, scope: tuple[str, ...] = ("segment_level", "group
     cabin = "legs0_segments0_cabinClass"
     means = enc.groupBy(*scope, cabin).agg(F.avg(PRICE_CODE).alias("cabin_mean_price"))
     df = df.join(means, [*scope, cabin], "left")
-    return df.withColumn("price_gap_to_cabin", F.col(PRICE_CODE) - F.col("cabin_mean_price"))
+    df = df.withColumn("price_gap_to_cabin", F.col(PRICE_CODE) - F.col("cabin_mean_price"))
+    # price quartile edges and the duration range: one row per scope value, so the broadcast is bounded
+    stats = enc.groupBy(*scope).agg(qcut_edges(F.col(PRICE_CODE), 4).alias("_price_edges"),
+                                    F.min("total_duration").alias("_dmin"), F.max("total_duration").alias("_dmax"))
+    df = df.join(F.broadcast(stats), list(scope)) if scope else df.crossJoin(F.broadcast(stats))
+    df = df.select("*", qcut_code(F.col(PRICE_CODE), F.col("_price_edges")).alias("price_quartile"),
+                   equal_width_code(F.col("total_duration"), F.col("_dmin"), F.col("_dmax"), 5).alias("duration_bin")) \
+        .drop("_price_edges", "_dmin", "_dmax")
+    return df.select("*", *(rf.combination_columns() + rf.meta_columns() + rf.deep_interaction_columns()))
 
 
 def add_auto(enc: DataFrame, key: str = KEY) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.functions.expr import (
-    first_match, flag, parse_duration, parse_time,
+    first_match, flag, parse_duration, parse_time, right_closed_code,
 )
 
 LEGS = (0, 1)
@@ -190,6 +190,121 @@ def interaction_columns() -> list[Column]:
     ]
 
 
+def behavioral_columns() -> list[Column]:
+    """Loss-aversion, arrival-time and price-framing indicators (encoded fare-rule amounts, -1 kept)."""
+    a0, a1 = F.col("miniRules0_monetaryAmount"), F.col("miniRules1_monetaryAmount")
+    loss = F.greatest(F.coalesce(a0, F.lit(0)), F.coalesce(a1, F.lit(0)))
+    price = F.col("totalPrice_bin")
+    arr_h = epoch_hour(F.col("legs0_arrivalAt"))
+    transparency = F.try_divide(F.col("taxes_bin").cast("double"), price + 1)
+    return [
+        loss.alias("max_cancellation_loss"),
+        F.try_divide(loss.cast("double"), price + 1).alias("loss_aversion_ratio"),
+        flag((a0 == 0) | (a1 == 0)).alias("is_low_risk_option"),
+        first_match([(arr_h.between(8, 12), 2), (arr_h.between(13, 18), 1)], 0).cast("int")
+        .alias("arrival_time_preference"),
+        transparency.alias("price_transparency"),
+        first_match([(transparency > 0.3, 2), (transparency > 0.15, 1)], 0).cast("int")
+        .alias("hidden_cost_perception"),
+    ]
+
+
+# departure and arrival hours of airport rush periods, and the preferred departure hours
+CONGESTED_HOURS = (7, 8, 17, 18, 19)
+PREFERRED_DEPARTURE_HOURS = (8, 9, 10, 17, 18, 19)
+
+
+def operational_columns() -> list[Column]:
+    """Route identifier, seat scarcity, connection complexity and schedule-convenience flags."""
+    seats = F.col("legs0_segments0_seatsAvailable")
+    segs = n_flights(0) + n_flights(1)
+    dep_h, arr_h = epoch_hour(F.col("legs0_departureAt")), epoch_hour(F.col("legs0_arrivalAt"))
+    return [
+        F.concat_ws("_", F.col(slot(0, 0, "departureFrom_airport_iata")).cast("string"),
+                    F.col(slot(0, 0, "arrivalTo_airport_iata")).cast("string")).alias("route_identifier"),
+        first_match([(seats <= 3, 3), (seats <= 7, 2), (seats <= 15, 1)], 0).cast("int").alias("seat_scarcity"),
+        F.try_divide(F.lit(1.0), seats + 1).alias("availability_pressure"),
+        (segs - 2).cast("int").alias("connection_complexity"),
+        flag(segs > 2).alias("hub_dependency"),
+        flag(~dep_h.isin(*CONGESTED_HOURS) & ~arr_h.isin(*CONGESTED_HOURS)).alias("avoids_congestion"),
+        flag(dep_h.isin(*PREFERRED_DEPARTURE_HOURS)).alias("optimal_departure_window"),
+    ]
+
+
+def customer_columns() -> list[Column]:
+    """Business-traveller and brand-loyalty indicators of the traveller."""
+    return [
+        flag((F.col("corporateTariffCode") != -1) | F.col("isVip")).alias("business_traveler_score"),
+        flag((F.col("frequentFlyer") != -1) & (F.col(slot(0, 0, "marketingCarrier_code")) != -1))
+        .alias("brand_loyalty_indicator"),
+    ]
+
+
+# right-closed day edges of the booking-time clusters (the lowest edge excluded) and of the days-ahead bins
+BOOKING_CLUSTER_EDGES = (0, 1, 3, 7, 14, 21, 30, 60, 90, float("inf"))
+DAYS_AHEAD_EDGES = (0, 1, 7, 14, 30, 365)
+
+
+def iso_weekday(e: Column) -> Column:
+    """Weekday of an epoch with Monday = 0 (1970-01-01 was a Thursday); null when missing."""
+    return F.when(e != -1, F.pmod(F.floor(e / 86400) + 3, F.lit(7))).cast("int")
+
+
+def epoch_day_of_month(e: Column) -> Column:
+    return F.when(e != -1, F.dayofmonth(F.date_from_unix_date(F.floor(e / 86400).cast("int"))))
+
+
+def temporal_columns() -> list[Column]:
+    """Weekday cycle and month-end flags of the departure, and booking-time clusters and bins."""
+    e = F.col("legs0_departureAt")
+    wd, day, days = iso_weekday(e), epoch_day_of_month(e), days_ahead(0)
+    return [
+        flag(wd.isin(5, 6)).alias("is_weekend"),
+        wd.alias("week_position"),
+        flag(wd <= 3).alias("business_week_cycle"),
+        flag(day >= 25).alias("is_month_end"),
+        flag(day <= 5).alias("is_month_start"),
+        F.coalesce(right_closed_code(days, BOOKING_CLUSTER_EDGES, include_lowest=False), F.lit(0))
+        .alias("booking_time_cluster"),
+        right_closed_code(days, DAYS_AHEAD_EDGES).alias("days_ahead_bin"),
+    ]
+
+
+# business hours of the departure used by the convenience score
+CONVENIENT_DEPARTURE_HOURS = (7, 8, 9, 17, 18, 19, 20)
+
+
+def combination_columns() -> list[Column]:
+    """Price per hour, convenience and risk-adjusted price (needs core, route and time columns)."""
+    price, total = F.col("totalPrice_bin"), F.col("total_duration")
+    return [
+        F.try_divide(price.cast("double"), total / 60 + 1).alias("price_per_hour"),
+        (F.col("is_direct_leg0") * 2 + flag(F.col("legs0_departureAt_hour").isin(*CONVENIENT_DEPARTURE_HOURS)))
+        .cast("int").alias("convenience_score_auto"),
+        (price * (2 - F.col("free_cancel"))).cast("int").alias("risk_adjusted_price"),
+    ]
+
+
+# columns whose presence (not -1) makes up the completeness of an option
+KEY_FEATURES = ("totalPrice_bin", "total_duration", "legs0_departureAt_hour", "business_traveler_score",
+                "booking_urgency")
+
+
+def meta_columns() -> list[Column]:
+    n = sum(flag(F.col(k) != -1) for k in KEY_FEATURES)
+    return [n.cast("int").alias("key_features_available"), (n / float(len(KEY_FEATURES))).alias("feature_completeness")]
+
+
+def deep_interaction_columns() -> list[Column]:
+    """Second-order products of row, session and market features, truncated to int."""
+    return [
+        (F.col("totalPrice_bin") * F.col("booking_urgency")).cast("int").alias("price_urgency_interaction"),
+        (F.col("business_traveler_score") * F.col("is_business_prime_time")).cast("int").alias("business_time_match"),
+        (F.col("convenience_score") * F.col("competition_intensity")).cast("int").alias("convenience_competition"),
+        (F.col("price_sensitivity_segment") * F.col("market_share")).cast("int").alias("price_brand_interaction"),
+    ]
+
+
 # ------------------------------------------------------------------ raw input
 
 def fare_rule_columns() -> list[Column]:
