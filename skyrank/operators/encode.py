@@ -137,3 +137,170 @@ def numeric_candidates(df: DataFrame, exclude: tuple[str, ...] = ("Id", "profile
     """Numeric (int, bigint, double) columns in table order, keys and target excluded."""
     numeric = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, numeric) and f.name not in exclude]
+
+
+# ------------------------------------------------------------------ further encoders
+
+def sorted_positions(values: DataFrame, *order: str) -> DataFrame:
+    """``values`` with ``pos`` = 0..n-1, the place of each row in ascending ``order``.
+
+    No single-partition window: the rows are range-sorted, each gets its index
+    inside its partition from ``monotonically_increasing_id`` (partition id in
+    the upper bits), and one small row per partition gives the offsets.  The
+    sorted rows are checkpointed first so a recomputed task cannot move rows
+    between partitions.
+    """
+    from pyspark.sql import Window
+
+    from skyrank.sources.storage import checkpoint
+
+    ordered = values.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    local = checkpoint(ordered.select(*values.columns, "_p", (F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33))
+                                      .alias("_i")))
+    counts = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
+    # one row per partition of the sorted values: bounded by the partition count
+    offsets = counts.select("_p", (F.sum("_c").over(Window.orderBy("_p")) - F.col("_c")).alias("_o"))
+    return local.join(F.broadcast(offsets), "_p").select(*values.columns, (F.col("_o") + F.col("_i")).alias("pos"))
+
+
+def label_encode(df: DataFrame, column: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Ordinal code of each distinct non-null value in ascending order (0..n-1), null -> -1.
+
+    Returns the coded table and the fitted mapping ``(value, code)`` so the
+    same codes can be applied to another table with :func:`apply_label_codes`.
+    """
+    mapping = sorted_positions(df.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct(),
+                               "value").select("value", F.col("pos").cast("int").alias("code"))
+    return apply_label_codes(df, mapping, column, out), mapping
+
+
+def apply_label_codes(df: DataFrame, mapping: DataFrame, column: str, out: str | None = None) -> DataFrame:
+    """Join fitted label codes onto ``df``; unseen or null values -> -1."""
+    name = out or f"{column}_code"
+    coded = df.join(mapping.withColumnRenamed("value", "_value"), F.col(column) == F.col("_value"), "left")
+    return coded.withColumn(name, F.coalesce(F.col("code"), F.lit(MISSING))).drop("_value", "code")
+
+
+def one_hot(df: DataFrame, code: str, out: str | None = None) -> DataFrame:
+    """One-hot vector of a non-negative integer code column; missing (-1) and unseen codes -> one extra last slot."""
+    from pyspark.ml.feature import OneHotEncoder
+
+    name = out or f"{code}_onehot"
+    tmp = df.withColumn("_code", F.when(F.col(code) >= 0, F.col(code)).cast("double"))
+    model = OneHotEncoder(inputCols=["_code"], outputCols=[name], dropLast=False, handleInvalid="keep").fit(
+        tmp.where(F.col("_code").isNotNull()))
+    return model.transform(tmp.fillna({"_code": -1.0}).withColumn(
+        "_code", F.when(F.col("_code") >= 0, F.col("_code")).otherwise(F.lit(float(model.categorySizes[0]))))) \
+        .drop("_code")
+
+
+def privilege_code(vip: str = "isVip", access: str = "isAccess3D", loyalty: str = "frequentFlyer") -> Column:
+    """Traveller flags packed into one integer: 4 x VIP + 2 x 3D access + has a loyalty programme."""
+    def bit(c: Column) -> Column:
+        return F.coalesce(c.cast("int"), F.lit(0))
+
+    return bit(F.col(vip)) * 4 + bit(F.col(access)) * 2 + F.col(loyalty).isNotNull().cast("int")
+
+
+def geo_grid_code(df: DataFrame, airports: DataFrame, airport: str, out: str, precision: int = 10000) -> DataFrame:
+    """Grid integer ``int((lat * 100 + lon) * precision)`` of an airport; unknown airports use (0, 0).
+
+    The airport table is a fixed-size dimension (one row per airport code), so
+    it is broadcast.
+    """
+    geo = airports.select(F.col("iata").alias("_iata"), "latitude", "longitude")
+    j = df.join(F.broadcast(geo), F.col(airport) == F.col("_iata"), "left")
+    lat, lon = F.coalesce(F.col("latitude"), F.lit(0.0)), F.coalesce(F.col("longitude"), F.lit(0.0))
+    return j.withColumn(out, ((lat * 100 + lon) * precision).cast("bigint")).drop("_iata", "latitude", "longitude")
+
+
+def sha_bucket(c: str | Column, buckets: int = 1024) -> Column:
+    """First 32 bits of the SHA-256 hex digest modulo ``buckets``; null stays null."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.pmod(F.conv(F.substring(F.sha2(c.cast("string"), 256), 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
+
+
+def hashed_features(df: DataFrame, columns: list[str], out: str = "hashed", dims: int = 256) -> DataFrame:
+    """Feature hashing of several columns into one sparse vector of ``dims`` slots."""
+    from pyspark.ml.feature import FeatureHasher
+
+    return FeatureHasher(inputCols=columns, outputCol=out, numFeatures=dims).transform(df)
+
+
+# text forms read as 1 or 0 when most of a column is not numeric
+BOOLEAN_WORDS = {"true": 1, "false": 0, "yes": 1, "no": 0, "y": 1, "n": 0, "1": 1, "0": 0}
+
+
+def safe_numeric(df: DataFrame, column: str, default: float = 0.0, word_share: float = 0.5) -> DataFrame:
+    """Text column to double: numbers as they are; when more than half fail, boolean words; else default."""
+    if isinstance(df.schema[column].dataType, T.NumericType):
+        return df
+    num = F.col(column).try_cast("double")
+    failed = df.agg(F.avg((num.isNull()).cast("double")).alias("_f"))
+    words = F.create_map(*[x for k, v in BOOLEAN_WORDS.items() for x in (F.lit(k), F.lit(float(v)))])
+    mapped = words[F.lower(F.col(column))]
+    j = df.crossJoin(F.broadcast(failed))
+    value = F.when(F.col("_f") > word_share, F.coalesce(num, mapped)).otherwise(num)
+    return j.withColumn(column, F.coalesce(value, F.lit(default))).drop("_f")
+
+
+def clean_numeric(df: DataFrame, columns: list[str], missing: float = -1.0) -> DataFrame:
+    """Columns as doubles with NaN and infinities treated as missing, then filled with ``missing``."""
+    out = []
+    for f in df.schema.fields:
+        if f.name in columns:
+            x = F.col(f.name).try_cast("double")
+            bad = F.isnan(x) | (F.abs(x) == float("inf"))
+            out.append(F.coalesce(F.when(~bad, x), F.lit(missing)).alias(f.name))
+        else:
+            out.append(F.col(f.name))
+    return df.select(*out)
+
+
+def median_impute(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
+    """Fill nulls and NaN with the column median (one aggregate for all columns); infinities -> 0."""
+    def x(c: str) -> Column:
+        v = F.col(c).cast("double")
+        return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
+
+    med = F.percentile_approx if approx else F.percentile
+    stats = df.agg(*[med(x(c), 0.5).alias(f"_m{i}") for i, c in enumerate(columns)])
+    j = df.crossJoin(F.broadcast(stats))
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        j = j.withColumn(c, F.when(F.abs(v) == float("inf"), F.lit(0.0)).otherwise(F.coalesce(x(c), F.col(f"_m{i}"))))
+    return j.drop(*[f"_m{i}" for i in range(len(columns))])
+
+
+def percentile_clip(df: DataFrame, columns: list[str], lower: float = 0.01, upper: float = 0.99,
+                    approx: bool = False) -> DataFrame:
+    """Winsorise each column to its ``lower`` and ``upper`` quantiles (one aggregate for all columns)."""
+    fr = F.array(F.lit(lower), F.lit(upper))
+    q = F.percentile_approx if approx else F.percentile
+    stats = df.agg(*[q(F.col(c).cast("double"), fr).alias(f"_q{i}") for i, c in enumerate(columns)])
+    j = df.crossJoin(F.broadcast(stats))
+    for i, c in enumerate(columns):
+        lo, hi = F.col(f"_q{i}")[0], F.col(f"_q{i}")[1]
+        j = j.withColumn(c, F.greatest(F.least(F.col(c).cast("double"), hi), lo))
+    return j.drop(*[f"_q{i}" for i in range(len(columns))])
+
+
+def bin_labels(spark: SparkSession, model: EncoderModel, column: str) -> DataFrame:
+    """The range behind each decile code of a fitted money column: ``(code, lower, upper, label)``.
+
+    Bins are right-closed with the lowest edge included, so code 0 reads
+    ``[lo, hi]`` and later codes ``(lo, hi]``.  Join on the code to decode.
+    """
+    edges = model.edges.get(column, [])
+    rows = [(i, float(edges[i]), float(edges[i + 1]),
+             f"{'[' if i == 0 else '('}{edges[i]:g}, {edges[i + 1]:g}]") for i in range(len(edges) - 1)]
+    return spark.createDataFrame(rows, "code int, lower double, upper double, label string")
+
+
+def decode_bins(df: DataFrame, model: EncoderModel, column: str) -> DataFrame:
+    """Add ``<column>_range`` (text) for the decile code ``<column>_bin``; missing code -> null."""
+    labels = bin_labels(df.sparkSession, model, column).select(
+        F.col("code").alias("_code"), F.col("label").alias(f"{column}_range"))
+    # at most ``bins`` rows: the fitted edges of one column
+    return df.join(F.broadcast(labels), F.col(f"{column}_bin") == F.col("_code"), "left").drop("_code")
