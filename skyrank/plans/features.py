@@ -488,3 +488,11 @@ SELECT Id, ranker_id,
        CAST(CASE WHEN (p > p90 AND dur < d10) OR (p < p10 AND dur > d90) THEN 1 ELSE 0 END AS INTEGER)
            AS price_duration_anomaly
 FROM d, s"""
+
+
+def fitted_option_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test options described with price, carrier and airport statistics fitted on training options."""
+    from skyrank.operators.fitted_features import fit_global_stats, fitted_features
+
+    stats = fit_global_stats(tables.offers(spark, data_dir))
+    return fitted_features(tables.offers_test(spark, data_dir), stats)
