@@ -298,3 +298,12 @@ def seeded_layers(df: DataFrame, size: int = 1000, seed: int = 4201, key: str =
     """
     pos = seeded_positions(df, seed, key)
     return pos.select(key, F.floor(F.col("pos") / size).cast("int").alias("layer"))
+
+
+def sample_rows(df: DataFrame, n: int, seed: int = 4201, id_col: str = ID) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows, the first in a seeded order of the row id (ties by id).
+
+    A top-n of a fixed ``n``: each task keeps its own n best rows before the
+    final merge, so no task sees more than n rows from another.
+    """
+    return df.orderBy(seeded_unit(F.col(id_col), seed), F.col(id_col)).limit(n)

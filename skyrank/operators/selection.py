@@ -271,3 +271,61 @@ def anova_f(enc: DataFrame, cols: Sequence[str], target: str = "selected", k: in
     df = enc.sparkSession.createDataFrame(out, "column_name string, f double")
     w = Window.orderBy(F.col("f").desc_nulls_last(), F.col("column_name"))
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def random_cut(names: Sequence[str], n: int, seed: int = 4201) -> list[str]:
+    """At most ``n`` names, chosen by a seeded hash of the name (independent of list order)."""
+    import hashlib
+
+    def key(name: str) -> str:
+        return hashlib.md5(f"{seed}#{name}".encode()).hexdigest()
+
+    chosen = set(sorted(names, key=key)[:n])
+    return [c for c in names if c in chosen]
+
+
+class FeatureSelector:
+    """Fitted choice of model columns: near-constant filter, then correlation filter, then a seeded cut.
+
+    ``fit`` judges the candidate columns of a training table (keys and target
+    are never candidates and are always kept); ``transform`` projects any
+    table onto the kept columns, filling columns the table lacks with -1 so
+    training and test matrices line up.  The fitted list is saved as one JSON
+    row.
+    """
+
+    def __init__(self, max_features: int = 80, max_top_share: float = 0.995, corr_threshold: float = 0.95,
+                 seed: int = 4201, keep: Sequence[str] = ("Id", "ranker_id", "selected")):
+        self.max_features = max_features
+        self.max_top_share = max_top_share
+        self.corr_threshold = corr_threshold
+        self.seed = seed
+        self.keep = list(keep)
+        self.selected: list[str] = []
+
+    def fit(self, df: DataFrame, cols: Sequence[str]) -> "FeatureSelector":
+        cols = [c for c in cols if c not in self.keep]
+        varied = [r["column_name"] for r in select_nonconstant(df, cols, self.max_top_share).collect() if r["keep"]]
+        varied = [c for c in cols if c in set(varied)]
+        if len(varied) > 1:
+            uncorrelated = {r["column_name"] for r in select_uncorrelated(df, varied, self.corr_threshold).collect()
+                            if r["keep"]}
+            varied = [c for c in varied if c in uncorrelated]
+        self.selected = random_cut(varied, self.max_features, self.seed)
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        keys = [F.col(c) for c in self.keep if c in df.columns]
+        feats = [F.col(c) if c in df.columns else F.lit(-1).alias(c) for c in self.selected]
+        return df.select(*keys, *feats)
+
+    def save(self, spark, path: str) -> None:
+        spark.createDataFrame([(self.selected, self.keep)], "selected array<string>, keep array<string>") \
+            .coalesce(1).write.mode("errorifexists").json(path)
+
+    @staticmethod
+    def load(spark, path: str) -> "FeatureSelector":
+        row = spark.read.json(path).first()
+        out = FeatureSelector(keep=list(row["keep"]))
+        out.selected = list(row["selected"])
+        return out

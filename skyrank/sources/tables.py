@@ -54,3 +54,15 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Training and test options keyed by their data type name."""
     return {"train": offers(spark, data_dir), "test": offers_test(spark, data_dir)}
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A headed CSV file or folder (such as a submission or a quarantine file).
+
+    With a ``schema`` (DDL text) the types are declared and no inference pass
+    is made; without one every column is read as text.
+    """
+    reader = spark.read.option("header", True)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.csv(path)

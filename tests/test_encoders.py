@@ -83,3 +83,29 @@ def test_one_hot_marks_missing_in_the_extra_slot(spark):
     df = spark.createDataFrame([(1, 0), (2, 2), (3, -1)], "Id bigint, c int")
     got = {r["Id"]: r["c_onehot"].toArray().tolist() for r in enc.one_hot(df, "c").collect()}
     assert got == {1: [1.0, 0.0, 0.0, 0.0], 2: [0.0, 0.0, 1.0, 0.0], 3: [0.0, 0.0, 0.0, 1.0]}
+
+
+def test_feature_selector_round_trip(spark, tmp_path):
+    from skyrank.operators.selection import FeatureSelector, random_cut
+
+    # made-up table: a constant column, two perfectly correlated columns and two free ones
+    rows = [(i, "s", i % 2, 1, i, 2 * i, (i * 7) % 5, (i * 3) % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "Id bigint, ranker_id string, selected int, c int, a int, b int, x int, y int")
+    sel = FeatureSelector(max_features=10).fit(df, ["c", "a", "b", "x", "y"])
+    assert sel.selected == ["a", "x", "y"]
+    sel.save(spark, str(tmp_path / "sel"))
+    back = FeatureSelector.load(spark, str(tmp_path / "sel"))
+    other = spark.createDataFrame([(1, "t", 5)], "Id bigint, ranker_id string, a int")
+    assert back.transform(other).columns == ["Id", "ranker_id", "a", "x", "y"]
+    assert back.transform(other).first()["x"] == -1
+    assert set(random_cut(["a", "b", "c", "d"], 2)) == set(random_cut(["d", "c", "b", "a"], 2))
+
+
+def test_sample_rows_is_exact_and_seeded(spark):
+    from skyrank.operators.models import sample_rows
+
+    df = spark.range(0, 1000).withColumnRenamed("id", "Id").repartition(5)
+    a = sorted(r["Id"] for r in sample_rows(df, 37).collect())
+    b = sorted(r["Id"] for r in sample_rows(df.repartition(3), 37).collect())
+    assert len(a) == 37 and a == b
+    assert sample_rows(df, 5000).count() == 1000
