@@ -21,7 +21,7 @@ from skyrank.sources import tables
 def encoded_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training options encoded with decile edges fitted on them."""
     raw = tables.offers(spark, data_dir)
-    return enc_ops.encode(raw, enc_ops.fit_encoder(raw))
+    return enc_ops.encode(tables.spread(raw), enc_ops.fit_encoder(raw))
 
 
 def encode_offers(spark: SparkSession, data_dir: str) -> DataFrame:

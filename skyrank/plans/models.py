@@ -201,23 +201,27 @@ def score_test_offers(spark: SparkSession, data_dir: str, seed: int = 4201) -> D
     report = training_report(spark, data_dir)
     best = {(r["segment_level"], r["group_category"]): (r["model"], r["model_path"])
             for r in report.where("is_best").collect()}
-    test = feature_tables(spark, data_dir)["test"].dropDuplicates(["ranker_id", "Id"])
+    test = feature_tables(spark, data_dir)["test"]
     segments = [(r["segment_level"], r["group_category"]) for r in
                 test.select(*SEGMENT).distinct().collect()]
     parts = []
     for level, category in segments:
+        # the segment filter reads only that segment's partition; a session (and every copy of an
+        # option) lies in one segment, so copies are dropped within it, on the scored columns only
         rows = test.where((F.col("segment_level") == level) & (F.col("group_category") == category))
         if (level, category) in best:
             name, path = best[(level, category)]
             ranker = Ranker.load(spark, path)
-            matrix = rows.select("Id", "ranker_id", md.feature_array(rows, ranker.features).alias("features"))
+            matrix = rows.select("Id", "ranker_id", md.feature_array(rows, ranker.features).alias("features")) \
+                .dropDuplicates(["ranker_id", "Id"])
             scored = ranker.score(matrix).select("Id", "ranker_id", F.col("score").cast("double"))
             parts.append(scored.select("Id", "ranker_id", F.lit(level).alias("segment_level"),
                                        F.lit(category).alias("group_category"), F.lit(name).alias("model"), "score"))
         else:
-            parts.append(rows.select("Id", "ranker_id", F.lit(level).alias("segment_level"),
-                                     F.lit(category).alias("group_category"), F.lit(RANDOM).alias("model"),
-                                     seeded_unit(F.col("Id"), seed).alias("score")))
+            options = rows.select("Id", "ranker_id").dropDuplicates(["ranker_id", "Id"])
+            parts.append(options.select("Id", "ranker_id", F.lit(level).alias("segment_level"),
+                                        F.lit(category).alias("group_category"), F.lit(RANDOM).alias("model"),
+                                        seeded_unit(F.col("Id"), seed).alias("score")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -66,3 +66,17 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the session can run at once.
+
+    Row-level work (parsing, hashing) runs in as many tasks as the scan has
+    splits; a small table stored as one file would otherwise keep one core
+    busy.  A large input already has enough splits and is returned as it is,
+    so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
