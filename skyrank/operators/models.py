@@ -33,16 +33,34 @@ def feature_columns(df: DataFrame, exclude: Sequence[str] = EXCLUDE) -> list[str
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC) and f.name not in skip]
 
 
-def feature_value(df: DataFrame | None, name: str) -> Column:
-    """A feature as double; booleans 0/1; null, NaN or absent -> -1."""
-    if df is not None and name not in df.columns:
+def feature_value(df: DataFrame | None, name: str, present: set[str] | None = None) -> Column:
+    """A feature as double; booleans 0/1; null, NaN or absent -> -1.
+
+    ``present`` (the table's column names) saves a schema lookup per feature
+    when many features are built at once.
+    """
+    if present is None and df is not None:
+        present = set(df.columns)
+    if present is not None and name not in present:
         return F.lit(MISSING)
     x = F.col(name).cast("double")
     return F.coalesce(F.when(~F.isnan(x), x), F.lit(MISSING))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def feature_array(df: DataFrame, names: Sequence[str]) -> Column:
-    return F.array(*[feature_value(df, n) for n in names]).cast("array<double>")
+    """The features as one ``array<double>`` in ``names`` order (rule of :func:`feature_value`).
+
+    Written as one SQL expression: a model can use hundreds of features, and
+    one parsed expression costs one call instead of several per feature.
+    """
+    present = set(df.columns)
+    parts = [f"coalesce(nanvl(CAST({_quoted(n)} AS DOUBLE), CAST(NULL AS DOUBLE)), {MISSING!r}D)"
+             if n in present else f"{MISSING!r}D" for n in names]
+    return F.expr(f"CAST(array({', '.join(parts)}) AS array<double>)")
 
 
 def single_choice_sessions(df: DataFrame, key: str = KEY, target: str = TARGET) -> DataFrame:
@@ -149,12 +167,24 @@ def _to_vector(col: str) -> Column:
 
 
 def standardizer(matrix: DataFrame, names: Sequence[str], eps: float = 1e-8) -> tuple[list[float], list[float]]:
-    """Per-feature mean and population std (+eps) learned on training rows (2 numbers per feature)."""
+    """Per-feature mean and population std (+eps) learned on training rows (2 numbers per feature).
+
+    One MLlib summary of the feature vectors (a single aggregate with
+    map-side combining), whatever the number of features.
+    """
+    import math
+
+    from pyspark.ml.stat import Summarizer
+
     n = len(names)
-    row = matrix.agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(n)],
-                     *[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(n)]).first()
-    means = [float(row[f"m{i}"] or 0.0) for i in range(n)]
-    stds = [float(row[f"s{i}"] or 0.0) + eps for i in range(n)]
+    summary = matrix.select(Summarizer.metrics("mean", "variance", "count").summary(_to_vector("features"))
+                            .alias("s")).first()["s"]
+    rows = int(summary["count"] or 0)
+    if rows == 0 or n == 0:
+        return [0.0] * n, [eps] * n
+    means = [float(v) for v in summary["mean"].toArray()]
+    # the summary gives the sample variance; the population one scales it by (rows - 1) / rows
+    stds = [math.sqrt(max(float(v), 0.0) * (rows - 1) / rows) + eps for v in summary["variance"].toArray()]
     return means, stds
 
 
@@ -166,7 +196,7 @@ def fit_linear_pairwise(pairs: DataFrame, stds: Sequence[float], max_iter: int =
     """
     from pyspark.ml.classification import LogisticRegression
 
-    inv = F.array(*[F.lit(1.0 / s) for s in stds])
+    inv = F.expr(f"array({', '.join(f'{1.0 / s!r}D' for s in stds)})") if stds else F.array().cast("array<double>")
     scaled = pairs.select(F.zip_with("diff", inv, lambda d, s: d * s).alias("_d"))
     both = scaled.select(F.col("_d").alias("x"), F.lit(1.0).alias("label")).unionByName(
         scaled.select(F.transform("_d", lambda v: -v).alias("x"), F.lit(0.0).alias("label")))
@@ -179,12 +209,10 @@ def fit_linear_pairwise(pairs: DataFrame, stds: Sequence[float], max_iter: int =
 def linear_scores(matrix: DataFrame, weights: Sequence[float], means: Sequence[float],
                   stds: Sequence[float]) -> Column:
     """Score = sum_i w_i * (x_i - mean_i) / std_i, as a column expression on the features array."""
-    terms = [F.col("features")[i] * (w / s) for i, (w, s) in enumerate(zip(weights, stds)) if w != 0.0]
+    terms = [f"features[{i}] * ({w / s!r}D)" for i, (w, s) in enumerate(zip(weights, stds)) if w != 0.0]
     shift = sum(w * m / s for w, m, s in zip(weights, means, stds))
-    total = terms[0] if terms else F.lit(0.0)
-    for t in terms[1:]:
-        total = total + t
-    return total - F.lit(shift)
+    # one parsed expression instead of one call per term
+    return F.expr(f"({' + '.join(terms) or '0.0D'}) - ({shift!r}D)")
 
 
 def fit_tree_classifier(matrix: DataFrame, trees: int = 200, depth: int = 8, step: float = 0.03,

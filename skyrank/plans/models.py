@@ -34,7 +34,7 @@ RANDOM = "random"
 REPORT_SCHEMA = ("segment_level int, group_category string, model string, val_hitrate_at_3 double, "
                  "training_time double, success boolean, n_features int, n_train_samples bigint, "
                  "n_val_samples bigint, is_best boolean, model_path string, features array<string>")
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 # ------------------------------------------------------------------ fitted rankers

@@ -109,3 +109,16 @@ def test_sample_rows_is_exact_and_seeded(spark):
     b = sorted(r["Id"] for r in sample_rows(df.repartition(3), 37).collect())
     assert len(a) == 37 and a == b
     assert sample_rows(df, 5000).count() == 1000
+
+
+def test_standardizer_matches_numpy(spark):
+    import numpy as np
+
+    from skyrank.operators.models import standardizer
+
+    # made-up feature rows, one column constant
+    rows = [[float(i % 7), float(i * i % 13), 3.0] for i in range(50)]
+    df = spark.createDataFrame([(r,) for r in rows], "features array<double>")
+    means, stds = standardizer(df, ["a", "b", "c"])
+    x = np.array(rows)
+    assert np.allclose(means, x.mean(axis=0)) and np.allclose(stds, x.std(axis=0) + 1e-8)
