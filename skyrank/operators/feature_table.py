@@ -24,6 +24,7 @@ from skyrank.functions.expr import equal_width_code, first_match, qcut_code, qcu
 from skyrank.operators import market_features as mf
 from skyrank.operators import row_features as rf
 from skyrank.operators import session_features as sf
+from skyrank.sources import storage
 
 KEY = "ranker_id"
 PRICE_CODE = "totalPrice_bin"
@@ -98,9 +99,12 @@ def add_market(enc: DataFrame, scope: tuple[str, ...] = ("segment_level", "group
     carrier = "legs0_segments0_marketingCarrier_code"
     shares = mf.carrier_market_share(enc.where(F.col(carrier) != -1), carrier, scope).select(
         *scope, F.col("carrier").alias(carrier), "market_share", "market_position", "is_market_leader")
+    # one row per (scope, carrier) and per (scope, cabin): broadcast after a measured size check, so
+    # the hot carriers never meet in one shuffle partition of the option table
+    shares, _ = storage.bounded_broadcast(shares)
     df = enc.join(shares, [*scope, carrier], "left")
     cabin = "legs0_segments0_cabinClass"
-    means = enc.groupBy(*scope, cabin).agg(F.avg(PRICE_CODE).alias("cabin_mean_price"))
+    means, _ = storage.bounded_broadcast(enc.groupBy(*scope, cabin).agg(F.avg(PRICE_CODE).alias("cabin_mean_price")))
     df = df.join(means, [*scope, cabin], "left")
     df = df.withColumn("price_gap_to_cabin", F.col(PRICE_CODE) - F.col("cabin_mean_price"))
     # price quartile edges and the duration range: one row per scope value, so the broadcast is bounded
@@ -139,7 +143,8 @@ def feature_table(enc: DataFrame) -> DataFrame:
 def feature_metadata(enc: DataFrame) -> DataFrame:
     """Which family added each output column, its Spark type and order of first appearance.
 
-    Only schemas are inspected; no data is read.
+    Only schemas are inspected, except that the market step measures its
+    small lookup tables to decide whether to broadcast them.
     """
     seen: dict[str, tuple[str, str, int]] = {}
     for f in enc.schema.fields:

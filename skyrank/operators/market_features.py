@@ -135,9 +135,14 @@ def major_carrier(raw: DataFrame, carrier: str = CARRIER0, dep: str = DEP0, arr:
 
 def frequency_tier(raw: DataFrame, cols: Sequence[str] = ("profileId", "companyID", "searchRoute")) -> DataFrame:
     """Count, rarity and count-quartile tier encodings of high-cardinality columns."""
+    from skyrank.sources.storage import bounded_broadcast
+
     df = raw.select(*_keys(raw), *cols)
     for c in cols:
         counts = raw.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(f"{c}_count"))
+        # few companies or routes: broadcast, so the hot company's rows are not shuffled to one task;
+        # a per-traveller table beyond the bound joins by shuffle on a key without hot values
+        counts, _ = bounded_broadcast(counts)
         df = df.join(counts, c, "left")
     edges = df.agg(*[qcut_edges(F.col(f"{c}_count"), 4).alias(f"_e_{c}") for c in cols])
     df = df.crossJoin(F.broadcast(edges))

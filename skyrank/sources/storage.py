@@ -18,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -106,3 +107,22 @@ def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage into the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+# largest number of rows a lookup table may have to be broadcast to every task
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """A lookup table ready to join: broadcast when its measured size allows, else left to a shuffle join.
+
+    The table (usually a small aggregate of a large one) is checkpointed
+    first, so counting it and joining it read the stored result instead of
+    aggregating the large table twice.  Returns the table and whether it is
+    broadcast.  Beyond the bound the caller's join shuffles, and adaptive
+    execution splits skewed partitions.
+    """
+    stored = checkpoint(df)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored), True
+    return stored, False
