@@ -313,3 +313,39 @@ SELECT Id, ranker_id,
        CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY 0.7 * pp + 0.3 * dp ASC NULLS LAST, Id) AS INTEGER)
            AS rank_weighted
 FROM a"""
+
+
+def _seeded_unit_sql(column: str, seed: int = 4201) -> str:
+    """SQL text of the seeded number in [0, 1): 48 bits of md5 over '<seed>#<value>'."""
+    return (f"CAST(('0x' || substr(md5(concat_ws('#', '{seed}', CAST({column} AS VARCHAR))), 1, 12)) AS BIGINT)"
+            f" / 281474976710656.0")
+
+
+SEEDED_VALIDATION_SPLIT_SQL = f"""
+SELECT ranker_id, CASE WHEN {_seeded_unit_sql("ranker_id")} < 0.15 THEN 'valid' ELSE 'train' END AS part
+FROM (SELECT DISTINCT ranker_id FROM offers)"""
+
+SEEDED_SESSION_FOLDS_SQL = f"""
+SELECT ranker_id,
+       CAST((row_number() OVER (ORDER BY {_seeded_unit_sql("ranker_id")}, ranker_id) - 1) % 3 AS INTEGER) AS fold
+FROM (SELECT DISTINCT ranker_id FROM offers)"""
+
+SEEDED_SESSION_SAMPLE_SQL = f"""
+WITH s AS (SELECT DISTINCT ranker_id FROM offers),
+m AS (SELECT least(5000, greatest(1, CAST(floor(count(*) * 0.1) AS BIGINT))) AS m FROM s),
+chosen AS (
+    SELECT ranker_id FROM (
+        SELECT ranker_id, row_number() OVER (ORDER BY {_seeded_unit_sql("ranker_id")}, ranker_id) AS r FROM s)
+    WHERE r <= (SELECT m FROM m))
+SELECT Id, ranker_id FROM offers WHERE ranker_id IN (SELECT ranker_id FROM chosen)"""
+
+CAPPED_SESSION_OPTIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT Id, ranker_id, selected FROM offers),
+r AS (SELECT *, row_number() OVER (PARTITION BY ranker_id
+                                   ORDER BY selected DESC NULLS LAST, {_seeded_unit_sql("Id")}, Id) AS r FROM d)
+SELECT Id, ranker_id, CAST(selected AS INTEGER) AS selected FROM r WHERE r <= 20 OR selected = 1"""
+
+SEEDED_RANDOM_RANKS_SQL = f"""
+SELECT Id, ranker_id,
+       CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY {_seeded_unit_sql("Id")}, Id) AS INTEGER) AS rank
+FROM (SELECT DISTINCT Id, ranker_id FROM offers_test)"""
