@@ -496,3 +496,23 @@ def fitted_option_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stats = fit_global_stats(tables.offers(spark, data_dir))
     return fitted_features(tables.offers_test(spark, data_dir), stats)
+
+SESSION_AND_TABLE_COMPETITIVENESS_SQL = f"""
+WITH d AS (SELECT Id, ranker_id, totalPrice AS p, {_LEG0_SECONDS} AS dur FROM offers),
+r AS (
+    SELECT Id, ranker_id,
+           CASE WHEN p IS NOT NULL THEN (rank() OVER (PARTITION BY ranker_id ORDER BY p)
+                + (count(*) OVER (PARTITION BY ranker_id, p) - 1) / 2.0) / count(p) OVER (PARTITION BY ranker_id) END AS pp,
+           (rank() OVER (PARTITION BY ranker_id ORDER BY dur)
+                + (count(*) OVER (PARTITION BY ranker_id, dur) - 1) / 2.0) / count(dur) OVER (PARTITION BY ranker_id) AS tp
+    FROM d),
+e AS (SELECT list_sort(list_distinct(quantile_cont(pp, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS edges FROM r),
+f AS (SELECT Id, ranker_id, pp, tp, edges,
+             CASE WHEN pp IS NOT NULL THEN CASE WHEN pp <= 0.25 THEN 1 ELSE 0 END END AS pa,
+             CASE WHEN tp IS NOT NULL THEN CASE WHEN tp <= 0.3 THEN 1 ELSE 0 END END AS ta FROM r, e)
+SELECT Id, ranker_id,
+       CAST(CASE WHEN pp IS NOT NULL THEN len(list_filter(edges[2:len(edges) - 1], lambda x: x < pp)) END AS INTEGER)
+           AS price_quartile,
+       CAST(pa AS INTEGER) AS price_competitive_advantage, CAST(ta AS INTEGER) AS time_competitive_advantage,
+       CAST(pa + ta AS INTEGER) AS overall_competitiveness
+FROM f"""

@@ -349,3 +349,39 @@ SEEDED_RANDOM_RANKS_SQL = f"""
 SELECT Id, ranker_id,
        CAST(row_number() OVER (PARTITION BY ranker_id ORDER BY {_seeded_unit_sql("Id")}, Id) AS INTEGER) AS rank
 FROM (SELECT DISTINCT Id, ranker_id FROM offers_test)"""
+
+CHEAPEST_FIRST_BINARY_METRICS_SQL = """
+WITH d AS (SELECT DISTINCT Id, ranker_id, totalPrice AS p, selected FROM offers),
+r AS (
+    SELECT CASE WHEN p IS NOT NULL THEN -((rank() OVER (PARTITION BY ranker_id ORDER BY p)
+                + (count(*) OVER (PARTITION BY ranker_id, p) - 1) / 2.0) / count(p) OVER (PARTITION BY ranker_id)) END
+               AS score,
+           CASE WHEN selected = 1 THEN 1 ELSE 0 END AS y
+    FROM d),
+v AS (SELECT score, y FROM r WHERE score IS NOT NULL),
+k AS (SELECT y, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS ar FROM v),
+a AS (SELECT sum(CASE WHEN y = 1 THEN ar ELSE 0 END) AS rs, sum(y) AS np, count(*) AS n FROM k),
+t AS (SELECT quantile_cont(score, 0.5) AS threshold FROM v),
+c AS (SELECT count_if(score > threshold AND y = 1) AS tp, count_if(score > threshold) AS pp, sum(y) AS ap FROM v, t),
+m AS (SELECT (rs - np * (np + 1) / 2.0) / (np * (n - np)) AS auc, threshold,
+             coalesce(tp * 1.0 / nullif(pp, 0), 0.0) AS precision, coalesce(tp * 1.0 / nullif(ap, 0), 0.0) AS recall
+      FROM a, t, c)
+SELECT CAST(auc AS DOUBLE) AS auc, threshold, CAST(precision AS DOUBLE) AS precision, CAST(recall AS DOUBLE) AS recall,
+       CAST(CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS DOUBLE)
+           AS f1
+FROM m"""
+
+SUBMISSION_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT Id, ranker_id FROM offers_test),
+s AS (SELECT DISTINCT Id FROM offer_scores
+      WHERE model = 'tree_pairwise' AND score IS NOT NULL AND NOT isnan(score)),
+per AS (SELECT ranker_id, count(*) AS n FROM d GROUP BY 1),
+g AS (SELECT sum(n) AS samples, count(*) AS sessions, avg(n) AS avg_options, min(n) AS min_options,
+             max(n) AS max_options FROM per),
+sc AS (SELECT count(*) AS scored FROM d WHERE Id IN (SELECT Id FROM s))
+SELECT 'samples' AS metric, CAST(samples AS DOUBLE) AS value FROM g
+UNION ALL SELECT 'sessions', CAST(sessions AS DOUBLE) FROM g
+UNION ALL SELECT 'avg_options', CAST(avg_options AS DOUBLE) FROM g
+UNION ALL SELECT 'min_options', CAST(min_options AS DOUBLE) FROM g
+UNION ALL SELECT 'max_options', CAST(max_options AS DOUBLE) FROM g
+UNION ALL SELECT 'scored_share', scored * 1.0 / samples FROM g, sc"""
