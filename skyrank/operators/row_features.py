@@ -433,3 +433,23 @@ def layover_columns() -> list[Column]:
 def layover_features(raw: DataFrame) -> DataFrame:
     """Layover hours between flights of leg 0, time-of-day category and red-eye flag."""
     return _keep(raw, layover_columns())
+
+
+# flight cells per segment slot counted as one flight by the leg segment count
+CELLS_PER_FLIGHT = 10
+
+
+def leg_segment_columns(df: DataFrame) -> list[Column]:
+    """Per leg: flights read as non-null segment cells // 10, and the first flight's cabin class (raw input)."""
+    out = []
+    for leg in LEGS:
+        cells = [c for c in df.columns if c.startswith(f"legs{leg}_segments")]
+        present = sum(F.col(c).isNotNull().cast("int") for c in cells) if cells else F.lit(0)
+        out += [F.floor(present / CELLS_PER_FLIGHT).cast("int").alias(f"legs{leg}_segment_count"),
+                F.col(slot(leg, 0, "cabinClass")).alias(f"legs{leg}_first_cabin")]
+    return out
+
+
+def time_price_interaction() -> Column:
+    """Departure hour times the price decile code (encoded input)."""
+    return (epoch_hour(F.col("legs0_departureAt")) * F.col("totalPrice_bin")).cast("int").alias("time_price_int")

@@ -254,3 +254,11 @@ def auto_group_agg(enc: DataFrame, cols: tuple[str, ...] = ("totalPrice_bin", "l
     for c in cols:
         out += group_agg_columns(as_col(c), c, key)
     return enc.select(*_keys(enc, key), *out)
+
+
+def price_deviation(raw: DataFrame, key: str = KEY, price: str = PRICE) -> DataFrame:
+    """(price - session mean) / session sample std, without a guard: null where the std is null or 0."""
+    w = session(key)
+    p = F.col(price)
+    return raw.select(*_keys(raw, key), F.try_divide(p - F.avg(p).over(w), F.stddev_samp(p).over(w))
+                      .alias("price_deviation"))

@@ -70,3 +70,25 @@ def test_behavioral_and_operational_tiers(spark):
         assert r["availability_pressure"] == (None if seats == -1 else 1 / (seats + 1))
         assert r["connection_complexity"] == 6 and r["hub_dependency"] == 1
         assert r["route_identifier"] == "7_9"
+
+
+def test_leg_segment_count_first_cabin_and_price_deviation(spark):
+    import math
+
+    from skyrank.operators import session_features as sf
+
+    # made-up raw options: 10 present cells on leg 0 for option 1, 25 for option 2, none for option 3
+    names = [f"legs0_segments{k}_f{j}" for k in range(3) for j in range(10)] + ["legs0_segments0_cabinClass",
+                                                                                "legs1_segments0_cabinClass"]
+    rows = [(1, "s", 100.0, *([1] * 10 + [None] * 20), 2, None),
+            (2, "s", 300.0, *([1] * 25 + [None] * 5), 4, 1),
+            (3, "t", 50.0, *([None] * 30), None, None)]
+    schema = "Id bigint, ranker_id string, totalPrice double, " + ", ".join(f"{n} int" for n in names)
+    df = spark.createDataFrame(rows, schema)
+    got = {r["Id"]: r for r in df.select("Id", *rf.leg_segment_columns(df)).collect()}
+    assert [got[i]["legs0_segment_count"] for i in (1, 2, 3)] == [1, 2, 0]
+    assert [got[i]["legs0_first_cabin"] for i in (1, 2, 3)] == [2, 4, None]
+    assert [got[i]["legs1_segment_count"] for i in (1, 2, 3)] == [0, 0, 0]
+    dev = {r["Id"]: r["price_deviation"] for r in sf.price_deviation(df).collect()}
+    std = math.sqrt(((100 - 200) ** 2 + (300 - 200) ** 2) / 1)
+    assert math.isclose(dev[1], -100 / std) and math.isclose(dev[2], 100 / std) and dev[3] is None
