@@ -329,3 +329,31 @@ class FeatureSelector:
         out = FeatureSelector(keep=list(row["keep"]))
         out.selected = list(row["selected"])
         return out
+
+
+def select_varied(enc: DataFrame, cols: Sequence[str], max_mode_share: float = 0.95,
+                  min_distinct_ratio: float = 0.01) -> DataFrame:
+    """Keep columns with several values, no value on ``max_mode_share`` of rows, and enough distinct values.
+
+    Over non-null values: ``distinct`` and the count of the most frequent
+    value, both relative to all rows.  One unpivot to (column, value) and one
+    count per pair (combined map-side) give every column's value counts in a
+    single job; many exact distinct counts in one aggregate would instead
+    copy every row once per column.
+    """
+    cols = list(cols)
+    rows = enc.agg(F.count(F.lit(1)).alias("_rows"))
+    long = enc.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols
+    ])).alias("_cv")).select("_cv.*").where(F.col("value").isNotNull())
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"), F.max("_n").alias("_mode"))
+    names = enc.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    # one row per candidate column and a one-row total: both bounded by the column count
+    j = F.broadcast(names).join(per, "column_name", "left").crossJoin(F.broadcast(rows))
+    distinct = F.coalesce(F.col("distinct"), F.lit(0))
+    mode_share = F.coalesce(F.col("_mode"), F.lit(0)) / F.col("_rows")
+    ratio = distinct / F.col("_rows")
+    keep = (distinct > 1) & (mode_share < max_mode_share) & (ratio > min_distinct_ratio)
+    return j.orderBy("_pos").select("column_name", distinct.alias("distinct"), mode_share.alias("mode_share"),
+                                    ratio.alias("distinct_ratio"), F.coalesce(keep, F.lit(False)).alias("keep"))
