@@ -304,3 +304,19 @@ def decode_bins(df: DataFrame, model: EncoderModel, column: str) -> DataFrame:
         F.col("code").alias("_code"), F.col("label").alias(f"{column}_range"))
     # at most ``bins`` rows: the fitted edges of one column
     return df.join(F.broadcast(labels), F.col(f"{column}_bin") == F.col("_code"), "left").drop("_code")
+
+
+def carrier_cabin_code(df: DataFrame, mapping: DataFrame, carrier: str = "legs0_segments0_marketingCarrier_code",
+                       cabin: str = "legs0_segments0_cabinClass", out: str = "airline_cabin") -> DataFrame:
+    """Carrier label code x 10 + cabin class, with carrier codes fitted by :func:`label_encode`.
+
+    Unknown carriers take code -1 and a missing cabin class counts as -1, as
+    in every encoded column.
+    """
+    from skyrank.sources.storage import bounded_broadcast
+
+    # one row per carrier: broadcast after a measured size check
+    codes, _ = bounded_broadcast(mapping)
+    coded = apply_label_codes(df, codes, carrier, "_carrier_code")
+    cab = F.coalesce(F.col(cabin).try_cast("int"), F.lit(MISSING))
+    return coded.withColumn(out, (F.col("_carrier_code") * 10 + cab).cast("int")).drop("_carrier_code")

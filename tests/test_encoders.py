@@ -122,3 +122,12 @@ def test_standardizer_matches_numpy(spark):
     means, stds = standardizer(df, ["a", "b", "c"])
     x = np.array(rows)
     assert np.allclose(means, x.mean(axis=0)) and np.allclose(stds, x.std(axis=0) + 1e-8)
+
+
+def test_carrier_cabin_code(spark):
+    # made-up carriers and cabin classes; ZZ is unseen when the codes are fitted
+    train = spark.createDataFrame([(1, "SU", 1.0), (2, "AA", 2.0)], "Id bigint, c string, cab double")
+    _, mapping = enc.label_encode(train, "c")
+    test = spark.createDataFrame([(1, "SU", 4.0), (2, "AA", None), (3, "ZZ", 1.0)], "Id bigint, c string, cab double")
+    got = {r["Id"]: r["airline_cabin"] for r in enc.carrier_cabin_code(test, mapping, "c", "cab").collect()}
+    assert got == {1: 1 * 10 + 4, 2: 0 * 10 - 1, 3: -1 * 10 + 1}
