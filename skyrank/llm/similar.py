@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from skyrank.llm import words as W
 from skyrank.llm.components import components
 from skyrank.llm.sketch import frequent_items
-from skyrank.sources.storage import checkpoint
+from skyrank.sources.storage import bounded_broadcast, checkpoint
 
 SHINGLE = 3
 PERCENT = 90
@@ -101,7 +101,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
+    needed, _ = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct())
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, text):
@@ -121,10 +121,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: i
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(linked, pa.bool_()))
 
     sets = checkpoint(docs.join(needed, F.col(key) == F.col("_id"), "left_semi").select(F.col(key).cast("long").alias(key), text)
-                      .mapInArrow(whole, "id long, held binary").dropDuplicates(["id"]))
+                      .mapInArrow(whole, "id long, held binary"))
+    if sets.count() > sets.select("id").distinct().count():  # rows that repeat an id
+        sets = sets.dropDuplicates(["id", "held"])
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("held").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("held").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
