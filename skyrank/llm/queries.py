@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.llm import mixing, packing, rules, sharding, similar, substrings
+from skyrank.llm import extraction, licenses, mixing, packing, rules, sharding, similar, substrings, toxicity
 from skyrank.sources.tables import read_table
 
 SHARDS = 24
@@ -52,3 +52,22 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = rules.rule_ledger(documents(spark, data_dir).select("doc_id", "text"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~rules.passes("base")).alias("base_failed"), rules.passes().alias("kept"), "failed")
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence that a document states, and where."""
+    return licenses.scan_licenses(documents(spark, data_dir))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from four fifths of the labels; the rest is held out."""
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0))
+    labels = read_table(spark, data_dir, "labels").where(fold != 0).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(documents(spark, data_dir), labels, fold == 1)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -20,6 +20,9 @@ SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# as LOWER, with ASCII punctuation turned into spaces
+PLAIN = np.array([c if c > 127 or chr(c).isalnum() or SEPARATOR[c] else 32 for c in LOWER], np.uint8)
+
 # text handled at once by one task; numpy needs about 60 bytes per byte of text
 SLICE_BYTES = 2 << 20
 
@@ -89,6 +92,12 @@ def texts(column: pa.Array, lower: bool = False) -> Texts:
     return Texts(LOWER[data] if lower else data, offset - offset[0])
 
 
+def plain_words(column: pa.Array) -> Words:
+    """Words without regard to ASCII case and punctuation."""
+    t = texts(column)
+    return words(Texts(PLAIN[t.data], t.offset))
+
+
 def _spans(t: Texts, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Maximal runs without a gap byte, cut at the ends of texts."""
     n = len(t.data)
