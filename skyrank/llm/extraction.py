@@ -21,7 +21,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,17 +137,12 @@ def main_slots(pages: DataFrame, host: str = "host", html: str = "html") -> Data
                 rows += [(site, path, n, size[path], int(known)) for path, n in paths.items()]
             sites, paths, counts, sizes, known = zip(*rows) if rows else ([],) * 5
             vector = W.mix(np.array(known, np.uint64) + np.array(counts, np.uint64)).view(np.int64)
-            frame = pd.DataFrame({"host": sites, "token": paths, "vector": vector, "pages": 1, "once": np.equal(counts, 1).astype(int),
-                                  "size": sizes})
-            less = frame.groupby(["host", "token"], dropna=False, sort=False).agg(
-                vector=("vector", lambda x: np.bitwise_xor.reduce(x.to_numpy())), pages=("pages", "sum"), once=("once", "sum"),
-                size=("size", "sum")).reset_index()
-            yield pa.RecordBatch.from_pandas(less, pa.schema([("host", pa.string()), ("token", pa.string()), ("vector", pa.int64()),
-                                                              ("pages", pa.int64()), ("once", pa.int64()), ("size", pa.int64())]),
-                                             preserve_index=False)
-
-    seen = (pages.select(host, html).mapInArrow(tokens, "host string, token string, vector long, pages long, once long, size long")
-            .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), *[F.sum(c).alias(c) for c in ("pages", "once", "size")]))
+            yield pa.record_batch([pa.array(sites, pa.string()), pa.array(paths, pa.string()), pa.array(vector),
+                                   *[pa.array(x, pa.int64()) for x in (np.equal(counts, 1).astype(np.int64), sizes)]],
+                                  ["host", "token", "vector", "once", "size"])
+
+    seen = (pages.select(host, html).mapInArrow(tokens, "host string, token string, vector long, once long, size long")
+            .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.count("*").alias("pages"), F.sum("once").alias("once"), F.sum("size").alias("size")))
     classes = seen.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.min("once").alias("once"), F.collect_list(
         F.struct(F.size(F.split("token", "/")).alias("depth"), "size", "token")).alias("tokens"))
     site = Window.partitionBy("host")

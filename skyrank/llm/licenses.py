@@ -55,10 +55,10 @@ def _bands(hashes: np.ndarray, largest: int) -> Iterator[tuple[int, np.ndarray]]
         size *= 2
 
 
-def _outdone(name: tuple[int, str], best: dict[tuple[int, str], tuple[float, int, int]]) -> bool:
+def _outdone(name: tuple[int, str], best: dict[tuple[int, str], tuple[float, float, int, int]]) -> bool:
     """Whether a better match of another licence covers the same words, as with two versions of one licence."""
-    share, at, size = best[name]
-    return any(row == name[0] and other[0] > share and -other[1] < -at + size and -at < -other[1] + other[2]
+    share, _, at, size = best[name]
+    return any(row == name[0] and other[0] > share and -other[2] < -at + size and -at < -other[2] + other[3]
                for (row, _), other in best.items())
 
 
@@ -101,7 +101,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
             w = W.plain_words(batch.column(text))
             hashes, at = W.ngrams(w, SHINGLE)
             of = w.text[at]
-            best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            best: dict[tuple[int, str], tuple[float, float, int, int]] = {}  # share, share at this very place, -place, words
             for template, start in candidates(hashes).tolist():
                 wanted = shingles[template]
                 inside = slice(max(0, start), max(0, start + len(wanted)))
@@ -110,13 +110,13 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                 share = float(np.isin(wanted, hashes[near][of[near] == row]).mean())
                 first = at[inside][of[inside] == row]
                 if share >= contained and len(first):
-                    match = (share, -int(first[0] - w.first[row]), len(wanted) + SHINGLE - 1)
+                    match = (share, float(np.isin(wanted, hashes[inside]).mean()), -int(first[0] - w.first[row]), len(wanted) + SHINGLE - 1)
                     name = (row, templates[template][0])
                     best[name] = max(best.get(name, match), match)
             rows = [r for r in sorted(best) if not _outdone(r, best)]
             yield pa.record_batch([
                 batch.column(key).take(pa.array([r for r, _ in rows], pa.int64())), pa.array([n for _, n in rows], pa.string()),
-                pa.array([-best[r][1] for r in rows], pa.int64()), pa.array([best[r][2] for r in rows], pa.int64()),
+                pa.array([-best[r][2] for r in rows], pa.int64()), pa.array([best[r][3] for r in rows], pa.int64()),
                 pa.array([best[r][0] for r in rows], pa.float64())], [key, "license", "first_word", "n_words", "containment"])
 
     kind = docs.schema[key].dataType.simpleString()
