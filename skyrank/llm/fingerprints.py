@@ -28,6 +28,8 @@ FILTER_BYTES = 256
 PER_FILTER = 128
 PROBES = 4
 LEVELS = 1000
+# text handled at once by one task; entropies and ranks need about 100 bytes per byte of text
+SLICE_BYTES = 1 << 19
 LOWEST_LEVEL = 250
 SHORT = 512
 SMALL = 12
@@ -68,7 +70,7 @@ def entropy_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(LEVELS + 1, np.int64)
-        for batch in W.slices(batches, text):
+        for batch in W.slices(batches, text, SLICE_BYTES):
             t = W.texts(batch.column(text))
             seen += np.bincount(_levels(t.data)[_windows(t)], minlength=LEVELS + 1)
         yield pa.record_batch({"level": np.flatnonzero(seen).astype(np.int32), "n": seen[seen > 0]})
@@ -159,7 +161,7 @@ def add_fingerprints(docs: DataFrame, ranks: np.ndarray, texts: dict[str, str])
     known = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches, next(iter(texts))):
+        for batch in W.slices(batches, next(iter(texts)), SLICE_BYTES):
             found = {name: pa.array([x.tobytes().hex() for x in fingerprints(batch.column(text), known.value)], pa.string())
                      for text, name in texts.items()}
             yield pa.record_batch({n: batch.column(n) for n in names} | found)

@@ -142,13 +142,13 @@ def per_text(owner: np.ndarray, size: int, weight: np.ndarray | None = None) ->
     return np.bincount(owner, weight, size).astype(np.int64)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text size; a longer single text has a batch of its own."""
     for batch in batches:
         size = np.cumsum(np.diff(texts(batch.column(column)).offset))
         at = 0
         while at < len(size):
             done = size[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(size, done + SLICE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(size, done + limit, "right")))
             yield batch.slice(at, to - at)
             at = to
