@@ -67,7 +67,7 @@ def parse_duration(c: str | Column, null_value: int = -1) -> Column:
     parts = F.split(c, ":")
 
     def part(i: int) -> Column:
-        return F.trim(parts.getItem(i)).try_cast("bigint")
+        return F.trim(parts.getItem(i)).try_cast("int").cast("bigint")
 
     def is_int(i: int) -> Column:
         return parts.getItem(i).rlike(_INT_TEXT)
@@ -76,14 +76,22 @@ def parse_duration(c: str | Column, null_value: int = -1) -> Column:
     hms = part(0) * 3600 + part(1) * 60 + part(2)
     ms = part(0) * 60 + part(1)
     hours = (F.trim(c).try_cast("double") * 3600).try_cast("bigint")
-    return (
+    seconds = (
         F.when(c.isNull(), F.lit(null_value))
         .when(c.contains(":") & (n == 3) & is_int(0) & is_int(1) & is_int(2), hms)
         .when(c.contains(":") & (n == 2) & is_int(0) & is_int(1), ms)
         .when(c.contains(":"), F.lit(0))
         .otherwise(F.coalesce(hours, F.lit(0)))
-        .cast("int")
     )
+    return F.coalesce(seconds.try_cast("int"), F.lit(0))  # more seconds than an int holds are junk too
+
+
+def whole_duration(c: str | Column) -> Column:
+    """Like :func:`parse_duration`, with the days of ``D.HH:MM:SS`` texts counted."""
+    c = as_col(c)
+    days = F.regexp_extract(c, r"^\s*(\d{1,4})\.(?=\d+:\d+:\d+)", 1).try_cast("int")
+    time = F.regexp_replace(c, r"^\s*\d{1,4}\.(?=\d+:\d+:\d+)", "")
+    return parse_duration(time) + F.coalesce(days, F.lit(0)) * 86400
 
 
 def epoch_seconds(c: str | Column) -> Column:

@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyrank.functions.expr import flag, parse_duration, parse_time
+from skyrank.functions.expr import flag, parse_time, whole_duration
 
 CARRIER0 = "legs0_segments0_marketingCarrier_code"
 DEP0 = "legs0_segments0_departureFrom_airport_iata"
@@ -82,7 +82,7 @@ def fitted_features(df: DataFrame, stats: DataFrame) -> DataFrame:
               .otherwise("Advanced"))
     hour = F.coalesce(F.hour(dep), F.lit(12))
     weekend = F.coalesce(F.weekday(dep) >= 5, F.lit(False))
-    dur = parse_duration(F.col("legs0_duration"))
+    dur = whole_duration(F.col("legs0_duration"))
     hours = F.when(dur > 0, dur / 3600.0).otherwise(F.lit(0.0))
     price, taxes = F.col("totalPrice").cast("double"), F.col("taxes").cast("double")
     n = F.coalesce(F.col("pricingInfo_passengerCount").cast("int"), F.lit(1))

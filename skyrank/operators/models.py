@@ -11,6 +11,7 @@ partitioning, and every row of a session lands on the same side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -215,9 +216,22 @@ def linear_scores(matrix: DataFrame, weights: Sequence[float], means: Sequence[f
     return F.expr(f"({' + '.join(terms) or '0.0D'}) - ({shift!r}D)")
 
 
+# chosen options per leaf that a boosted tree has at least on average; fewer would be learnt by heart
+CHOICES_PER_LEAF = 8
+# rows that one task of a fit handles at least; a fit runs thousands of short jobs
+ROWS_PER_TASK = 20_000
+
+
 def fit_tree_classifier(matrix: DataFrame, trees: int = 200, depth: int = 8, step: float = 0.03,
-                        subsample: float = 0.8, seed: int = 4201, validation: str | None = None):
-    """Pointwise boosted-tree classifier of the choice, positives weighted by negatives/positives."""
+                        subsample: float = 0.8, seed: int = 4201, validation: str | None = None, patience: int = 20):
+    """Pointwise boosted-tree classifier of the choice, positives weighted by negatives/positives.
+
+    ``depth`` is the largest one; few choices to learn from make shallower trees.
+    With ``validation``, a boolean column, the rows where it holds are not
+    fitted on.  The model then keeps the rounds up to the lowest loss on those
+    rows that is not improved within ``patience`` more rounds.  A quarter and a half of the
+    rounds are tried first; all are fitted only if the loss still falls there.
+    """
     from pyspark.ml.classification import GBTClassifier
 
     counts = matrix.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") != 1).alias("n")) \
@@ -226,11 +240,47 @@ def fit_tree_classifier(matrix: DataFrame, trees: int = 200, depth: int = 8, ste
     data = matrix.select(_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"),
                          F.when(F.col("label") == 1, w_pos).otherwise(1.0).alias("weight"),
                          *([F.col(validation)] if validation else []))
+    data = data.coalesce(-(-(counts["p"] + counts["n"]) // ROWS_PER_TASK) or 1)
+    depth = min(depth, max(2, int(math.log2(max(1, counts["p"] / CHOICES_PER_LEAF)))))
     gbt = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step, subsamplingRate=subsample, seed=seed,
                         weightCol="weight", featureSubsetStrategy="all")
-    if validation:
-        gbt = gbt.setValidationIndicatorCol(validation)
-    return gbt.fit(data)
+    if not validation:
+        return gbt.fit(data)
+    held_out, data = data.where(F.col(validation)), data.where(~F.col(validation))
+    for rounds in sorted({max(1, trees // 4), max(1, trees // 2), trees}):
+        model = gbt.setMaxIter(rounds).fit(data)
+        losses = model.evaluateEachIteration(held_out)
+        kept = rounds_to_keep(losses, patience)
+        if kept + patience <= len(losses):
+            break
+    return first_trees(model, kept)
+
+
+def rounds_to_keep(losses: Sequence[float], patience: int = 20) -> int:
+    """Rounds up to the lowest loss before ``patience`` rounds in a row bring no gain."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
+
+
+def first_trees(model, n: int):
+    """The boosted model made of the first ``n`` trees of another."""
+    from pyspark import SparkContext
+    from pyspark.ml.classification import GBTClassificationModel
+
+    whole = model._java_obj
+    gateway, ml = SparkContext._gateway, SparkContext._jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(gateway.jvm.double, n)
+    for i, (tree, weight) in enumerate(zip(whole.trees(), whole.treeWeights())):
+        if i < n:
+            trees[i], weights[i] = tree, weight
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(
+        whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()))
 
 
 def fit_forest_classifier(matrix: DataFrame, trees: int = 50, depth: int = 8, seed: int = 4201):

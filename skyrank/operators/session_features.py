@@ -220,7 +220,7 @@ def rank_columns(x: Column, name: str, key: str = KEY) -> list[Column]:
     ar = avg_rank(x, key)
     return [
         trunc_int(ar).alias(f"auto_rank_{name}"),
-        F.floor(100 * F.try_divide(ar, F.count(x).over(w))).cast("int").alias(f"auto_pct_rank_{name}"),
+        F.floor(F.try_divide(100 * ar, F.count(x).over(w))).cast("int").alias(f"auto_pct_rank_{name}"),
         F.floor(100 * F.try_divide(x.cast("double"), F.max(x).over(w) + 1)).cast("int").alias(f"auto_vs_max_{name}"),
     ]
 

@@ -13,6 +13,8 @@ scoring always reads the newest committed report.
 
 from __future__ import annotations
 
+import logging
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -35,6 +37,10 @@ REPORT_SCHEMA = ("segment_level int, group_category string, model string, val_hi
                  "training_time double, success boolean, n_features int, n_train_samples bigint, "
                  "n_val_samples bigint, is_best boolean, model_path string, features array<string>")
 PARALLEL_FITS = 8
+# layers of the cross-validated blend that are fitted on
+MAX_LAYERS = 10
+
+log = logging.getLogger(__name__)
 
 
 # ------------------------------------------------------------------ fitted rankers
@@ -119,10 +125,10 @@ def feature_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     root = processing.processing_root(spark, data_dir)
     out = {}
     for data_type in processing.DATA_TYPES:
-        path = storage.committed_version(spark, f"{root}/{data_type}/feature_table")
+        path = processing.committed_stage(spark, root, data_type, "feature_table")
         if path is None:
             processing.run_data_processing(spark, data_dir)
-            path = storage.committed_version(spark, f"{root}/{data_type}/feature_table")
+            path = processing.committed_stage(spark, root, data_type, "feature_table")
         out[data_type] = spark.read.parquet(path)
     return out
 
@@ -131,8 +137,11 @@ def _train_segment(spark: SparkSession, rows: DataFrame, level: int, category: s
                    candidates: tuple[str, ...], trees: int) -> list[tuple]:
     names = md.feature_columns(rows)
     kept = md.single_choice_sessions(rows)
-    part = md.split_part(0.15, 4201)
-    matrix = md.prepare_matrix(kept, names).withColumn("_valid", part == "valid")
+    # the first 15 % of the sessions in seeded order, so two sessions are enough for both parts
+    order = md.seeded_positions(kept, 4201)
+    held_out = math.ceil(0.15 * order.count())
+    matrix = (md.prepare_matrix(kept, names).drop("feature_names")
+              .join(order.select("ranker_id", (F.col("pos") < held_out).alias("_valid")), "ranker_id"))
     matrix = storage.checkpoint(matrix)
     train, valid = matrix.where(~F.col("_valid")), matrix.where(F.col("_valid"))
     n_train, n_val = train.count(), valid.count()
@@ -144,7 +153,6 @@ def _train_segment(spark: SparkSession, rows: DataFrame, level: int, category: s
             if n_train == 0 or n_val == 0:
                 raise ValueError("segment has no training or no validation sessions")
             if name == "gbt_pointwise":
-                # early stopping on the held-out sessions via MLlib's validation indicator
                 ranker = fit_gbt(matrix, names, trees=trees, validation="_valid")
             else:
                 ranker = fit_pairwise(train, names)
@@ -152,6 +160,7 @@ def _train_segment(spark: SparkSession, rows: DataFrame, level: int, category: s
             ranker.save(spark, path)
             ok = True
         except Exception:  # a failed fit is reported as an unsuccessful run, like the training log
+            log.warning("no %s for segment level %s, %s", name, level, category, exc_info=True)
             hitrate, ok, path = None, False, None
         out.append((level, category, name, hitrate, time.time() - start, ok, len(names), n_train, n_val, path,
                     names))
@@ -276,19 +285,22 @@ def kmeans_features(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 # ------------------------------------------------------------------ cross-validated blend
 
 def cv_blend_scores(spark: SparkSession, data_dir: str, layer_size: int = 1000, folds: int = 3,
-                    weights: tuple[float, float] = (0.6, 0.4), seed: int = 4201) -> DataFrame:
+                    weights: tuple[float, float] = (0.6, 0.4), seed: int = 4201,
+                    max_layers: int = MAX_LAYERS) -> DataFrame:
     """Blended test score per distinct test option from layered, grouped k-fold tree rankers.
 
     Ranker A is a boosted-tree classifier, ranker B a random forest; each is
     fitted on the training folds of every layer, and the test score is
-    ``wA * mean(A) + wB * mean(B)`` over all fits.
+    ``wA * mean(A) + wB * mean(B)`` over all fits.  At most ``max_layers`` layers
+    are fitted on, which bounds the labelled sessions and the number of fits;
+    every test option is scored by all of them.
     """
     raw = tables.offers(spark, data_dir)
     names = md.feature_columns(raw)
     kept = md.single_choice_sessions(raw)
-    layers = md.seeded_layers(kept, layer_size, seed)
+    layers = md.seeded_layers(kept, layer_size, seed).where(F.col("layer") < max_layers)
     fold = md.group_kfold(kept, folds, seed)
-    matrix = md.prepare_matrix(kept, names).join(layers, "ranker_id").join(fold, "ranker_id")
+    matrix = md.prepare_matrix(kept, names).drop("feature_names").join(layers, "ranker_id").join(fold, "ranker_id")
     matrix = storage.checkpoint(matrix)
     n_layers = matrix.agg(F.max("layer")).first()[0] + 1
     test = storage.checkpoint(md.scoring_matrix(tables.offers_test(spark, data_dir), names))

@@ -49,17 +49,29 @@ def write_segments(spark: SparkSession, data_dir: str, force: bool = False) -> s
     stage = storage.work_dir(spark, "segments", folder_tag(data_dir))
     done = storage.committed_version(spark, stage)
     if done and not force:
+        if not storage.exists(spark, f"{done}_verification/{storage.SUCCESS}"):  # stopped before it was written
+            _write_verification(spark, tables.labelled(spark, data_dir), done)
         return done
     raw, classes = classify(spark, data_dir)
     rows = segmented_rows(raw, classes).repartition(*PARTITIONS, "ranker_id")
     path = storage.next_version(spark, stage)
     rows.sortWithinPartitions(*PARTITIONS, "Id").write.mode("errorifexists") \
         .partitionBy(*PARTITIONS).parquet(path)
-    verification = sg.verification(raw, spark.read.parquet(path))
-    verification.coalesce(1).write.mode("errorifexists").json(f"{path}_verification")
+    _write_verification(spark, raw, path)
     return path
 
 
+def _write_verification(spark: SparkSession, raw: dict[str, DataFrame], path: str) -> None:
+    verification = sg.verification(raw, spark.read.parquet(path))
+    verification.coalesce(1).write.mode("overwrite").json(f"{path}_verification")
+
+
+def segment_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and sessions before and after segmentation, as written beside the segmented options."""
+    path = write_segments(spark, data_dir)
+    return spark.read.json(f"{path}_verification")
+
+
 def segment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session classes of training and test sessions; writes the segmented layout as a side effect."""
     write_segments(spark, data_dir)

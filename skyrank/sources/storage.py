@@ -14,6 +14,7 @@ never taken for a finished one.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -81,6 +82,18 @@ def committed_version(spark: SparkSession, stage_dir: str) -> str | None:
     return None
 
 
+def input_tag(spark: SparkSession, paths: list[str]) -> str:
+    """A short tag that changes when a file below one of the folders is replaced, added or removed."""
+    seen = []
+    for path in paths:
+        fs, jpath = _jvm_fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def next_version(spark: SparkSession, stage_dir: str) -> str:
     used = [int(name[1:]) for name in list_dirs(spark, stage_dir) if name[:1] == "v" and name[1:].isdigit()]
     return f"{stage_dir.rstrip('/')}/v{max(used, default=0) + 1}"

@@ -78,8 +78,8 @@ def test_auto_rank_and_group_agg(spark, encoded):
         n = e.groupby("ranker_id")[c].transform("count")
         mx = e.groupby("ranker_id")[c].transform("max")
         rank_cols[f"auto_rank_{c}"] = np.trunc(ar)
-        # the share is formed first and then scaled, so 0.58 gives 57 (100 * 0.58 = 57.99...)
-        rank_cols[f"auto_pct_rank_{c}"] = np.floor((ar / n) * 100)
+        # scaled before dividing, so rank 58 of 100 gives 58 (100 * 0.58 = 57.99...)
+        rank_cols[f"auto_pct_rank_{c}"] = np.floor(100 * ar / n)
         rank_cols[f"auto_vs_max_{c}"] = np.floor((e[c] / (mx + 1)) * 100)
     got = features.auto_rank(spark, data_dir("odd")).drop("ranker_id").toPandas()
     _same_multiset(got, pd.DataFrame(rank_cols))
