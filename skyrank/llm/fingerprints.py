@@ -150,6 +150,14 @@ def likeness(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.average(best, weights=own))
 
 
+def fingerprint_batches(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, texts: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """What ``add_fingerprints`` does in one task; for tasks that prepare the texts themselves."""
+    for batch in W.slices(batches, next(iter(texts)), SLICE_BYTES):
+        found = {name: pa.array([x.tobytes().hex() for x in fingerprints(batch.column(text), ranks)], pa.string())
+                 for text, name in texts.items()}
+        yield pa.record_batch({n: batch.column(n) for n in batch.schema.names} | found)
+
+
 def add_fingerprints(docs: DataFrame, ranks: np.ndarray, texts: dict[str, str]) -> DataFrame:
     """Add the fingerprint of some text columns, in hexadecimal; ``texts`` names the new column of each.
 
@@ -161,10 +169,8 @@ def add_fingerprints(docs: DataFrame, ranks: np.ndarray, texts: dict[str, str])
     known = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches, next(iter(texts)), SLICE_BYTES):
-            found = {name: pa.array([x.tobytes().hex() for x in fingerprints(batch.column(text), known.value)], pa.string())
-                     for text, name in texts.items()}
-            yield pa.record_batch({n: batch.column(n) for n in names} | found)
+        for batch in fingerprint_batches(batches, known.value, texts):
+            yield batch.select([*names, *texts.values()])
 
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, *[T.StructField(n, T.StringType()) for n in texts.values()]]))
 
