@@ -27,6 +27,7 @@ edges are 11 numbers per column; holding them on the driver is bounded.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyrank.functions.expr import epoch_seconds, parse_duration, qcut_code, qcut_edges, stable_hash
+from skyrank.operators.quantiles import exact_quantiles, usable, value_counts
+from skyrank.sources.storage import bounded_broadcast, checkpoint
 
 KEEP = ("Id", "ranker_id", "profileId", "companyID")
 BIN_COLUMNS = ("taxes", "totalPrice")
@@ -152,8 +155,6 @@ def sorted_positions(values: DataFrame, *order: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from skyrank.sources.storage import checkpoint
-
     ordered = values.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
     local = checkpoint(ordered.select(*values.columns, "_p", (F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33))
@@ -313,10 +314,65 @@ def carrier_cabin_code(df: DataFrame, mapping: DataFrame, carrier: str = "legs0_
     Unknown carriers take code -1 and a missing cabin class counts as -1, as
     in every encoded column.
     """
-    from skyrank.sources.storage import bounded_broadcast
-
     # one row per carrier: broadcast after a measured size check
     codes, _ = bounded_broadcast(mapping)
     coded = apply_label_codes(df, codes, carrier, "_carrier_code")
     cab = F.coalesce(F.col(cabin).try_cast("int"), F.lit(MISSING))
     return coded.withColumn(out, (F.col("_carrier_code") * 10 + cab).cast("int")).drop("_carrier_code")
+
+
+# ------------------------------------------------------------------ categories and bounds learnt on training options
+
+CATEGORY = re.compile(r"frequentFlyer|.*_(aircraft_code|airport_iata|airport_city_iata|Carrier_code|flightNumber)")
+
+
+def category_columns(df: DataFrame) -> list[str]:
+    """Loyalty programmes and every aircraft, airport, city, carrier and flight-number column."""
+    return [c for c in df.columns if CATEGORY.fullmatch(c)]
+
+
+def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, value, n)`` of the non-null texts of each column."""
+    return value_counts(df, columns, lambda c: F.col(c).cast("string"))
+
+
+def fit_category_codes(train: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, value, n, code)``: each column's values coded 0, 1, 2, ... in code-point order."""
+    placed = sorted_positions(category_counts(train, columns), "column_name", "value")
+    first = placed.groupBy("column_name").agg(F.min("pos").alias("_first"))
+    return placed.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", "n", (F.col("pos") - F.col("_first")).cast("int").alias("code"))
+
+
+def apply_category_codes(df: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
+    """The table with codes in place of texts; nulls and values without a code -> -1."""
+    codes, _ = bounded_broadcast(codes.select("column_name", "value", "code"))
+    names = df.columns
+    for i, c in enumerate(columns):
+        own = codes.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"_code{i}"))
+        df = df.join(own, c, "left")
+    code_of = {c: F.coalesce(F.col(f"_code{i}"), F.lit(MISSING)).alias(c) for i, c in enumerate(columns)}
+    return df.select(*[code_of.get(c, F.col(c)) for c in names])
+
+
+def numeric_bounds(train: DataFrame, columns: list[str], lower: float = 0.01, upper: float = 0.99
+                   ) -> dict[str, tuple[float, float, float]]:
+    """Median, lower and upper quantile of every column that has a usable value."""
+    return {c: tuple(q) for c, q in exact_quantiles(train, columns, (0.5, lower, upper)).items()}
+
+
+def fill_and_clip(df: DataFrame, bounds: dict[str, tuple[float, float, float]]) -> DataFrame:
+    """Missing, NaN and infinite values become the median, values outside the bounds the nearer bound."""
+    return df.withColumns({
+        c: F.least(F.greatest(F.coalesce(usable(c), F.lit(median)), F.lit(low)), F.lit(high))
+        for c, (median, low, high) in bounds.items() if c in df.columns})
+
+
+def cells_to_change(df: DataFrame, bounds: dict[str, tuple[float, float, float]]) -> dict[str, tuple[int, int]]:
+    """Per column, how many rows :func:`fill_and_clip` fills and how many it clips."""
+    columns = [c for c in bounds if c in df.columns]
+    if not columns:
+        return {}
+    row = df.agg(*[F.array(F.count_if(usable(c).isNull()), F.count_if((usable(c) < bounds[c][1]) | (usable(c) > bounds[c][2])))
+                   .alias(f"c{i}") for i, c in enumerate(columns)]).first()
+    return {c: tuple(row[i]) for i, c in enumerate(columns)}

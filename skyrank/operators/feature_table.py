@@ -15,7 +15,7 @@ families add no exchange of their own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def _add(df: DataFrame, cols: list[Column]) -> DataFrame:
 
 
 def add_core(enc: DataFrame) -> DataFrame:
-    return _add(enc, rf.core_columns() + rf.passenger_columns())
+    return _add(enc, rf.core_columns() + rf.passenger_columns() + rf.round_trip_columns())
 
 
 def add_route(enc: DataFrame) -> DataFrame:
@@ -132,6 +132,26 @@ FAMILIES: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 ]
 
 
+# families of one row's own columns, which can be had without the whole table
+ROW_FAMILIES: dict[str, Callable[[], list[Column]]] = {
+    "core": rf.core_columns, "route": rf.route_columns, "time": rf.time_columns, "economic": rf.economic_columns,
+    "passenger": rf.passenger_columns, "interaction": rf.interaction_columns,
+    "behavioral": lambda: [*rf.behavioral_columns(), F.col("is_popular_carrier_choice")],
+    "operational": rf.operational_columns, "customer": rf.customer_columns, "temporal": rf.temporal_columns,
+}
+
+
+def chosen_families(enc: DataFrame, families: Sequence[str], key: str = KEY) -> DataFrame:
+    """``Id``, the session key and the columns of the named families, in the order given.
+
+    The behavioral family needs ``is_popular_carrier_choice`` in ``enc``.
+    """
+    unknown = set(families) - set(ROW_FAMILIES)
+    if unknown:
+        raise ValueError(f"unknown feature families {sorted(unknown)}; there are {sorted(ROW_FAMILIES)}")
+    return enc.select("Id", key, *[c for family in families for c in ROW_FAMILIES[family]()])
+
+
 def feature_table(enc: DataFrame) -> DataFrame:
     """Encoded options (optionally with segment columns) plus every feature family."""
     out = enc

@@ -2,9 +2,9 @@
 
 Every column-wise profile is computed with *one* aggregate over the table
 (partial aggregation per task, a one-row result) and then unpivoted, instead
-of one job per column.  Quantiles use Spark's exact ``percentile`` by default;
-``approx=True`` switches to ``percentile_approx`` whose memory is bounded
-regardless of the number of distinct values.
+of one job per column.  Exact quantiles come from
+:mod:`skyrank.operators.quantiles`, which spreads the values of a column over
+many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyrank.functions.expr import parse_time
+from skyrank.operators.quantiles import exact_quantiles
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 KEY = "ranker_id"
@@ -45,10 +46,6 @@ def missing(df: DataFrame, name: str) -> Column:
     return (c.isNull() | F.isnan(c)) if is_floating(df, name) else c.isNull()
 
 
-def _unpivot_row(row, names: Sequence[str], fields: Sequence[str]) -> list[tuple]:
-    return [(n, *[row[f"{n}__{f}"] for f in fields]) for n in names]
-
-
 def _wide_agg(df: DataFrame, names: Sequence[str], exprs: dict[str, callable]) -> DataFrame:
     """One aggregate with ``exprs[f](name)`` for every name, then unpivoted to one row per name."""
     aggs = [fn(n).alias(f"{n}__{f}") for n in names for f, fn in exprs.items()]
@@ -70,28 +67,20 @@ def null_profile(df: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(order))
 
 
-def _quantiles(x: Column, fractions: Sequence[float], approx: bool) -> Column:
-    fr = F.array(*[F.lit(float(f)) for f in fractions])
-    return F.percentile_approx(x, fr, 10000) if approx else F.percentile(x, fr)
-
-
-def numeric_profile(df: DataFrame, approx: bool = False) -> DataFrame:
+def numeric_profile(df: DataFrame) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of every numeric column."""
     names = numeric_columns(df)
 
     def x(n: str) -> Column:
         return present(df, n).cast("double")
 
-    out = _wide_agg(df, names, {
-        "n": lambda n: F.count(x(n)),
-        "mean": lambda n: F.avg(x(n)),
-        "std": lambda n: F.stddev_samp(x(n)),
-        "min": lambda n: F.min(x(n)),
-        "q": lambda n: _quantiles(x(n), (0.25, 0.5, 0.75), approx),
-        "max": lambda n: F.max(x(n)),
-    })
-    return out.select("column_name", "n", "mean", "std", "min", F.col("q")[0].alias("p25"),
-                      F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+    out = _wide_agg(df, names, {"n": lambda n: F.count(x(n)), "mean": lambda n: F.avg(x(n)),
+                                "std": lambda n: F.stddev_samp(x(n)), "min": lambda n: F.min(x(n)), "max": lambda n: F.max(x(n))})
+    quartiles = df.sparkSession.createDataFrame(
+        [(n, *q) for n, q in exact_quantiles(df, names, (0.25, 0.5, 0.75)).items()],
+        "column_name string, p25 double, p50 double, p75 double")
+    return out.join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def duplicate_rows(df: DataFrame, id_col: str = ID, key: str = KEY) -> DataFrame:
@@ -142,26 +131,22 @@ def value_samples(df: DataFrame, per_column: int = 5) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, samples string")
 
 
-def outlier_report(df: DataFrame, k: float = 1.5, approx: bool = False) -> DataFrame:
-    """Values outside ``k`` interquartile ranges, per numeric column (two passes)."""
+def outlier_report(df: DataFrame, k: float = 1.5) -> DataFrame:
+    """Values outside ``k`` interquartile ranges, per numeric column."""
     names = numeric_columns(df)
-    x = {n: present(df, n).cast("double") for n in names}
-    q = df.agg(*[_quantiles(x[n], (0.25, 0.75), approx).alias(f"q{i}") for i, n in enumerate(names)])
-    qdf = q.select(F.array(*[F.col(f"q{i}") for i in range(len(names))]).alias("_q"))
-    joined = df.crossJoin(F.broadcast(qdf))
-    aggs = []
-    for i, n in enumerate(names):
-        q1, q3 = F.col("_q")[i][0], F.col("_q")[i][1]
-        iqr = q3 - q1
-        out = (x[n] < q1 - k * iqr) | (x[n] > q3 + k * iqr)
-        aggs += [F.first(q1).alias(f"{n}__q1"), F.first(q3).alias(f"{n}__q3"),
-                 F.sum(F.coalesce(out, F.lit(False)).cast("bigint")).alias(f"{n}__outliers"),
-                 F.count(x[n]).alias(f"{n}__n")]
-    wide = joined.agg(*aggs)
-    stack = ", ".join(f"'{n}', `{n}__q1`, `{n}__q3`, `{n}__outliers`, `{n}__n`" for n in names)
-    long = wide.selectExpr(f"stack({len(names)}, {stack}) as (column_name, q1, q3, outliers, n)")
-    return long.select("column_name", "q1", "q3", F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint")
-                       .alias("outliers"),
+    quartiles = exact_quantiles(df, names, (0.25, 0.75))
+
+    def outside(n: str) -> Column:
+        if n not in quartiles:
+            return F.lit(0).cast("bigint")
+        q1, q3 = quartiles[n]
+        x = present(df, n).cast("double")
+        return F.count_if((x < q1 - k * (q3 - q1)) | (x > q3 + k * (q3 - q1)))
+
+    long = _wide_agg(df, names, {"q1": lambda n: F.lit(quartiles.get(n, (None, None))[0]).cast("double"),
+                                 "q3": lambda n: F.lit(quartiles.get(n, (None, None))[1]).cast("double"),
+                                 "outliers": outside, "n": lambda n: F.count(present(df, n))})
+    return long.select("column_name", "q1", "q3", "outliers",
                        F.coalesce(F.try_divide(100.0 * F.col("outliers"), F.col("n")), F.lit(0.0)).alias("pct"))
 
 

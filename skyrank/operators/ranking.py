@@ -9,6 +9,8 @@ session followed by one global aggregate; a top-k filter on a rank becomes a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,7 +281,76 @@ def prediction_summary(submission: DataFrame, scored_ids: DataFrame | None = Non
     return g.selectExpr(f"stack({len(metrics)}, {stack}) as (metric, value)")
 
 
-def usage_by_model(scored: DataFrame, model: str = "model") -> DataFrame:
-    """Options and sessions scored by each model."""
-    return scored.groupBy(model).agg(F.count(F.lit(1)).alias("options"), F.count_distinct(KEY).alias("sessions"))
+def submission_checks(submission: DataFrame, options: DataFrame, rank: str = "selected", key: str = KEY,
+                      id_col: str = ID) -> DataFrame:
+    """One row per rule of a ranking file: ``(check, offences, ok)``.
 
+    ``options`` holds the options to rank.  Rules that need a column which the
+    file lacks have null offences and are not ok.
+    """
+    expected = options.select(id_col, key).distinct()
+    has = set(submission.columns)
+    x = F.col(rank).try_cast("double")
+    bad = F.coalesce((x < 1) | (x % 1 != 0), F.lit(True))
+    n = F.count(F.lit(1))
+
+    def per_session() -> DataFrame:
+        ranks = submission.select(key, x.alias("_r"), bad.alias("_bad")).groupBy(key).agg(
+            n.alias("_n"), F.count_distinct("_r").alias("_distinct"), F.max("_r").alias("_max"), F.max("_bad").alias("_bad"))
+        return ranks.where(F.col("_bad") | (F.col("_distinct") != F.col("_n")) | (F.col("_max") != F.col("_n")))
+
+    absent = sum(c not in has for c in (id_col, key, rank))
+    checks = [
+        ("columns", (), lambda: submission.agg(F.lit(absent).alias("offences"))),
+        ("empty", (), lambda: submission.agg((n == 0).cast("int").alias("offences"))),
+        ("missing", (id_col,), lambda: expected.select(id_col).distinct().join(submission.select(id_col), id_col, "left_anti")
+         .agg(n.alias("offences"))),
+        ("unknown", (id_col, key), lambda: submission.select(id_col, key).join(expected, [id_col, key], "left_anti")
+         .agg(n.alias("offences"))),
+        ("repeated", (id_col,), lambda: submission.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(n.alias("_n"))
+         .where(F.col("_n") > 1).agg(n.alias("offences"))),
+        ("bad_rank", (rank,), lambda: submission.agg(F.count_if(bad).alias("offences"))),
+        ("broken_sessions", (key, rank), lambda: per_session().agg(n.alias("offences"))),
+    ]
+    unknown = submission.agg(F.lit(None).alias("offences"))
+    rows = [(found() if has.issuperset(needed) else unknown)
+            .select(F.lit(name).alias("check"), F.col("offences").cast("bigint")) for name, needed, found in checks]
+    return reduce(DataFrame.unionByName, rows).withColumn("ok", F.coalesce(F.col("offences") == 0, F.lit(False)))
+
+
+def write_submission(submission: DataFrame, options: DataFrame, path: str) -> None:
+    """Write a ranking file in Id order, or raise if it breaks a rule of :func:`submission_checks`."""
+    broken = submission_checks(submission, options).where("NOT ok").collect()
+    if broken:
+        raise ValueError(f"submission refused: {({r['check']: r['offences'] for r in broken})}")
+    submission.orderBy(ID).write.option("header", True).csv(path)
+
+
+def failure_analysis(raw: DataFrame, ranked: DataFrame, rank: str = "rank_price", k: int = 3, min_options: int = 11,
+                     key: str = KEY, id_col: str = ID) -> DataFrame:
+    """Hit rate by route type and traveller group, and what the choice cost and saved where the ranking missed.
+
+    A session's traits are those of its row with the smallest Id.  Per trait and
+    value: sessions, hits (the best-ranked chosen option is in the top ``k``),
+    ``extra_price`` and ``hours_saved`` of the chosen option against the one
+    ranked first, both as means over missed sessions.
+    """
+    d = distinct_options(raw.select(id_col, key, "totalPrice", "legs0_duration", "selected", "searchRoute", "isVip", "bySelf",
+                                    "corporateTariffCode"), key, id_col)
+    d = d.join(ranked.select(id_col, key, F.col(rank).alias("_r")), [id_col, key])
+    seconds = parse_duration(F.col("legs0_duration"))
+    option = F.struct("_r", F.col("totalPrice").alias("price"), F.when(seconds > 0, seconds).alias("seconds"))
+    route = F.when(F.col("searchRoute").contains("/"), "round_trip").otherwise("one_way")
+    traits = {"all": F.lit("all"), "route_type": route, "isVip": F.col("isVip").cast("string"),
+              "bySelf": F.col("bySelf").cast("string"), "has_tariff": F.col("corporateTariffCode").isNotNull().cast("string")}
+    per = d.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.when(F.col("selected") == 1, option)).alias("pick"),
+        F.min(F.when(F.col("_r") == 1, option)).alias("top"),
+        F.min_by(F.array(*[F.struct(F.lit(t).alias("trait"), v.alias("value")) for t, v in traits.items()]), id_col).alias("traits"))
+    hit = F.col("pick._r") <= k
+    judged = per.where((F.col("_n") >= min_options) & F.col("pick").isNotNull()).select(
+        F.inline("traits"), hit.alias("hit"), F.when(~hit, F.col("pick.price") - F.col("top.price")).alias("extra"),
+        F.when(~hit, (F.col("top.seconds") - F.col("pick.seconds")) / 3600).alias("saved"))
+    return judged.where(F.col("value").isNotNull()).groupBy("trait", "value").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("hit").alias("hits"), F.avg(F.col("hit").cast("double")).alias("hitrate"),
+        F.avg("extra").alias("extra_price"), F.avg("saved").alias("hours_saved"))

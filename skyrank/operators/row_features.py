@@ -73,16 +73,20 @@ def core_features(enc: DataFrame) -> DataFrame:
     return _keep(enc, core_columns())
 
 
-def route_columns() -> list[Column]:
+def mean_cabin() -> Column:
+    """Mean cabin class over the flights that have one; 0 without any."""
     cabins = F.array(*[F.col(c) for c in slot_columns("cabinClass")])
     valid = F.filter(cabins, lambda x: x != -1)
+    return F.when(F.size(valid) > 0,
+                  F.aggregate(valid, F.lit(0.0), lambda a, x: a + x) / F.size(valid)).otherwise(F.lit(0.0))
+
+
+def route_columns() -> list[Column]:
     n0, n1 = n_flights(0), n_flights(1)
     direct0 = flag(n0 == 1)
     direct1 = F.when(one_way(F.col("legs1_duration")), F.lit(0)).otherwise(flag(n1 == 1))
     return [
-        F.when(F.size(valid) > 0,
-               F.aggregate(valid, F.lit(0.0), lambda a, x: a + x) / F.size(valid)).otherwise(F.lit(0.0))
-        .alias("avg_cabin_class"),
+        mean_cabin().alias("avg_cabin_class"),
         direct0.alias("is_direct_leg0"),
         direct1.alias("is_direct_leg1"),
         (n0 + n1).alias("total_segments"),
@@ -174,6 +178,11 @@ def passenger_columns() -> list[Column]:
         (vip * corp).alias("vip_corporate"),
         flag(n == 1).alias("is_single_passenger"),
         flag(n >= 3).alias("is_group_travel"),
+    ]
+
+
+def round_trip_columns() -> list[Column]:
+    return [
         flag((F.col("legs0_segments0_marketingCarrier_code") == F.col("legs1_segments0_marketingCarrier_code"))
              & (F.col("legs0_segments0_marketingCarrier_code") != -1)).alias("same_carrier_roundtrip"),
     ]
@@ -186,7 +195,7 @@ def interaction_columns() -> list[Column]:
     return [
         (price * h).cast("int").alias("price_hour_interaction"),
         (price * direct).cast("int").alias("direct_price_interaction"),
-        (flag(F.col("isVip")) * F.col("legs0_segments0_cabinClass")).cast("int").alias("vip_cabin_interaction"),
+        (flag(F.col("isVip")) * mean_cabin()).cast("int").alias("vip_cabin_interaction"),
     ]
 
 

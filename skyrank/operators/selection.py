@@ -17,7 +17,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyrank.functions.expr import qcut_code, qcut_edges, safe_corr
+from skyrank.functions.expr import qcut_code, quantile_fractions, safe_corr
+from skyrank.operators.quantiles import exact_quantiles, value_counts
+from skyrank.operators.session_features import rank_columns
 
 EXCLUDE = ("Id", "profileId", "companyID", "selected")
 
@@ -102,10 +104,8 @@ def conditional_candidates(enc: DataFrame, cols: Sequence[str], first: int = 8)
     base = list(cols)[:first]
     if not base:
         return []
-    q = enc.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.5), F.lit(0.75))).alias(f"q{i}")
-                  for i, c in enumerate(base)]).first()
-    med = {c: (q[f"q{i}"] or [None, None])[0] for i, c in enumerate(base)}
-    p75 = {c: (q[f"q{i}"] or [None, None])[1] for i, c in enumerate(base)}
+    q = exact_quantiles(enc, base, (0.5, 0.75))
+    med, p75 = ({c: q[c][i] if c in q else None for c in base} for i in (0, 1))
     out = []
     for a, b in itertools.combinations(base, 2):
         both = (F.col(a) > F.lit(med[a])) & (F.col(b) > F.lit(med[b]))
@@ -120,6 +120,22 @@ def discover_conditional(enc: DataFrame, cols: Sequence[str], top_k: int = 15) -
     return keep_first(enc, conditional_candidates(enc, cols), top_k)
 
 
+# columns that discovery combines and ranks
+DISCOVERY_COLUMNS = 10
+
+
+def discover(train: DataFrame, cols: Sequence[str], arithmetic: int = 16, conditional: int = 12
+             ) -> list[tuple[str, Column]]:
+    """Arithmetic, session-rank and conditional features of the first ten columns, as expressions for any encoded table.
+
+    Which features exist, and the medians and quartiles that conditions compare
+    with, depend on ``train`` alone.
+    """
+    ranks = [(f"auto_{kind}_{c}", x) for c in cols[:DISCOVERY_COLUMNS]
+             for kind, x in zip(("rank", "pct_rank", "vs_max"), rank_columns(F.col(c), c))]
+    return discover_arithmetic(train, cols, arithmetic) + ranks + discover_conditional(train, cols, conditional)
+
+
 def as_positions(spark, named: Sequence[tuple[str, Column]]) -> DataFrame:
     return spark.createDataFrame([(n, i + 1) for i, (n, _) in enumerate(named)], "feature string, position int")
 
@@ -145,21 +161,15 @@ def _numeric_stack(wide: DataFrame, cols: Sequence[str], prefix: str, name: str)
 
 def select_nonconstant(enc: DataFrame, cols: Sequence[str], max_top_share: float = 0.995) -> DataFrame:
     """Drop constant columns and columns whose most frequent value (null included) covers >= 99.5 % of rows."""
-    modes = enc.agg(*[F.mode(F.col(c), True).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        m = modes[f"m{i}"]
-        at_mode = F.count_if(x == F.lit(m)) if m is not None else F.lit(0)
-        aggs += [at_mode.alias(f"t{i}"), F.count_if(x.isNull()).alias(f"z{i}"),
-                 (F.min(x) == F.max(x)).alias(f"c{i}"), F.count(x).alias(f"n{i}")]
-    wide = enc.agg(*aggs)
-    stack = ", ".join(f"'{c}', t{i}, z{i}, c{i}, n{i}" for i, c in enumerate(cols))
-    long = wide.selectExpr("__rows", f"stack({len(cols)}, {stack}) as (column_name, t, z, c, n)")
-    top_share = F.greatest(F.col("t"), F.col("z")) / F.col("__rows")
-    distinct_with_null = F.when(F.col("n") == 0, 1).otherwise(
-        F.when(F.col("c"), 1).otherwise(2) + F.when(F.col("z") > 0, 1).otherwise(0))
-    keep = (distinct_with_null > 1) & (top_share < max_top_share)
+    counts = value_counts(enc, cols, lambda c: F.col(c).cast("double"))
+    per = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d"), F.max("n").alias("t"), F.sum("n").alias("n"))
+    names = enc.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    rows = enc.agg(F.count(F.lit(1)).alias("rows"))
+    # one row per column and a one-row total
+    long = names.join(per, "column_name", "left").fillna(0).crossJoin(F.broadcast(rows))
+    nulls = F.col("rows") - F.col("n")
+    top_share = F.try_divide(F.greatest("t", nulls), F.col("rows"))
+    keep = (F.col("d") + (nulls > 0).cast("int") > 1) & (top_share < max_top_share)
     return long.select("column_name", top_share.alias("top_share"), F.coalesce(keep, F.lit(False)).alias("keep"))
 
 
@@ -207,27 +217,19 @@ def target_correlation(enc: DataFrame, cols: Sequence[str], target: str = "selec
 
 def high_corr_pairs(enc: DataFrame, cols: Sequence[str], threshold: float = 0.8) -> DataFrame:
     """Column pairs whose |Pearson correlation| exceeds the threshold (signed value kept)."""
-    has_nulls = enc.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    if any(has_nulls[c] for c in cols):
-        pairs = list(itertools.combinations(range(len(cols)), 2))
-        row = enc.agg(*[safe_corr(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"p{k}")
-                        for k, (i, j) in enumerate(pairs)]).first()
-        values = {(i, j): row[f"p{k}"] for k, (i, j) in enumerate(pairs)}
-    else:
-        m = correlation_matrix(enc, cols)
-        values = {(i, j): m[i][j] for i, j in itertools.combinations(range(len(cols)), 2)}
-    rows = [(cols[i], cols[j], float(r)) for (i, j), r in values.items() if r is not None and abs(r) > threshold]
+    m = correlation_matrix(enc, cols)
+    values = {(i, j): m[i][j] for i, j in itertools.combinations(range(len(cols)), 2)}
+    rows = [(cols[i], cols[j], float(r)) for (i, j), r in values.items() if abs(r) > threshold]
     return enc.sparkSession.createDataFrame(rows, "column_a string, column_b string, corr double")
 
 
 def mutual_information(enc: DataFrame, cols: Sequence[str], target: str = "selected", bins: int = 10,
                        k: int = 50) -> DataFrame:
     """Mutual information (nats) of each decile-binned column with the target; top k."""
-    edges = enc.agg(*[qcut_edges(F.col(c), bins).alias(f"e{i}") for i, c in enumerate(cols)])
-    coded = enc.crossJoin(F.broadcast(edges)).select(
-        F.col(target).alias("_y"),
-        *[F.coalesce(qcut_code(F.col(c).cast("double"), F.col(f"e{i}")), F.lit(-1)).alias(f"b{i}")
-          for i, c in enumerate(cols)])
+    edges = exact_quantiles(enc, cols, quantile_fractions(bins))
+    coded = enc.select(F.col(target).alias("_y"), *[
+        F.coalesce(qcut_code(F.col(c).cast("double"), F.array(*[F.lit(e) for e in sorted(set(edges[c]))])) if c in edges else F.lit(None),
+                   F.lit(-1)).alias(f"b{i}") for i, c in enumerate(cols)])
     stack = ", ".join(f"'{c}', b{i}" for i, c in enumerate(cols))
     long = coded.selectExpr("_y", f"stack({len(cols)}, {stack}) as (column_name, bin)")
     joint = long.groupBy("column_name", "bin", "_y").agg(F.count(F.lit(1)).alias("n"))
@@ -287,6 +289,9 @@ def random_cut(names: Sequence[str], n: int, seed: int = 4201) -> list[str]:
 class FeatureSelector:
     """Fitted choice of model columns: near-constant filter, then correlation filter, then a seeded cut.
 
+    Only if more than ``max_features`` columns vary, those correlated with an
+    earlier one go, and a seeded choice is made among what is left.
+
     ``fit`` judges the candidate columns of a training table (keys and target
     are never candidates and are always kept); ``transform`` projects any
     table onto the kept columns, filling columns the table lacks with -1 so
@@ -302,16 +307,18 @@ class FeatureSelector:
         self.seed = seed
         self.keep = list(keep)
         self.selected: list[str] = []
+        self.verdicts: list[tuple[str, bool, bool, bool]] = []  # name, constant, correlated, kept
 
     def fit(self, df: DataFrame, cols: Sequence[str]) -> "FeatureSelector":
         cols = [c for c in cols if c not in self.keep]
-        varied = [r["column_name"] for r in select_nonconstant(df, cols, self.max_top_share).collect() if r["keep"]]
-        varied = [c for c in cols if c in set(varied)]
-        if len(varied) > 1:
-            uncorrelated = {r["column_name"] for r in select_uncorrelated(df, varied, self.corr_threshold).collect()
-                            if r["keep"]}
-            varied = [c for c in varied if c in uncorrelated]
-        self.selected = random_cut(varied, self.max_features, self.seed)
+        varied = {r["column_name"] for r in select_nonconstant(df, cols, self.max_top_share).collect() if r["keep"]}
+        named = [c for c in cols if c in varied]
+        correlated: set[str] = set()
+        if len(named) > self.max_features:
+            m = correlation_matrix(df, named)
+            correlated = {c for i, c in enumerate(named) if any(abs(r) > self.corr_threshold for r in m[i][:i])}
+        self.selected = random_cut([c for c in named if c not in correlated], self.max_features, self.seed)
+        self.verdicts = [(c, c not in varied, c in correlated, c in self.selected) for c in cols]
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:

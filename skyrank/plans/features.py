@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyrank.functions.expr import flag
 from skyrank.operators import encode as enc_ops
 from skyrank.operators import market_features as mf
 from skyrank.operators import row_features as rf
 from skyrank.operators import session_features as sf
+from skyrank.operators import travel
+from skyrank.operators.feature_table import chosen_families
 from skyrank.operators.feature_table import feature_metadata as _feature_metadata
 from skyrank.sources import tables
 
@@ -166,6 +169,26 @@ def feature_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_metadata(encoded_offers(spark, data_dir))
 
 
+def choose_feature_families(spark: SparkSession, data_dir: str,
+                            families: tuple[str, ...] = ("passenger", "interaction", "behavioral")) -> DataFrame:
+    """The option features of the families named, and no others."""
+    raw = tables.offers(spark, data_dir)
+    carrier = F.col(sf.CARRIER0)
+    popular = flag(carrier == F.mode(carrier, True).over(sf.session()))
+    enc = enc_ops.encode(tables.spread(raw).withColumn("is_popular_carrier_choice", popular), enc_ops.fit_encoder(raw))
+    return chosen_families(enc, families)
+
+
+def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each traveller had booked before every search."""
+    return travel.booking_history(tables.offers(spark, data_dir))
+
+
+def flight_detour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much further than the direct distance the first leg of each option flies."""
+    return travel.flight_detour(tables.offers(spark, data_dir), tables.airports(spark, data_dir))
+
+
 def kmeans_inputs(raw: DataFrame) -> list:
     """Price, leg-0 duration seconds (-1 as null) and leg-0 days ahead, for clustering."""
     from skyrank.functions.expr import epoch_seconds, parse_duration

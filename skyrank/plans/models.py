@@ -19,7 +19,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrank.functions.expr import seeded_unit
@@ -167,13 +167,23 @@ def _train_segment(spark: SparkSession, rows: DataFrame, level: int, category: s
     return out
 
 
+def _report_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where training reports of a data folder lie, apart for every state of its training options."""
+    inputs = storage.input_tag(spark, [tables.table_path(data_dir, tables.OFFERS)])
+    return storage.work_dir(spark, "models", folder_tag(data_dir), inputs)
+
+
 def train_segment_rankers(spark: SparkSession, data_dir: str, candidates: tuple[str, ...] = CANDIDATES,
                           trees: int = 200) -> DataFrame:
-    """Fit every candidate per training segment, report each run and mark the best per segment."""
+    """Fit every candidate per training segment, report each run and mark the best per segment.
+
+    Beside the models lie ``summary`` (segments, and how many got a model) and
+    ``best`` (each segment's best model, its folder and features) as JSON.
+    """
     train = feature_tables(spark, data_dir)["train"]
     segments = [(r["segment_level"], r["group_category"]) for r in
                 train.select(*SEGMENT).distinct().orderBy(*SEGMENT).collect()]
-    stage = storage.work_dir(spark, "models", folder_tag(data_dir))
+    stage = _report_folder(spark, data_dir)
     model_dir = storage.new_run_dir(spark, "models", folder_tag(data_dir), "fitted")
 
     def job(seg):
@@ -191,13 +201,17 @@ def train_segment_rankers(spark: SparkSession, data_dir: str, candidates: tuple[
         for r in seg_runs:
             report.append((int(r[0]), r[1], r[2], r[3], float(r[4]), r[5], r[6], r[7], r[8], r is best, r[9], r[10]))
     df = spark.createDataFrame(report, REPORT_SCHEMA)
+    trained = sum(r[9] for r in report)
+    spark.createDataFrame([(len(segments), trained, trained / max(len(segments), 1))],
+                          "segments int, trained int, trained_share double").coalesce(1).write.json(f"{model_dir}/summary")
+    df.where("is_best").select(*SEGMENT, "model", "model_path", "features").coalesce(1).write.json(f"{model_dir}/best")
     df.coalesce(1).write.mode("errorifexists").json(storage.next_version(spark, stage))
     return df.drop("model_path", "features")
 
 
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest committed training report (training first when none exists)."""
-    stage = storage.work_dir(spark, "models", folder_tag(data_dir))
+    stage = _report_folder(spark, data_dir)
     path = storage.committed_version(spark, stage)
     if path is None:
         train_segment_rankers(spark, data_dir)
@@ -205,6 +219,11 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(path)
 
 
+def train_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in the saved training report, with the columns that training returned."""
+    return training_report(spark, data_dir).drop("model_path", "features")
+
+
 def score_test_offers(spark: SparkSession, data_dir: str, seed: int = 4201) -> DataFrame:
     """Score each distinct test option with its segment's best model, else a seeded random score."""
     report = training_report(spark, data_dir)
@@ -247,7 +266,6 @@ def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 30) -> D
     imp = spark.createDataFrame(rows, "feature string, importance double")
     g = imp.groupBy("feature").agg(F.avg("importance").alias("mean_importance"),
                                    F.count(F.lit(1)).cast("int").alias("n_models"))
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("mean_importance").desc(), F.col("feature"))
     return g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
 
@@ -282,6 +300,37 @@ def kmeans_features(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return md.kmeans_features(raw, kmeans_inputs(raw), k=k, seed=seed)
 
 
+def time_split_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HitRate@3 of every month, ranked by a model of all earlier months and by price.
+
+    A session belongs to the month of its search.  Only sessions with exactly
+    one choice are used, and only those with more than ten options are judged.
+    """
+    raw = tables.offers(spark, data_dir)
+    names = md.feature_columns(raw)
+    options = md.single_choice_sessions(rk.distinct_options(raw))
+    searched = F.min_by("requestDate", "Id").over(Window.partitionBy("ranker_id"))
+    matrix = storage.checkpoint(options.select(
+        "Id", "ranker_id", F.col("selected").cast("int").alias("label"), F.date_format(searched, "yyyy-MM").alias("month"),
+        rk.rank_asc("totalPrice").alias("by_price"), F.count(F.lit(1)).over(Window.partitionBy("ranker_id")).alias("options"),
+        md.feature_array(options, names).alias("features")).where(F.col("month").isNotNull()))
+    sessions = dict(matrix.groupBy("month").agg(F.count_distinct("ranker_id")).collect())  # one row per month
+    months = sorted(sessions)
+
+    def test(month: str) -> tuple:
+        ranker = fit_pairwise(matrix.where(F.col("month") < month), names)
+        ranked = rk.rank_sessions(ranker.score(matrix.where(F.col("month") == month)))
+        picks = ranked.where((F.col("label") == 1) & (F.col("options") > 10))
+        n, hitrate, baseline = picks.agg(F.count(F.lit(1)), F.avg((F.col("rank") <= 3).cast("double")),
+                                         F.avg((F.col("by_price") <= 3).cast("double"))).first()
+        return month, sum(sessions[m] for m in months if m < month), n, hitrate, baseline
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        rows = list(pool.map(test, months[1:]))
+    return spark.createDataFrame(rows, "month string, train_sessions bigint, test_sessions bigint, hitrate_at_3 double, "
+                                       "baseline_hitrate double")
+
+
 # ------------------------------------------------------------------ cross-validated blend
 
 def cv_blend_scores(spark: SparkSession, data_dir: str, layer_size: int = 1000, folds: int = 3,

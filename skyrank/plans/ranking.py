@@ -8,7 +8,7 @@ option ``Id``.  Metrics of the rule baselines are computed against the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrank.functions.expr import pct_rank
@@ -119,14 +119,34 @@ def predict_submission(spark: SparkSession, data_dir: str, model: str = DEFAULT_
     the same materialised ranking instead of recomputing the windows.
     """
     rows = storage.checkpoint(submission_rows(spark, data_dir, model))
-    rk.require_permutation(rows, "selected")
     out = out_dir or storage.new_run_dir(spark, "submission")
-    rows.orderBy("Id").write.option("header", True).csv(f"{out}/submission")
+    rk.write_submission(rows, tables.offers_test(spark, data_dir), f"{out}/submission")
     scored = model_scores(spark, data_dir, model).select("Id")
     rk.prediction_summary(rows, scored).coalesce(1).write.json(f"{out}/summary")
     return rows.orderBy("Id")
 
 
+def check_submission(spark: SparkSession, data_dir: str, submission: DataFrame | None = None) -> DataFrame:
+    """Every rule that a ranking file must keep, with its offences, before the file is handed in.
+
+    Without a ``submission``, the first fold of one model is judged: an option's
+    place is one more than the number of better scores in its session.
+    """
+    if submission is None:
+        s = F.col("score")
+        usable = s.isNotNull() & ~F.isnan(s)
+        place = F.rank().over(Window.partitionBy("ranker_id", usable).orderBy(s.desc()))
+        submission = (tables.offer_scores(spark, data_dir).where((F.col("model") == DEFAULT_MODEL) & (F.col("fold") == 0))
+                      .select("Id", "ranker_id", F.when(usable, place).alias("selected")))
+    return rk.submission_checks(submission, tables.offers_test(spark, data_dir))
+
+
+def failure_analysis(spark: SparkSession, data_dir: str, rank: str = "rank_price") -> DataFrame:
+    """Where ranking by price (or another baseline rank) misses the traveller's choice, and what that choice cost."""
+    raw = tables.offers(spark, data_dir)
+    return rk.failure_analysis(raw, rk.baseline_rank(raw), rank)
+
+
 def prediction_summary(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     rows = submission_rows(spark, data_dir, model)
     scored = model_scores(spark, data_dir, model).select("Id")
