@@ -344,14 +344,34 @@ def fit_category_codes(train: DataFrame, columns: list[str]) -> DataFrame:
         "column_name", "value", "n", (F.col("pos") - F.col("_first")).cast("int").alias("code"))
 
 
+# a column with more distinct values than this is coded by a join instead of a dictionary in every task
+DICTIONARY_VALUES = 50_000
+
+
 def apply_category_codes(df: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
     """The table with codes in place of texts; nulls and values without a code -> -1."""
-    codes, _ = bounded_broadcast(codes.select("column_name", "value", "code"))
+    from pyspark.ml.feature import StringIndexerModel
+
     names = df.columns
-    for i, c in enumerate(columns):
-        own = codes.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"_code{i}"))
-        df = df.join(own, c, "left")
-    code_of = {c: F.coalesce(F.col(f"_code{i}"), F.lit(MISSING)).alias(c) for i, c in enumerate(columns)}
+    codes = codes.select("column_name", "value", "code")
+    sizes = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}  # one row per column
+    small = [c for c in columns if 0 < sizes.get(c, 0) <= DICTIONARY_VALUES]
+    code_of = {c: F.lit(MISSING).alias(c) for c in columns}
+    if small:
+        labels: dict[str, list[str]] = {c: [] for c in small}
+        for r in codes.where(F.col("column_name").isin(small)).orderBy("column_name", "code").toLocalIterator():
+            labels[r["column_name"]].append(r["value"])
+        coded = [f"_code_{c}" for c in small]
+        df = StringIndexerModel.from_arrays_of_labels(list(labels.values()), small, coded, "keep").transform(df)
+        for c in small:  # the place after the last label stands for nulls and unknown values
+            code = F.col(f"_code_{c}").cast("int")
+            code_of[c] = F.when(code < sizes[c], code).otherwise(MISSING).alias(c)
+    for c in columns:
+        if sizes.get(c, 0) > DICTIONARY_VALUES:
+            own, _ = bounded_broadcast(codes.where(F.col("column_name") == c).select(
+                F.col("value").alias(c), F.col("code").alias(f"_code_{c}")))
+            df = df.join(own, c, "left")
+            code_of[c] = F.coalesce(F.col(f"_code_{c}"), F.lit(MISSING)).alias(c)
     return df.select(*[code_of.get(c, F.col(c)) for c in names])
 
 

@@ -58,7 +58,7 @@ def great_circle_km(a: Column, b: Column) -> Column:
     lat = [F.radians(p["latitude"]) for p in (a, b)]
     apart = F.radians(b["longitude"] - a["longitude"])
     half = F.pow(F.sin((lat[1] - lat[0]) / 2), 2) + F.cos(lat[0]) * F.cos(lat[1]) * F.pow(F.sin(apart / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
 
 
 def flight_detour(raw: DataFrame, airports: DataFrame, leg: int = 0, slots: int = 4) -> DataFrame:

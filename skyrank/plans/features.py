@@ -539,3 +539,40 @@ SELECT Id, ranker_id,
        CAST(pa AS INTEGER) AS price_competitive_advantage, CAST(ta AS INTEGER) AS time_competitive_advantage,
        CAST(pa + ta AS INTEGER) AS overall_competitiveness
 FROM f"""
+
+BOOKINGS_BEFORE_EACH_SEARCH_SQL = """
+WITH o AS (SELECT DISTINCT ON (ranker_id, Id) * FROM offers),
+s AS (SELECT ranker_id, first(profileId ORDER BY Id) AS p, first(requestDate ORDER BY Id) AS t FROM o GROUP BY 1),
+c AS (SELECT s.p, s.t, o.totalPrice AS price, o.legs0_segments0_marketingCarrier_code AS carrier
+      FROM o JOIN s USING (ranker_id) WHERE o.selected = 1),
+n AS (SELECT s.ranker_id, count(b.ranker_id) AS past FROM s LEFT JOIN s b ON b.p = s.p AND b.t < s.t GROUP BY 1),
+h AS (SELECT s.ranker_id, count(c.p) AS choices, avg(c.price) AS price, max(c.t) AS latest
+      FROM s LEFT JOIN c ON c.p = s.p AND c.t < s.t GROUP BY 1),
+k AS (SELECT s.ranker_id, c.carrier, row_number() OVER (PARTITION BY s.ranker_id ORDER BY count(*) DESC, c.carrier) AS place
+      FROM s JOIN c ON c.p = s.p AND c.t < s.t WHERE c.carrier IS NOT NULL GROUP BY 1, 2)
+SELECT s.ranker_id, s.p AS profileId, n.past AS past_sessions, h.choices AS past_choices, h.price AS mean_price,
+       k.carrier AS usual_carrier,
+       CAST(floor((epoch_us(s.t) - epoch_us(h.latest)) / 86400000000.0) AS INTEGER) AS days_since_choice
+FROM s JOIN n USING (ranker_id) JOIN h USING (ranker_id) LEFT JOIN k ON k.ranker_id = s.ranker_id AND k.place = 1"""
+
+_FLIGHTS = range(4)
+
+
+def _km_sql(a: str, b: str) -> str:
+    return (f"2 * 6371 * asin(sqrt(pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2) + cos(radians({a}.latitude))"
+            f" * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)))")
+
+
+FIRST_LEG_DETOUR_SQL = f"""
+WITH f AS (
+    SELECT row_number() OVER () AS r, Id, ranker_id, unnest([{", ".join(
+        f"{{'k': {k}, 'd': legs0_segments{k}_departureFrom_airport_iata, 'a': legs0_segments{k}_arrivalTo_airport_iata}}"
+        for k in _FLIGHTS)}], recursive := true) FROM offers),
+g AS (SELECT * FROM f WHERE d IS NOT NULL OR a IS NOT NULL),
+e AS (SELECT r, count(*) AS flights, min_by({{'x': d}}, k).x AS d, max_by({{'x': a}}, k).x AS a,
+             CASE WHEN count({_km_sql("p", "q")}) = count(*) THEN sum({_km_sql("p", "q")}) END AS flown
+      FROM g LEFT JOIN airports p ON p.iata = g.d LEFT JOIN airports q ON q.iata = g.a GROUP BY r),
+w AS (SELECT e.*, {_km_sql("p", "q")} AS direct FROM e LEFT JOIN airports p ON p.iata = e.d LEFT JOIN airports q ON q.iata = e.a)
+SELECT f.Id, f.ranker_id, CAST(coalesce(w.flights, 0) AS INTEGER) AS flights, w.flown AS flown_km, w.direct AS direct_km,
+       CASE WHEN w.d <> w.a THEN w.flown / w.direct END AS detour
+FROM f LEFT JOIN w USING (r) WHERE f.k = 0"""

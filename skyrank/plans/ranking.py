@@ -405,3 +405,44 @@ UNION ALL SELECT 'avg_options', CAST(avg_options AS DOUBLE) FROM g
 UNION ALL SELECT 'min_options', CAST(min_options AS DOUBLE) FROM g
 UNION ALL SELECT 'max_options', CAST(max_options AS DOUBLE) FROM g
 UNION ALL SELECT 'scored_share', scored * 1.0 / samples FROM g, sc"""
+
+FIRST_FOLD_SUBMISSION_CHECKS_SQL = """
+WITH s AS (
+    SELECT a.Id, a.ranker_id, CASE WHEN a.score IS NULL OR isnan(a.score) THEN NULL ELSE 1 + (
+        SELECT count(*) FROM offer_scores b WHERE b.ranker_id = a.ranker_id AND b.model = 'tree_pairwise' AND b.fold = 0
+            AND NOT isnan(b.score) AND b.score > a.score) END AS selected
+    FROM offer_scores a WHERE a.model = 'tree_pairwise' AND a.fold = 0),
+e AS (SELECT DISTINCT Id, ranker_id FROM offers_test),
+g AS (SELECT ranker_id FROM s GROUP BY 1
+      HAVING list_sort(list(coalesce(selected, -1))) <> range(1, count(*) + 1)),
+c AS (
+    SELECT 'columns' AS "check", 0 AS offences
+    UNION ALL SELECT 'empty', CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM s
+    UNION ALL SELECT 'missing', count(DISTINCT Id) FROM e WHERE Id NOT IN (SELECT Id FROM s WHERE Id IS NOT NULL)
+    UNION ALL SELECT 'unknown', count(*) FROM s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.Id = s.Id AND e.ranker_id = s.ranker_id)
+    UNION ALL SELECT 'repeated', count(*) FROM (SELECT Id FROM s GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'bad_rank', count(*) FROM s WHERE selected IS NULL
+    UNION ALL SELECT 'broken_sessions', count(*) FROM g)
+SELECT "check", CAST(offences AS BIGINT) AS offences, offences = 0 AS ok FROM c"""
+
+CHOICES_MISSED_BY_PRICE_SQL = f"""
+WITH o AS (
+    SELECT DISTINCT ON (ranker_id, Id) *, CASE WHEN regexp_full_match(legs0_duration, '[0-9]+:[0-9]+:[0-9]+') THEN
+        CAST(split_part(legs0_duration, ':', 1) AS INT) * 3600 + CAST(split_part(legs0_duration, ':', 2) AS INT) * 60
+        + CAST(split_part(legs0_duration, ':', 3) AS INT) END AS seconds FROM offers),
+j AS (SELECT o.*, r.rank_price AS r FROM o JOIN ({RULE_BASELINE_RANKS_SQL}) r USING (ranker_id, Id)),
+p AS (SELECT ranker_id, min(r) AS r FROM j WHERE selected = 1 GROUP BY 1),
+t AS (SELECT ranker_id, count(*) AS n, first(searchRoute ORDER BY Id) AS route, first(isVip ORDER BY Id) AS vip,
+             first(bySelf ORDER BY Id) AS own, first(corporateTariffCode ORDER BY Id) AS tariff FROM j GROUP BY 1),
+s AS (SELECT t.*, p.r <= 3 AS hit, a.totalPrice - b.totalPrice AS extra,
+             CASE WHEN a.seconds > 0 AND b.seconds > 0 THEN (b.seconds - a.seconds) / 3600 END AS saved
+      FROM t JOIN p USING (ranker_id) JOIN j a ON a.ranker_id = t.ranker_id AND a.r = p.r
+      JOIN j b ON b.ranker_id = t.ranker_id AND b.r = 1 WHERE n > 10),
+l AS (SELECT 'all' AS trait, 'all' AS value, * FROM s
+      UNION ALL SELECT 'route_type', CASE WHEN route LIKE '%/%' THEN 'round_trip' ELSE 'one_way' END, * FROM s
+      UNION ALL SELECT 'isVip', CAST(vip AS VARCHAR), * FROM s
+      UNION ALL SELECT 'bySelf', CAST(own AS VARCHAR), * FROM s
+      UNION ALL SELECT 'has_tariff', CAST(tariff IS NOT NULL AS VARCHAR), * FROM s)
+SELECT trait, value, count(*) AS sessions, count(*) FILTER (hit) AS hits, avg(CAST(hit AS INT)) AS hitrate,
+       avg(extra) FILTER (NOT hit) AS extra_price, avg(saved) FILTER (NOT hit) AS hours_saved
+FROM l GROUP BY 1, 2"""
