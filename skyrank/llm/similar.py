@@ -1,7 +1,8 @@
 """Documents linked by the Jaccard similarity of their word shingles, exactly.
 
-Each document is the set of its distinct three-word shingles (A-Z in lower
-case).  Two documents link when the sets' similarity is at least ``percent`` %.
+Each document is the set of its distinct shingles of ``size`` words (A-Z in
+lower case).  Two documents link when the sets' similarity is at least
+``percent`` %.
 
 Candidates come from token-combination prefixes.  If two sets of similarity t
 link, at most ``d = n (1 - t) / t`` shingles of either set are not shared.  All
@@ -38,12 +39,13 @@ SHINGLE = 3
 PERCENT = 90
 COMBINED = 2
 FREQUENT = 64
-# shingles whose frequency is estimated: one in so many, chosen by hash; the others rank as frequent
-MEASURED_SHARE = 4
 PARITY_LONGS = 8
+# what counts as a near copy when only one document of a group is to stay
+NEAR_SHINGLE = 5
+NEAR_PERCENT = 80
 
 
-def _sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, int]:
+def _sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Owner and hash of every distinct shingle, sorted by owner, then hash."""
     t = W.texts(column, lower=True)
     w = W.words(t)
@@ -61,14 +63,18 @@ def _sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray
     return owner[new], hashes[new], len(t)
 
 
-def _measured(hashes: np.ndarray) -> np.ndarray:
-    return hashes % np.uint64(MEASURED_SHARE) == 0
+def _measured(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles whose frequency is estimated, chosen by hash: about twice as many as a prefix holds.
+
+    The others rank as frequent, so they stand behind the prefix of a set whose shingles are mostly its own.
+    """
+    return hashes % np.uint64(max(1, percent // (2 * (100 - percent)))) == 0 if percent < 100 else np.zeros(len(hashes), bool)
 
 
 def _keys(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, seen, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Prefix keys (owner, key) of all sets, by the rule in the module's docstring."""
     kind = np.full(len(hashes), 2, np.int8)
-    some = np.flatnonzero(_measured(hashes))
+    some = np.flatnonzero(_measured(hashes, percent))
     kind[some] = seen.reach(hashes[some], 0).astype(np.int8) + seen.reach(hashes[some], 1)
     order = np.lexsort((hashes, kind, owner))
     hashes, kind = hashes[order], kind[order]
@@ -99,16 +105,16 @@ def _may_link(a: str, b: str, percent: int) -> Column:
                   f" AND ({apart}) * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: int, size: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     needed, _ = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct())
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, text):
-            owner, hashes, size = _sets(batch.column(text))
-            at = np.searchsorted(owner, np.arange(size + 1))
+            owner, hashes, rows = _sets(batch.column(text), size)
+            at = np.searchsorted(owner, np.arange(rows + 1))
             yield pa.record_batch({"id": batch.column(key), "held": pa.array(
-                [hashes[at[i]:at[i + 1]].tobytes() for i in range(size)], pa.binary())})
+                [hashes[at[i]:at[i + 1]].tobytes() for i in range(rows)], pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,10 +135,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: i
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT,
+                      size: int = SHINGLE) -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
-    A text of one or two words is one shingle.  A missing, empty or blank text
+    A text of fewer than ``size`` words is one shingle.  A missing, empty or blank text
     has none and links with nothing, not even another blank one.  ``key`` is a
     whole number and unique; rows that repeat an id are each returned, and the
     id links if one of its texts does.  Rows without an id are returned with
@@ -142,25 +149,25 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     named = docs.where(F.col(key).isNotNull())
 
     def measured(batch: pa.RecordBatch) -> np.ndarray:
-        hashes = _sets(batch.column(text))[1]
-        return hashes[_measured(hashes)]
+        hashes = _sets(batch.column(text), size)[1]
+        return hashes[_measured(hashes, percent)]
 
     seen = docs.sparkSession.sparkContext.broadcast(frequent_items(named, text, measured, levels=(2, FREQUENT + 1)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, text):
-            owner, hashes, size = _sets(batch.column(text))
-            sizes = np.bincount(owner, minlength=size)
+            owner, hashes, count = _sets(batch.column(text), size)
+            sizes = np.bincount(owner, minlength=count)
             ends = np.r_[0, np.cumsum(sizes)]
             total = [np.r_[np.uint64(0), np.cumsum(W.mix(hashes + np.uint64(k)))] for k in (1, 2)]
             bit = (W.mix(hashes) >> np.uint64(40)) % np.uint64(64 * PARITY_LONGS)
-            odd = np.bincount(owner * 64 * PARITY_LONGS + bit.astype(np.int64), minlength=size * 64 * PARITY_LONGS) % 2
+            odd = np.bincount(owner * 64 * PARITY_LONGS + bit.astype(np.int64), minlength=count * 64 * PARITY_LONGS) % 2
             parity = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
             yield pa.record_batch({
                 "id": batch.column(key), "n": sizes.astype(np.int64),
                 **{f"sum{k}": (x[ends[1:]] - x[ends[:-1]]).view(np.int64) for k, x in enumerate(total)},
-                "parity": _lists(np.repeat(np.arange(size), PARITY_LONGS), parity, size),
-                "keys": _lists(*_keys(owner, hashes, sizes, seen.value, percent), size)})
+                "parity": _lists(np.repeat(np.arange(count), PARITY_LONGS), parity, count),
+                "keys": _lists(*_keys(owner, hashes, sizes, seen.value, percent), count)})
 
     digests = checkpoint(docs.mapInArrow(digest, "id long, n long, sum0 long, sum1 long, parity array<long>, keys array<long>"))
     same = ["n", "sum0", "sum1"]
@@ -175,7 +182,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = checkpoint(rows.join(hubs, "key").select("key", "s", "hub"))
     to_hub = (shared.where("s.set <> hub.set").where(_may_link("s", "hub", percent))
               .select(F.least("s.set", "hub.set").alias("a"), F.greatest("s.set", "hub.set").alias("b")).distinct())
-    links = checkpoint(_verified(checkpoint(to_hub), docs, key, text, percent))
+    links = checkpoint(_verified(checkpoint(to_hub), docs, key, text, percent, size))
     found = components(links)
 
     placed = (shared.join(found, F.col("s.set") == F.col("node"), "left")
@@ -186,7 +193,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                    & _may_link("x.s", "y.s", percent))
             .select(F.least("x.s.set", "y.s.set").alias("a"), F.greatest("x.s.set", "y.s.set").alias("b")).distinct()
             .join(to_hub, ["a", "b"], "left_anti"))
-    more = _verified(checkpoint(rest), docs, key, text, percent)
+    more = _verified(checkpoint(rest), docs, key, text, percent, size)
     found = components(links.unionByName(more))
 
     placed = sets.join(found, F.col("set") == F.col("node"), "left").select(*same, F.coalesce("component", "set").alias("component"))
@@ -197,8 +204,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     F.when(F.col("id").isNotNull(), F.coalesce("least", "component", "id")).alias("component_id")))
 
 
-def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = NEAR_PERCENT,
+                      size: int = NEAR_SHINGLE) -> DataFrame:
     """The documents without those similar to one with a smaller id; of rows equal in id and text, one stays."""
-    groups = similar_documents(docs, key, text, percent)
+    groups = similar_documents(docs, key, text, percent, size)
     later = groups.where(F.col("component_id") < F.col(key)).select(F.col(key).alias("_id")).distinct()
     return docs.join(later, F.col(key) == F.col("_id"), "left_anti").dropDuplicates([key, text])

@@ -39,21 +39,22 @@ def test_passages_stay_in_the_first_document_only(docs):
     assert sum(n for _, _, n, _ in want) > 0
 
 
-def test_similar_documents_are_the_components_of_all_linked_pairs(docs):
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents_are_the_components_of_all_linked_pairs(docs, size, percent):
     sets = defaultdict(list)
     rows = docs.select("doc_id", "text").collect()
     for key, text in rows:
         words = split("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
-        sets[key].append(frozenset(zip(words, words[1:], words[2:])) if len(words) > 2 else frozenset([tuple(words)] if words else []))
+        sets[key].append(frozenset(zip(*(words[i:] for i in range(size)))) if len(words) >= size else frozenset([tuple(words)] if words else []))
     group = {key: key for key in sets if key is not None}
     for _ in group:
         for a in group:
             for b in group:
-                if group[a] != group[b] and any(x and 100 * len(x & y) >= 90 * len(x | y) for x in sets[a] for y in sets[b]):
+                if group[a] != group[b] and any(x and 100 * len(x & y) >= percent * len(x | y) for x in sets[a] for y in sets[b]):
                     low, high = sorted((group[a], group[b]))
                     group = {k: low if g == high else g for k, g in group.items()}
         break
-    got = similar.similar_documents(docs).collect()
+    got = similar.similar_documents(docs, percent=percent, size=size).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == group
     assert all(r.n_shingles in {len(s) for s in sets[r.doc_id]} for r in got)
