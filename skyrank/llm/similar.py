@@ -175,20 +175,26 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       .agg(F.min("id").alias("set"), F.count("*").alias("copies"),
                            F.min_by(F.struct("parity", "keys"), "id").alias("d")).select(*same, "set", "copies", "d.*"))
 
-    rows = sets.where("size(keys) > 0").select(
-        F.explode(F.array_distinct("keys")).alias("key"), F.struct("set", "n", "parity").alias("s"), "copies")
-    hubs = (rows.groupBy("key").agg(F.max_by("s", F.struct("copies", -F.col("s.set"))).alias("hub"), F.count("*").alias("members"))
+    # parities are as long as eight keys, so rows of keys go without and pairs fetch them
+    marks = sets.select("set", F.struct("set", "n", "parity").alias("s"))
+    rows = sets.where("size(keys) > 0").select(F.explode(F.array_distinct("keys")).alias("key"), "set", "n", "copies")
+    hubs = (rows.groupBy("key").agg(F.max_by(F.struct("set", "n"), F.struct("copies", -F.col("set"))).alias("hub"),
+                                    F.count("*").alias("members"))
             .where("members > 1").drop("members"))
-    shared = checkpoint(rows.join(hubs, "key").select("key", "s", "hub"))
-    to_hub = (shared.where("s.set <> hub.set").where(_may_link("s", "hub", percent))
-              .select(F.least("s.set", "hub.set").alias("a"), F.greatest("s.set", "hub.set").alias("b")).distinct())
-    links = checkpoint(_verified(checkpoint(to_hub), docs, key, text, percent, size))
+    shared = checkpoint(rows.join(hubs, "key").select("key", "set", "n", "hub"))
+    to_hub = checkpoint(
+        shared.where("set <> hub.set").where(f"least(n, hub.n) * 100 >= greatest(n, hub.n) * {percent}")
+        .select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
+        .join(marks.select(F.col("set").alias("a"), F.col("s").alias("x")), "a")
+        .join(marks.select(F.col("set").alias("b"), F.col("s").alias("y")), "b")
+        .where(_may_link("x", "y", percent)).select("a", "b"))
+    links = checkpoint(_verified(to_hub, docs, key, text, percent, size))
     found = components(links)
 
-    placed = (shared.join(found, F.col("s.set") == F.col("node"), "left")
-              .select("key", "s", F.coalesce("component", "s.set").alias("c")))
+    placed = (shared.join(found, F.col("set") == F.col("node"), "left")
+              .select("key", "set", F.coalesce("component", "set").alias("c")))
     split = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("key")
-    placed = checkpoint(placed.join(split, "key", "left_semi"))
+    placed = checkpoint(placed.join(split, "key", "left_semi")).join(marks, "set").select("key", "s", "c")
     rest = (placed.alias("x").join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.c") < F.col("y.c"))
                                    & _may_link("x.s", "y.s", percent))
             .select(F.least("x.s.set", "y.s.set").alias("a"), F.greatest("x.s.set", "y.s.set").alias("b")).distinct()
