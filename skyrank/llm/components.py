@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skyrank.sources.storage import checkpoint
 
+LINKS_PER_TASK = 200_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns ``a``, ``b``); component is its smallest node.
@@ -15,9 +17,12 @@ def components(links: DataFrame) -> DataFrame:
     first among larger neighbours, then among smaller ones.  The number of
     rounds grows with the logarithm of the longest chain.  A node of any degree
     costs one row per link: the smallest neighbour is a minimum, added up
-    before the shuffle.  Each round is checkpointed.
+    before the shuffle.  Each round is checkpointed, in few files when there
+    are few links.
     """
     links = checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    tasks = 1 + links.count() // LINKS_PER_TASK
+    links = links.coalesce(tasks)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -25,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
         down = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = (larger.join(down, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                    .unionByName(down.select("a", F.col("m").alias("b"))).distinct())
-        after = checkpoint(smaller)
+        after = checkpoint(smaller.coalesce(tasks))
         if _same(links, after):
             roots = after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             return after.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -213,6 +213,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = NEAR_PERCENT,
                       size: int = NEAR_SHINGLE) -> DataFrame:
     """The documents without those similar to one with a smaller id; of rows equal in id and text, one stays."""
-    groups = similar_documents(docs, key, text, percent, size)
-    later = groups.where(F.col("component_id") < F.col(key)).select(F.col(key).alias("_id")).distinct()
-    return docs.join(later, F.col(key) == F.col("_id"), "left_anti").dropDuplicates([key, text])
+    groups = checkpoint(similar_documents(docs, key, text, percent, size))
+    later, _ = bounded_broadcast(groups.where(F.col("component_id") < F.col(key)).select(F.col(key).alias("_id")).distinct())
+    repeated, _ = bounded_broadcast(groups.groupBy(F.col(key).alias("_id")).agg(F.count("*").alias("_times"))
+                                    .where("_times > 1").select("_id"))
+    kept = docs.join(later, F.col(key) == F.col("_id"), "left_anti")
+    same_id = F.col(key).eqNullSafe(F.col("_id"))
+    # only rows that share an id are compared, so the other texts are not shuffled
+    return (kept.join(repeated, same_id, "left_anti")
+            .unionByName(kept.join(repeated, same_id, "left_semi").dropDuplicates([key, text])))

@@ -61,6 +61,13 @@ def test_similar_documents_are_the_components_of_all_linked_pairs(docs, size, pe
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_one_document_of_each_group_stays(docs):
+    groups = {(r.doc_id, r.component_id) for r in similar.similar_documents(docs, percent=80, size=5).collect()}
+    want = {(r.doc_id, r.text) for r in docs.collect() if r.doc_id is None or (r.doc_id, r.doc_id) in groups}
+    got = [(r.doc_id, r.text) for r in similar.one_of_each_group(docs).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_shards_move_rows_only_into_the_new_one(docs):
     got = sharding.assign_shards(docs, "doc_id", 5).toPandas()
     assert len(got) == docs.count()
