@@ -19,6 +19,7 @@ import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -44,47 +45,106 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "head"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsor", "sponsored", "promo", "cookie", "cookies",
                "consent", "notice", "notices", "sidebar", "comment", "comments", "replies", "menu", "nav", "navbar", "navigation",
-               "breadcrumb", "breadcrumbs", "share", "social", "related", "newsletter", "subscribe", "popup", "modal", "footer"}
+               "breadcrumb", "breadcrumbs", "share", "social", "related", "newsletter", "subscribe", "popup", "modal", "footer",
+               "cookie-notice", "cookie-banner", "cookie-consent", "ad-banner", "ad-container", "comment-list", "comments-area",
+               "main-menu", "main-navigation", "share-buttons", "social-share", "related-posts", "site-footer", "widget-area"}
 MOST = 0.5
 
 
-def _is_aside(tag: str, names: set[str], within: list[tuple[str, bool, str]]) -> bool:
+@dataclass
+class Element:
+    """An open or closed element of a page; ``aside`` if its name says that it holds no main text."""
+
+    tag: str
+    parent: Element | None
+    aside: bool
+    core: str
+    path: str
+    size: int = 0
+
+    def line(self) -> Iterator[Element]:
+        """The element and all that enclose it."""
+        at = self
+        while at:
+            yield at
+            at = at.parent
+
+
+@dataclass
+class Block:
+    text: str
+    path: str
+    linked: bool
+
+
+def _is_aside(tag: str, names: set[str], outer: Element | None) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
     if tag == "header" or "header" in names:  # the heading of an article belongs to it
-        return not any(t in ("article", "main") for t, _, _ in within)
+        return not (outer and any(x.core in ("article", "main") for x in outer.line()))
     return tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)
 
 
-def page_blocks(page: str) -> tuple[Counter, list[tuple[str, str]]]:
-    """How often each container path occurs, and (path, text) of every block of text outside asides, in page order."""
+def _free_article(elements: list[Element]) -> str:
+    """Let no aside enclose the page's main element, article or, without both, headline; return which of them the page has."""
+    within = None
+    kind = ""
+    for core in ("main", "article", "h1"):
+        found = [x for x in elements if x.core == core and x.size and (within is None or within in x.line())]
+        if not found or core == "h1" and kind:
+            continue
+        # teasers and comments can be articles too, but stand in more asides than the page's own; a form or a
+        # name can span the page, the elements made for asides do not
+        within = min(found, key=lambda x: (sum(y.aside * (1 + (y.tag in ASIDE_TAGS - {"form"})) for y in x.line()), -x.size))
+        kind = kind or core
+        for x in within.line():
+            if core != "h1" or x.tag not in ("head", "header", "nav", "footer", "aside"):
+                x.aside = False
+    return kind
+
+
+def page_blocks(page: str) -> tuple[Counter, list[Block]]:
+    """How often each container path occurs, and the blocks of the article, in page order, without asides."""
     paths: Counter = Counter()
-    found: list[tuple[str, str]] = []
-    stack: list[tuple[str, bool, str]] = []  # tag, in an aside, container path
+    elements: list[Element] = []
+    found: list[tuple[Element | None, str, bool]] = []
+    stack: list[Element] = []
     held: list[str] = []
+    plain = False  # whether the open block has text outside links
+
+    def hold(text: str) -> None:
+        nonlocal plain
+        held.append(text)
+        plain = plain or not text.isspace() and text != "" and not any(x.tag == "a" for x in stack)
 
     def close_block() -> None:
+        nonlocal plain
         text = " ".join(entities.unescape("".join(held)).split())
         held.clear()
         if text:
-            found.append((stack[-1][2] if stack else "", text))
+            found.append((stack[-1] if stack else None, text, not plain))
+            for x in stack:
+                x.size += len(text)
+        plain = False
 
     def leave(depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in stack[depth:]):
+        if any(x.tag in BLOCKS for x in stack[depth:]):
             close_block()
         del stack[depth:]
 
     at = 0
     for token in TOKEN.finditer(page):
-        if not (stack and stack[-1][1]):
-            held.append(page[at:token.start()])
+        if token.start() > at:
+            hold(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
+                if stack[depth].aside:
+                    close_block()
                 leave(depth)
             elif tag in BLOCKS:
                 close_block()
@@ -94,25 +154,36 @@ def page_blocks(page: str) -> tuple[Counter, list[tuple[str, str]]]:
         if tag in BLOCKS:
             close_block()
             for i in range(len(stack) - 1, -1, -1):  # a new block ends an open paragraph, a new item the one before
-                if stack[i][0] == "p" or stack[i][0] == tag == "li":
+                if stack[i].tag == "p" or stack[i].tag == tag == "li":
                     leave(i)
                     break
-                if stack[i][0] in BLOCKS:
+                if stack[i].tag in BLOCKS:
                     break
         if tag in VOID:
             continue
-        names = {x for groups in NAMED.findall(token["attributes"]) for x in re.split(r"[^a-z]+", "".join(groups).lower())}
-        outer = stack[-1] if stack else ("", False, "")
-        aside = outer[1] or _is_aside(tag, names, stack)
-        path = outer[2]
-        if tag in CONTAINERS and not aside:
-            path = f"{path}/{tag}" + "".join(f".{x}" for x in sorted(names - {""}))
+        names = {x for groups in NAMED.findall(token["attributes"]) for x in "".join(groups).lower().split()}
+        outer = stack[-1] if stack else None
+        aside = _is_aside(tag, names, outer)
+        if aside:
+            close_block()
+        path = outer.path if outer else ""
+        if tag in CONTAINERS:  # numbers in names differ from page to page
+            path = f"{path}/{tag}" + "".join(f".{x}" for x in sorted({re.sub(r"[^a-z]+", "-", x).strip("-") for x in names} - {""}))
             paths[path] += 1
-        stack.append((tag, aside, path))
-    if not (stack and stack[-1][1]):
-        held.append(page[at:])
+        stack.append(Element(tag, outer, aside, tag if tag in ("main", "article", "h1") else "main" if "main" in names and "role" in token["attributes"].lower() else "", path))
+        elements.append(stack[-1])
+    if at < len(page):
+        hold(page[at:])
     close_block()
-    return paths, found
+
+    kind = _free_article(elements)
+    free = [(x, Block(text, x.path if x else "", linked)) for x, text, linked in found if not (x and any(y.aside for y in x.line()))]
+    if kind in ("main", "article"):  # a headline and a lead can stand before the element
+        inside = [any(y.core == kind for y in x.line()) if x else False for x, _ in free]
+        first = inside.index(True) if True in inside else 0
+        start = next((i for i in range(first) if free[i][0] and any(y.tag == "h1" for y in free[i][0].line())), first)
+        free = [x for i, x in enumerate(free) if inside[i] or start <= i < first]
+    return paths, [x for _, x in free]
 
 
 def _inside(path: str, slot: str) -> bool:
@@ -130,9 +201,10 @@ def main_slots(pages: DataFrame, host: str = "host", html: str = "html") -> Data
             for site, page, known in zip(batch.column(host).to_pylist(), batch.column(html).to_pylist(), pages):
                 paths, blocks = page_blocks(page or "")
                 size = Counter()
-                for path, text in blocks:
+                for block in blocks:
+                    path = block.path
                     while path:
-                        size[path] += len(text)
+                        size[path] += len(block.text)
                         path = path.rpartition("/")[0]
                 rows += [(site, path, n, size[path], int(known)) for path, n in paths.items()]
             sites, paths, counts, sizes, known = zip(*rows) if rows else ([],) * 5
@@ -169,8 +241,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
             texts = []
             for page, slot in zip(batch.column(html).to_pylist(), batch.column("_slot").to_pylist()):
                 _, blocks = page_blocks(page or "")
-                main = [text for path, text in blocks if slot and _inside(path, slot)]
-                texts.append("\n\n".join(main or [text for _, text in blocks]))
+                main = [x.text for x in blocks if slot and _inside(x.path, slot)]
+                texts.append("\n\n".join(main or [x.text for x in blocks]))
             yield pa.record_batch({n: batch.column(n) for n in names} | {"text": pa.array(texts, pa.string())})
 
     placed = pages.withColumn("_host", site).join(slots.select(F.col("host").alias("_host"), F.col("slot").alias("_slot")), "_host", "left")

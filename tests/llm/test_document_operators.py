@@ -178,6 +178,20 @@ def test_main_text_without_menus_and_notices(spark):
     assert got == {i: f"Head & line\n\none two three\n\nfour {i}" for i in range(5)} | {5: "", 6: "plain <text", 7: "a b\n\nc"}
 
 
+def texts_of(spark, pages):
+    rows = spark.createDataFrame([(i, "http://a.example/x", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extraction.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("around", [
+    "<div class='content has-sidebar'>{}</div>", "<form id='aspnetForm'><nav>menu</nav>{}</form>", "<div class='sidebar'>{}</div>"])
+def test_what_encloses_the_article_is_no_aside(spark, around):
+    # made-up pages
+    pages = [f"<body>{around.format(f'<article><p>text {i}</p></article>')}<aside><article>teaser {i}, longer than the text</article></aside>"
+             for i in range(4)]
+    assert texts_of(spark, pages) == [f"text {i}" for i in range(4)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, label int")
