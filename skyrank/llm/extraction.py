@@ -1,16 +1,15 @@
 """The main text of web pages, found through the template that pages of one host share.
 
-1. Every page lists its structural tokens: the paths of its containers, such as
-   ``html/body/article``.  A token's occurrence vector says how often it occurs
-   on each page of the host.  Tokens with equal vectors form an equivalence
-   class; vectors are compared by a hash that adds up over pages, so no page
-   has to meet another one.
-2. Classes that occur on most pages and once a page are the host's template.
-   Their tokens are paths, so they nest by themselves.  The slot for the main
-   text is the innermost template container that holds most of the text
-   outside menus, notices and the like.
-3. Every page gives up what stands in that slot.  A page that lacks the slot
-   gives all its text outside menus, notices and the like.
+1. Every page lists its tokens: the paths of its containers, such as
+   ``html/body/article``, and its blocks of text.  A token's occurrence vector
+   says how often it occurs on each distinct page of the host.  Tokens with
+   equal vectors form an equivalence class; vectors are compared by hashes that
+   add up over pages, so no page has to meet another one.
+2. Classes that occur on most pages are the host's template.  Their texts are
+   removed; their containers bound the slots that pages fill.
+3. The main text stands in the smallest template container that encloses all
+   other blocks of the article: headline, lead and every section.  Menus,
+   notices and the like are left out, unless they enclose the article itself.
 """
 
 from __future__ import annotations
@@ -18,12 +17,12 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +48,8 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "spo
                "cookie-notice", "cookie-banner", "cookie-consent", "ad-banner", "ad-container", "comment-list", "comments-area",
                "main-menu", "main-navigation", "share-buttons", "social-share", "related-posts", "site-footer", "widget-area"}
 MOST = 0.5
+# on fewer distinct pages, what they share may as well be their subject
+LEAST_PAGES = 3
 
 
 @dataclass
@@ -186,42 +187,61 @@ def page_blocks(page: str) -> tuple[Counter, list[Block]]:
     return paths, [x for _, x in free]
 
 
-def _inside(path: str, slot: str) -> bool:
-    return path == slot or path.startswith(slot + "/")
+def _hashes(tokens: list[str]) -> np.ndarray:
+    t = W.texts(pa.array(tokens, pa.string()))
+    return W.span_hashes(t.data, t.offset[:-1], t.offset[1:]).view(np.int64)
+
 
+def _tokens(paths: Iterable[str], blocks: list[Block]) -> np.ndarray:
+    """Hashes of the container paths, then of the blocks' texts."""
+    return _hashes([*(f"<{x}" for x in paths), *(f">{x.text}" for x in blocks)])
 
-def main_slots(pages: DataFrame, host: str = "host", html: str = "html") -> DataFrame:
-    """(host, slot): the container path of the main text in each host's template."""
+
+def host_templates(pages: DataFrame, host: str = "host", html: str = "html") -> DataFrame:
+    """(host, template): the hashes of all tokens in each host's template."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, html):
-            rows = []
-            whole = W.texts(batch.column(html))
-            pages = W.span_hashes(whole.data, whole.offset[:-1], whole.offset[1:])
-            for site, page, known in zip(batch.column(host).to_pylist(), batch.column(html).to_pylist(), pages):
+            sites, found, counts, known = [], [], [], []
+            for site, page in zip(batch.column(host).to_pylist(), batch.column(html).to_pylist()):
                 paths, blocks = page_blocks(page or "")
-                size = Counter()
-                for block in blocks:
-                    path = block.path
-                    while path:
-                        size[path] += len(block.text)
-                        path = path.rpartition("/")[0]
-                rows += [(site, path, n, size[path], int(known)) for path, n in paths.items()]
-            sites, paths, counts, sizes, known = zip(*rows) if rows else ([],) * 5
-            vector = W.mix(np.array(known, np.uint64) + np.array(counts, np.uint64)).view(np.int64)
-            yield pa.record_batch([pa.array(sites, pa.string()), pa.array(paths, pa.string()), pa.array(vector),
-                                   *[pa.array(x, pa.int64()) for x in (np.equal(counts, 1).astype(np.int64), sizes)]],
-                                  ["host", "token", "vector", "once", "size"])
-
-    seen = (pages.select(host, html).mapInArrow(tokens, "host string, token string, vector long, once long, size long")
-            .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.count("*").alias("pages"), F.sum("once").alias("once"), F.sum("size").alias("size")))
-    classes = seen.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.min("once").alias("once"), F.collect_list(
-        F.struct(F.size(F.split("token", "/")).alias("depth"), "size", "token")).alias("tokens"))
-    site = Window.partitionBy("host")
-    template = (classes.withColumn("all_pages", F.max("pages").over(site)).where((F.col("once") >= MOST * F.col("all_pages")))
-                .select("host", F.inline("tokens")).withColumn("all_text", F.max("size").over(site)))
-    return (template.where(F.col("size") > MOST * F.col("all_text")).groupBy("host")
-            .agg(F.max_by("token", F.struct("depth", "size", "token")).alias("slot")))
+                if not blocks:
+                    continue
+                token, at, times = np.unique(_tokens(paths, blocks), return_index=True, return_counts=True)
+                count = np.r_[np.array(list(paths.values()), np.int64), np.ones(len(blocks), np.int64)][at]
+                sites += [site] * len(token)
+                found.append(token)
+                counts.append(np.maximum(count, times))
+                # pages with the same text are one page, whatever menus and notices stand around it
+                known.append(np.repeat(_hashes(["\n".join(x.text for x in blocks)]), len(token)))
+            if sites:
+                yield pa.record_batch([pa.array(sites, pa.string()), *[pa.array(np.concatenate(x)) for x in (found, known, counts)]],
+                                      ["host", "token", "page", "times"])
+
+    each = (pages.select(host, html).mapInArrow(tokens, "host string, token long, page long, times long")
+            .groupBy("host", "token", "page").agg(F.max("times").alias("times")))
+    place = F.xxhash64("page", "times")
+    # halves of the hash, as whole ones would exceed a long when added up
+    seen = each.groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum(place.bitwiseAND(0xFFFFFFFF)).alias("low"),
+                                             F.sum(F.shiftrightunsigned(place, 32)).alias("high"))
+    sites = each.groupBy("host", "page").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("all_pages"))
+    often = seen.where(F.col("pages") >= LEAST_PAGES).join(sites, "host").where(F.col("pages") > MOST * F.col("all_pages"))
+    classes = often.groupBy("host", "low", "high").agg(F.collect_list("token").alias("tokens"))
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+
+
+def _inside(path: str, slot: str) -> bool:
+    return path == slot or path.startswith(slot + "/")
+
+
+def main_text(page: str, template: set[int]) -> str:
+    """The blocks in the slot of a page's main text, joined by empty lines."""
+    paths, blocks = page_blocks(page)
+    tokens = _tokens(paths, blocks).tolist()
+    own = [x for x, token in zip(blocks, tokens[len(paths):]) if token not in template]
+    if sum(len(x.text) for x in own) <= (1 - MOST) * sum(len(x.text) for x in blocks):  # near copies of one page, no filled template
+        return "\n\n".join(x.text for x in blocks)
+    return "\n\n".join(x.text for x in own)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -234,16 +254,13 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     pages = pages.drop("text")
     names = pages.columns
     site = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    slots, _ = bounded_broadcast(main_slots(pages.select(site.alias("host"), html), "host", html))
+    templates, _ = bounded_broadcast(host_templates(pages.select(site.alias("host"), html), "host", html))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, html):
-            texts = []
-            for page, slot in zip(batch.column(html).to_pylist(), batch.column("_slot").to_pylist()):
-                _, blocks = page_blocks(page or "")
-                main = [x.text for x in blocks if slot and _inside(x.path, slot)]
-                texts.append("\n\n".join(main or [x.text for x in blocks]))
+            texts = [main_text(page or "", set(template or ())) for page, template
+                     in zip(batch.column(html).to_pylist(), batch.column("_template").to_pylist())]
             yield pa.record_batch({n: batch.column(n) for n in names} | {"text": pa.array(texts, pa.string())})
 
-    placed = pages.withColumn("_host", site).join(slots.select(F.col("host").alias("_host"), F.col("slot").alias("_slot")), "_host", "left")
-    return placed.select(*names, "_slot").mapInArrow(extract, T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())]))
+    placed = pages.withColumn("_host", site).join(templates.select(F.col("host").alias("_host"), F.col("template").alias("_template")), "_host", "left")
+    return placed.select(*names, "_template").mapInArrow(extract, T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())]))

@@ -192,6 +192,13 @@ def test_what_encloses_the_article_is_no_aside(spark, around):
     assert texts_of(spark, pages) == [f"text {i}" for i in range(4)]
 
 
+def test_lines_that_a_host_repeats_are_template_even_if_pages_have_copies(spark):
+    # made-up pages
+    pages = [f"<body><article><p>text {i} in words of its own</p><div class='box-x'>Read our magazine</div><p>end {i}</p></article>" for i in range(4)]
+    assert texts_of(spark, pages * 2) == [f"text {i} in words of its own\n\nend {i}" for i in range(4)] * 2
+    assert texts_of(spark, pages[:1] * 9 + pages[1:])[0] == "text 0 in words of its own\n\nend 0"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, label int")
