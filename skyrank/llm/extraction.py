@@ -241,7 +241,11 @@ def main_text(page: str, template: set[int]) -> str:
     own = [x for x, token in zip(blocks, tokens[len(paths):]) if token not in template]
     if sum(len(x.text) for x in own) <= (1 - MOST) * sum(len(x.text) for x in blocks):  # near copies of one page, no filled template
         return "\n\n".join(x.text for x in blocks)
-    return "\n\n".join(x.text for x in own)
+    # lists of links beside the article are no part of it
+    prose = [x.path for x in own if not x.linked] or [x.path for x in own]
+    slots = [path for path, token in zip(paths, tokens) if token in template and all(_inside(x, path) for x in set(prose))]
+    slot = max(slots, key=len, default="")
+    return "\n\n".join(x.text for x in own if not slot or _inside(x.path, slot))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

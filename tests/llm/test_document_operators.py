@@ -192,6 +192,14 @@ def test_what_encloses_the_article_is_no_aside(spark, around):
     assert texts_of(spark, pages) == [f"text {i}" for i in range(4)]
 
 
+def test_headline_lead_and_all_sections_belong_to_the_main_text(spark):
+    # made-up pages
+    pages = [f"<body><h1>Head {i}</h1><p>lead {i}</p><article><h2>Sub {i}</h2><div class='entry-content'><p>{'long ' * 60}{i}</p></div>"
+             f"<section><p>{'short ' * 30}{i}</p></section></article>" for i in range(4)]
+    assert texts_of(spark, pages) == [
+        f"Head {i}\n\nlead {i}\n\nSub {i}\n\n{'long ' * 60}{i}\n\n{'short ' * 30}{i}" for i in range(4)]
+
+
 def test_lines_that_a_host_repeats_are_template_even_if_pages_have_copies(spark):
     # made-up pages
     pages = [f"<body><article><p>text {i} in words of its own</p><div class='box-x'>Read our magazine</div><p>end {i}</p></article>" for i in range(4)]
