@@ -166,6 +166,18 @@ def test_licences_are_found_with_their_place(spark):
     assert got == {(1, "Apache-2.0", 3), (3, "GPL-3.0", 503), (None, "MIT", 0)}
 
 
+@pytest.mark.parametrize(("statement", "name"), [
+    ("The code is licensed under the MIT License.", "MIT"), ("distributed under the terms of the GNU Lesser General Public License", "LGPL"),
+    ("This is available under the GNU Affero General Public License v3", "AGPL-3.0"), ("published under an ISC license", "ISC"),
+    ("Text: Creative Commons Attribution 4.0 International", "CC-BY-4.0"), ("dedicated to all under CC0 1.0", "CC0-1.0"),
+    ("free and unencumbered software released into the public domain", "Unlicense"), ("made available under the GNU General Public License", "GPL"),
+    ("shared under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0"), ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("You can use it under the 3-clause BSD license", "BSD-3-Clause"), ("They work under the license of the city", None)])
+def test_usual_wordings_name_one_licence(spark, statement, name):
+    rows = spark.createDataFrame([(1, f"Some words before. {statement} Some words after.", "s", None)], SCHEMA)
+    assert [r.license for r in licenses.scan_licenses(rows).collect()] == [name] * (name is not None)
+
+
 def test_main_text_without_menus_and_notices(spark):
     # made-up pages
     page = ("<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><a>menu</a></nav>"
