@@ -2,9 +2,9 @@
 
 Hierarchical best fit.  Every partition packs its own pieces, largest first,
 each into the fullest sequence with room for it.  Nearly full sequences are
-done.  The others go to fewer, joined partitions, where they are items of the
-next best-fit round, until one partition is left.  A task never holds more than
-``GROUP`` items.
+done.  The others are dealt anew, as items of the next best-fit round, until one
+task holds them all or a round hardly joins any.  A task never holds many more
+than ``GROUP`` items.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from skyrank.sources.storage import checkpoint
 SEQUENCE = 2048
 GROUP = 50_000
 NEARLY_FULL = 0.995
-FAN_IN = 8
+# rounds go on while they lower the number of open sequences by this share
+LEAST_GAIN = 0.05
 END = 0
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -134,16 +135,15 @@ def pack(items: DataFrame, length: str = "length", size: int = SEQUENCE) -> Data
 
     done = []
     open_bins, n = bins, items.count()
-    partitions = -(-n // GROUP)
     while n:
-        packed = checkpoint(open_bins.repartition(partitions).mapInArrow(pack_group, schema))
-        if partitions == 1:
-            done.append(packed)
-            break
+        before = n
+        packed = checkpoint(open_bins.repartition(-(-n // GROUP)).mapInArrow(pack_group, schema))
         done.append(packed.where(F.col("used") >= NEARLY_FULL * size))
         open_bins = packed.where(F.col("used") < NEARLY_FULL * size)
         n = open_bins.count()
-        partitions = min(-(-n // GROUP), -(-partitions // FAN_IN))
+        if before <= GROUP or n > (1 - LEAST_GAIN) * before:  # what is left does not fit together
+            done.append(open_bins)
+            break
     full = done[0] if done else bins
     for more in done[1:]:
         full = full.unionByName(more)

@@ -133,6 +133,16 @@ def test_packed_pieces_restore_every_document(docs, monkeypatch):
     assert got.sequence_id.nunique() <= -(-want // packing.SEQUENCE) + 6
 
 
+def test_sequences_that_do_not_fit_together_stay_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 40)
+    items = spark.range(800).selectExpr("id", "1100 + id AS length")
+    asked, deal = [], type(items).repartition
+    monkeypatch.setattr(type(items), "repartition", lambda self, n, *cols: asked.append(n) or deal(self, n, *cols))
+    got = packing.pack(items).toPandas()
+    assert len(got) == got.sequence_id.nunique() == 800 and (got.offset == 0).all()
+    assert min(asked) >= 10
+
+
 def test_ids_are_those_of_the_published_tokenizer():
     from tokenizers import Tokenizer
 
