@@ -89,16 +89,13 @@ def _features(t: W.Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Texts under SHORT bytes have few windows or none, so one in SMALL_SHARE of
     their SMALL-byte windows counts too, chosen by hash, and the whole text.
+    So it is with longer texts where most windows are equally rare and their
+    votes scatter, as in a row of dashes; there every SMALL-byte window counts.
     """
     size = np.diff(t.offset)
-    short = np.flatnonzero((size > 0) & (size < SHORT))
-    many = np.maximum(size[short] - SMALL + 1, 0)
-    owner = np.repeat(short, many)
-    start = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many) + t.offset[owner]
-    some = W.span_hashes(t.data, start, start + SMALL) % np.uint64(SMALL_SHARE) == 0
-    owner, start = np.r_[owner[some], short], np.r_[start[some], t.offset[short]]
-    end = np.r_[start[:len(start) - len(short)] + SMALL, t.offset[short + 1]]
     inside = _windows(t)
+    text = found = np.zeros(0, np.int64)
+    scattered = size >= SHORT
     if len(inside):
         place = np.arange(len(inside))
         rarest = np.where(inside, ranks[_levels(t.data)], LEVELS + 1) << 32 | place
@@ -110,7 +107,15 @@ def _features(t: W.Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chosen = rarest & 0xFFFFFFFF
         votes = np.bincount(chosen[inside & (text[chosen] == text)], minlength=len(inside))
         found = np.flatnonzero(votes >= VOTES)
-        owner, start, end = np.r_[owner, text[found]], np.r_[start, found], np.r_[end, found + WINDOW]
+        scattered &= 2 * np.bincount(text[found], votes[found], len(size)) < size - WINDOW
+        text = text[found]
+    short = np.flatnonzero((size > 0) & (size < SHORT) | scattered)
+    many = np.maximum(size[short] - SMALL + 1, 0)
+    owner = np.repeat(short, many)
+    start = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many) + t.offset[owner]
+    some = scattered[owner] | (W.span_hashes(t.data, start, start + SMALL) % np.uint64(SMALL_SHARE) == 0)
+    owner, start = np.r_[owner[some], short, text], np.r_[start[some], t.offset[short], found]
+    end = np.r_[start[:some.sum()] + SMALL, t.offset[short + 1], found + WINDOW]
     order = np.argsort(owner, kind="stable")
     return owner[order], W.span_hashes(t.data, start[order], end[order])
 

@@ -166,6 +166,16 @@ def test_fingerprints_tell_edited_from_other_texts(docs):
     assert fingerprints.likeness(x, empty) == 0 and fingerprints.likeness(empty, empty) == 1
 
 
+def test_uniform_long_texts_have_fingerprints():
+    import pyarrow as pa
+
+    ranks = np.arange(fingerprints.LEVELS + 1)
+    for text, other in (("-" * 2000, "ha " * 700), ("ha " * 700, "-" * 2000)):
+        x, edited, y, empty = fingerprints.fingerprints(pa.array([text, text[:900] + "!" + text[900:], other, ""]), ranks)
+        assert len(x) and fingerprints.likeness(x, empty) == 0 and fingerprints.likeness(x, y) < 0.2
+        assert fingerprints.likeness(x, edited) > fingerprints.likeness(x, y)
+
+
 def test_licences_are_found_with_their_place(spark):
     # made-up texts around public licence notices
     rows = spark.createDataFrame([
