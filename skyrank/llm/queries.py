@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrank.llm import extraction, licenses, mixing, packing, rules, sharding, similar, substrings, toxicity
+from skyrank.llm import (extraction, fill_middle, licenses, mixing, packing, rules, sharding, similar, substrings, token_counts,
+                         toxicity)
 from skyrank.sources.tables import read_table
 
 SHARDS = 24
+CONTEXT = 1024
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = extraction.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for training to fill in its middle, and what comes of turning that back."""
+    texts = fill_middle.fill_in_middle(documents(spark, data_dir).select("doc_id", "text"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and token count of every document, and whether it exceeds ``CONTEXT`` tokens."""
+    counts = token_counts.count_tokens(documents(spark, data_dir), "$TOKENIZER_DIR/byte_bpe_50k.tiktoken")
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
