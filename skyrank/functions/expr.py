@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_DAYS = r"^\s*\d{1,4}\.(?=\d+:\d+:\d+)"
 
 
 def as_col(c: str | Column) -> Column:
@@ -86,11 +87,25 @@ def parse_duration(c: str | Column, null_value: int = -1) -> Column:
     return F.coalesce(seconds.try_cast("int"), F.lit(0))  # more seconds than an int holds are junk too
 
 
+def duration_parses(c: str | Column) -> Column:
+    """True when a duration text has one of the recognised shapes, days in front included."""
+    c = F.regexp_replace(as_col(c), _DAYS, "")
+    int_part = r"\s*[+-]?[0-9]+\s*"
+    shaped = c.rlike(f"^{int_part}:{int_part}:{int_part}$") | c.rlike(f"^{int_part}:{int_part}$")
+    number = (~c.contains(":")) & F.trim(c).try_cast("double").isNotNull() & ~F.isnan(F.trim(c).try_cast("double"))
+    return c.isNotNull() & (shaped | number)
+
+
+def readable_duration(c: str | Column) -> Column:
+    """Like :func:`whole_duration`; null for text of no known shape."""
+    return F.when(duration_parses(c), whole_duration(c))
+
+
 def whole_duration(c: str | Column) -> Column:
     """Like :func:`parse_duration`, with the days of ``D.HH:MM:SS`` texts counted."""
     c = as_col(c)
     days = F.regexp_extract(c, r"^\s*(\d{1,4})\.(?=\d+:\d+:\d+)", 1).try_cast("int")
-    time = F.regexp_replace(c, r"^\s*\d{1,4}\.(?=\d+:\d+:\d+)", "")
+    time = F.regexp_replace(c, _DAYS, "")
     return parse_duration(time) + F.coalesce(days, F.lit(0)) * 86400
 
 

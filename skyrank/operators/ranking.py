@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyrank.functions.expr import parse_duration, pct_rank, seeded_unit
+from skyrank.functions.expr import parse_duration, pct_rank, readable_duration, seeded_unit
 
 KEY = "ranker_id"
 ID = "Id"
@@ -68,8 +68,7 @@ def random_rank(options: DataFrame, seed: int = 4201, key: str = KEY, id_col: st
 def baseline_rank(raw: DataFrame, key: str = KEY, id_col: str = ID) -> DataFrame:
     """Rule baselines over distinct options: price, leg-0 duration, departure time, weighted sum."""
     d = distinct_options(raw.select(id_col, key, "totalPrice", "legs0_duration", "legs0_departureAt"), key, id_col)
-    dur = parse_duration(F.col("legs0_duration"))
-    d = d.withColumn("_dur", F.when(dur != -1, dur))
+    d = d.withColumn("_dur", readable_duration("legs0_duration"))
     weighted = 0.7 * pct_rank(F.col("totalPrice"), key) + 0.3 * pct_rank(F.col("_dur"), key)
     d = d.withColumn("_w", weighted)
     return d.select(id_col, key,

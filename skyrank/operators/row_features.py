@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.functions.expr import (
-    first_match, flag, parse_duration, parse_time, right_closed_code,
+    first_match, flag, parse_time, readable_duration, right_closed_code,
 )
 
 LEGS = (0, 1)
@@ -414,25 +414,14 @@ def baggage_features(raw: DataFrame) -> DataFrame:
     return _keep(raw, baggage_columns())
 
 
-def duration_parses(c: Column) -> Column:
-    """True when a duration text has one of the recognised shapes."""
-    int_part = r"\s*[+-]?[0-9]+\s*"
-    shaped = c.rlike(f"^{int_part}:{int_part}:{int_part}$") | c.rlike(f"^{int_part}:{int_part}$")
-    number = (~c.contains(":")) & F.trim(c).try_cast("double").isNotNull() & ~F.isnan(F.trim(c).try_cast("double"))
-    return c.isNotNull() & (shaped | number)
-
-
 def layover_columns() -> list[Column]:
-    flights = [F.col(slot(0, k, "duration")) for k in SLOTS]
-    present = sum(f.isNotNull().cast("int") for f in flights)
-    all_parse = F.lit(True)
-    for f in flights:
-        all_parse = all_parse & (f.isNull() | duration_parses(f))
-    flown = sum(F.when(f.isNotNull(), parse_duration(f, 0)).otherwise(0) for f in flights)
-    layover = (parse_duration(F.col("legs0_duration")) - flown) / 3600.0
+    flown = [F.col(slot(0, k, "flightNumber")).isNotNull() for k in SLOTS]
+    in_air = sum(F.when(f, readable_duration(F.col(slot(0, k, "duration")))).otherwise(0) for k, f in zip(SLOTS, flown))
+    layover = (readable_duration(F.col("legs0_duration")) - in_air) / 3600.0
+    several = sum(f.cast("int") for f in flown) > 1
     h = F.hour(parse_time(F.col("legs0_departureAt")))
     return [
-        F.when((present > 1) & all_parse, layover).otherwise(F.lit(0.0)).alias("layover_hours"),
+        F.coalesce(F.when(several, layover), F.lit(0.0)).alias("layover_hours"),
         first_match([(h < 6, 0), (h < 12, 1), (h < 18, 2)], F.when(h.isNotNull(), 3)).cast("int")
         .alias("time_category"),
         F.when(h.isNotNull(), flag((h >= 22) | (h <= 5))).alias("red_eye"),

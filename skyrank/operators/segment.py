@@ -10,15 +10,15 @@
 
 The session table comes from one ``groupBy`` on the session key (map-side
 combined); the quartiles are one aggregate over that table and are joined as a
-one-row broadcast.  Options are attached to their session with one join on
-the key.
+one-row broadcast.  Options get the columns of their session from windows on
+the key, so a wide table is shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,31 +64,42 @@ def classify_sessions(df: DataFrame, data_type: str, key: str = KEY) -> DataFram
                       "n_options")
 
 
-def attach_segments(df: DataFrame, sessions: DataFrame, key: str = KEY) -> DataFrame:
-    """Options with their session's segment columns appended (every option kept)."""
-    seg = sessions.select(key, *PARTITIONS)
-    return df.join(seg, key, "inner").select(*df.columns, *PARTITIONS)
-
-
-def segment(df: DataFrame, data_type: str, key: str = KEY) -> tuple[DataFrame, DataFrame]:
-    """Segment a table of options; returns (options with segment columns, session classes)."""
-    sessions = classify_sessions(df, data_type, key)
-    return attach_segments(df, sessions, key), sessions
+def with_segments(df: DataFrame, data_type: str, key: str = KEY) -> DataFrame:
+    """Options with their session's segment columns, in one shuffle of the table on the session key."""
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    q = sizes.agg(F.percentile("n", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))  # one row
+    session = Window.partitionBy(key)
+    rows = df.withColumns({"_level": F.max(row_level(df)).over(session).cast("int"), "_n": F.count(F.lit(1)).over(session)})
+    return rows.crossJoin(F.broadcast(q)).select(
+        *df.columns, F.lit(data_type).alias("data_type"), F.col("_level").alias("segment_level"),
+        size_class(F.col("_n"), F.col("_q")[0], F.col("_q")[1]).alias("group_category"))
 
 
 def verification(before: dict[str, DataFrame], after: DataFrame, key: str = KEY) -> DataFrame:
-    """Rows and sessions before versus after segmentation: (data_type, scope, metric, value)."""
-    parts = []
+    """Rows and sessions before and after segmentation and in each of the 15 segments, empty ones included.
+
+    One row per (data_type, scope, metric); the scope ``integrity`` says whether both counts are kept.
+    """
+    total = [F.sum("n").alias("rows"), F.count_distinct(key).alias("sessions")]
+    counts = None
     for data_type, df in before.items():
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("sessions"))
-                     .select(F.lit(data_type).alias("data_type"), F.lit("before").alias("scope"), "*"))
-    parts.append(after.groupBy("data_type").agg(F.count(F.lit(1)).alias("rows"),
-                                                F.count_distinct(key).alias("sessions"))
-                 .select("data_type", F.lit("after").alias("scope"), "rows", "sessions"))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.select("data_type", "scope", F.expr("stack(2, 'rows', rows, 'sessions', sessions) as (metric, value)"))
+        part = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(*total).select(
+            F.lit(data_type).alias("data_type"), F.lit("before").alias("scope"), "rows", "sessions")
+        counts = part if counts is None else counts.unionByName(part)
+    per = after.groupBy(*PARTITIONS, key).agg(F.count(F.lit(1)).alias("n"))
+    scope = F.concat_ws("_", F.lit("segment"), "segment_level", "group_category")
+    types = counts.select("data_type")
+    names = [f"segment_{level}_{size}" for level in (-1, *SLOTS) for size in ("small", "medium", "big")]
+    found = (per.groupBy("data_type").agg(*total).withColumn("scope", F.lit("after"))
+             .unionByName(per.groupBy("data_type", scope.alias("scope")).agg(*total)))
+    counts = counts.unionByName(
+        types.select("data_type", F.explode(F.array(*map(F.lit, ["after", *names]))).alias("scope"))
+        .join(found, ["data_type", "scope"], "left").select("data_type", "scope", "rows", "sessions")).fillna(0)
+    kept = [(F.min(m) == F.max(m)).cast("bigint").alias(f"{m}_match") for m in ("rows", "sessions")]
+    match = counts.where(F.col("scope").isin("before", "after")).groupBy("data_type").agg(*kept)
+    return counts.select("data_type", "scope", F.expr("stack(2, 'rows', rows, 'sessions', sessions) as (metric, value)")).unionByName(
+        match.select("data_type", F.lit("integrity").alias("scope"), F.expr(
+            "stack(2, 'rows_match', rows_match, 'sessions_match', sessions_match) as (metric, value)")))
 
 
 def integrity(before: dict[str, DataFrame], after: DataFrame, key: str = KEY) -> DataFrame:

@@ -186,15 +186,10 @@ def correlation_matrix(enc: DataFrame, cols: Sequence[str], fill: float = 0.0) -
 
 
 def select_uncorrelated(enc: DataFrame, cols: Sequence[str], threshold: float = 0.95) -> DataFrame:
-    """Walk columns in order; drop one whose |corr| with an earlier kept column exceeds the threshold."""
+    """Drop every column whose |corr| with an earlier one, itself kept or not, exceeds the threshold."""
     m = correlation_matrix(enc, cols)
-    kept: list[int] = []
-    rows = []
-    for i, c in enumerate(cols):
-        partner = next((j for j in kept if abs(m[i][j]) > threshold), None)
-        if partner is None:
-            kept.append(i)
-        rows.append((c, partner is None, None if partner is None else cols[partner]))
+    partners = [next((cols[j] for j in range(i) if abs(m[i][j]) > threshold), None) for i in range(len(cols))]
+    rows = [(c, partner is None, partner) for c, partner in zip(cols, partners)]
     return enc.sparkSession.createDataFrame(rows, "column_name string, keep boolean, correlated_with string")
 
 

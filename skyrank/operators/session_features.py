@@ -215,13 +215,16 @@ def competitiveness(raw: DataFrame, key: str = KEY, price: str = PRICE) -> DataF
 # ------------------------------------------------------------------ generic session features
 
 def rank_columns(x: Column, name: str, key: str = KEY) -> list[Column]:
-    """Truncated average rank, integer percent rank and integer ratio to the session max."""
+    """Average rank, percent rank and hundredfold ratio to the session maximum + 1, each cut toward zero.
+
+    Products come before the division, so quotients that are whole numbers stay exact.
+    """
     w = session(key)
     ar = avg_rank(x, key)
     return [
         trunc_int(ar).alias(f"auto_rank_{name}"),
         F.floor(F.try_divide(100 * ar, F.count(x).over(w))).cast("int").alias(f"auto_pct_rank_{name}"),
-        F.floor(100 * F.try_divide(x.cast("double"), F.max(x).over(w) + 1)).cast("int").alias(f"auto_vs_max_{name}"),
+        trunc_int(F.try_divide(100 * x.cast("double"), F.max(x).over(w) + 1)).alias(f"auto_vs_max_{name}"),
     ]
 
 

@@ -305,6 +305,8 @@ def time_split_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session belongs to the month of its search.  Only sessions with exactly
     one choice are used, and only those with more than ten options are judged.
+    Where no earlier session offered a choice, there is nothing to learn, and
+    the month is ranked by price.
     """
     raw = tables.offers(spark, data_dir)
     names = md.feature_columns(raw)
@@ -318,8 +320,11 @@ def time_split_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     months = sorted(sessions)
 
     def test(month: str) -> tuple:
-        ranker = fit_pairwise(matrix.where(F.col("month") < month), names)
-        ranked = rk.rank_sessions(ranker.score(matrix.where(F.col("month") == month)))
+        earlier, now = matrix.where(F.col("month") < month), matrix.where(F.col("month") == month)
+        if earlier.where("options > 1").take(1):
+            ranked = rk.rank_sessions(fit_pairwise(earlier, names).score(now))
+        else:
+            ranked = now.withColumn("rank", F.col("by_price"))
         picks = ranked.where((F.col("label") == 1) & (F.col("options") > 10))
         n, hitrate, baseline = picks.agg(F.count(F.lit(1)), F.avg((F.col("rank") <= 3).cast("double")),
                                          F.avg((F.col("by_price") <= 3).cast("double"))).first()

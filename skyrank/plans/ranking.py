@@ -301,23 +301,18 @@ FROM s WHERE m > 0"""
 RULE_BASELINE_RANKS_SQL = """
 WITH d AS (
     SELECT DISTINCT ON (ranker_id, Id) Id, ranker_id, totalPrice AS p, legs0_departureAt AS dep,
-           CASE WHEN legs0_duration IS NULL THEN NULL
-                WHEN len(string_split(legs0_duration, ':')) = 3
-                     AND regexp_matches(string_split(legs0_duration, ':')[1], '^\\s*[+-]?[0-9]+\\s*$')
-                     AND regexp_matches(string_split(legs0_duration, ':')[2], '^\\s*[+-]?[0-9]+\\s*$')
-                     AND regexp_matches(string_split(legs0_duration, ':')[3], '^\\s*[+-]?[0-9]+\\s*$')
-                THEN CAST(trim(string_split(legs0_duration, ':')[1]) AS BIGINT) * 3600
-                     + CAST(trim(string_split(legs0_duration, ':')[2]) AS BIGINT) * 60
-                     + CAST(trim(string_split(legs0_duration, ':')[3]) AS BIGINT)
-                WHEN len(string_split(legs0_duration, ':')) = 2
-                     AND regexp_matches(string_split(legs0_duration, ':')[1], '^\\s*[+-]?[0-9]+\\s*$')
-                     AND regexp_matches(string_split(legs0_duration, ':')[2], '^\\s*[+-]?[0-9]+\\s*$')
-                THEN CAST(trim(string_split(legs0_duration, ':')[1]) AS BIGINT) * 60
-                     + CAST(trim(string_split(legs0_duration, ':')[2]) AS BIGINT)
-                WHEN legs0_duration LIKE '%:%' THEN 0
-                ELSE coalesce(TRY_CAST(trunc(TRY_CAST(trim(legs0_duration) AS DOUBLE) * 3600) AS BIGINT), 0) END AS raw_dur
+           regexp_replace(legs0_duration, '^\\s*\\d{1,4}\\.(\\d+:\\d+:\\d+)', '\\1') AS t,
+           86400 * coalesce(TRY_CAST(regexp_extract(legs0_duration, '^\\s*(\\d{1,4})\\.\\d+:\\d+:\\d+', 1) AS BIGINT), 0) AS days
     FROM offers),
-e AS (SELECT *, CASE WHEN raw_dur <> -1 THEN raw_dur END AS dur FROM d),
+e AS (
+    SELECT *, days + CASE
+        WHEN regexp_full_match(t, '\\s*[+-]?\\d+\\s*:\\s*[+-]?\\d+\\s*:\\s*[+-]?\\d+\\s*')
+            THEN CAST(trim(split_part(t, ':', 1)) AS BIGINT) * 3600 + CAST(trim(split_part(t, ':', 2)) AS BIGINT) * 60
+                 + CAST(trim(split_part(t, ':', 3)) AS BIGINT)
+        WHEN regexp_full_match(t, '\\s*[+-]?\\d+\\s*:\\s*[+-]?\\d+\\s*')
+            THEN CAST(trim(split_part(t, ':', 1)) AS BIGINT) * 60 + CAST(trim(split_part(t, ':', 2)) AS BIGINT)
+        ELSE TRY_CAST(trunc(TRY_CAST(trim(t) AS DOUBLE) * 3600) AS BIGINT) END AS dur
+    FROM d),
 a AS (
     SELECT *,
            CASE WHEN p IS NOT NULL THEN (rank() OVER (PARTITION BY ranker_id ORDER BY p)

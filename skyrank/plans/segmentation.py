@@ -2,8 +2,8 @@
 
 The segmented layout is one Parquet dataset partitioned by ``data_type``,
 ``segment_level`` and ``group_category`` (an empty segment is simply an
-absent partition).  Rows are clustered by session before the write, so a
-session's options sit in one file, sorted by ``Id``.
+absent partition).  The rows of a session arrive in one task, so they sit in
+one file, sorted by ``Id``.
 """
 
 from __future__ import annotations
@@ -34,49 +34,39 @@ def classify(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame],
     return raw, classes
 
 
-def segmented_rows(raw: dict[str, DataFrame], classes: DataFrame) -> DataFrame:
-    """All options of both data types with their segment columns (test rows get a null ``selected``)."""
-    out = None
-    for data_type, df in raw.items():
-        seg = classes.where(F.col("data_type") == data_type)
-        part = sg.attach_segments(df, seg)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def write_segments(spark: SparkSession, data_dir: str, force: bool = False) -> str:
-    """Write (or reuse) the committed segmented layout of a data folder; returns its path."""
-    stage = storage.work_dir(spark, "segments", folder_tag(data_dir))
-    done = storage.committed_version(spark, stage)
-    if done and not force:
-        if not storage.exists(spark, f"{done}_verification/{storage.SUCCESS}"):  # stopped before it was written
-            _write_verification(spark, tables.labelled(spark, data_dir), done)
-        return done
-    raw, classes = classify(spark, data_dir)
-    rows = segmented_rows(raw, classes).repartition(*PARTITIONS, "ranker_id")
-    path = storage.next_version(spark, stage)
-    rows.sortWithinPartitions(*PARTITIONS, "Id").write.mode("errorifexists") \
-        .partitionBy(*PARTITIONS).parquet(path)
-    _write_verification(spark, raw, path)
-    return path
+    """Write (or reuse) the segmented layout of a data folder; returns its path.
 
-
-def _write_verification(spark: SparkSession, raw: dict[str, DataFrame], path: str) -> None:
-    verification = sg.verification(raw, spark.read.parquet(path))
-    verification.coalesce(1).write.mode("overwrite").json(f"{path}_verification")
+    Outputs are kept apart for every state of the input files.  The counts
+    beside them must show that no row and no session was lost.
+    """
+    files = [tables.table_path(data_dir, name) for name in (tables.OFFERS, tables.OFFERS_TEST)]
+    stage = storage.work_dir(spark, "segments", folder_tag(data_dir), storage.input_tag(spark, files))
+    raw = tables.labelled(spark, data_dir)
+    path = None if force else storage.committed_version(spark, stage)
+    if path is None:
+        path = storage.next_version(spark, stage)
+        train, test = (sg.with_segments(df, data_type) for data_type, df in raw.items())
+        train.unionByName(test, allowMissingColumns=True).sortWithinPartitions(*PARTITIONS, "Id") \
+            .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(path)
+    if not storage.exists(spark, f"{path}_verification/{storage.SUCCESS}"):  # also after a stop before it was written
+        counts = sg.verification(raw, spark.read.parquet(path))
+        counts.coalesce(1).write.mode("overwrite").json(f"{path}_verification")
+    lost = spark.read.json(f"{path}_verification").where("scope = 'integrity' AND value = 0").collect()
+    if lost:
+        raise RuntimeError(f"segmentation changed the options: {lost}")
+    return path
 
 
 def segment_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and sessions before and after segmentation, as written beside the segmented options."""
-    path = write_segments(spark, data_dir)
-    return spark.read.json(f"{path}_verification")
+    """Rows and sessions before, after and in every segment, as written beside the segmented options."""
+    return spark.read.json(f"{write_segments(spark, data_dir)}_verification")
 
 
 def segment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session classes of training and test sessions; writes the segmented layout as a side effect."""
-    write_segments(spark, data_dir)
-    _, classes = classify(spark, data_dir)
-    return classes
+    """Writes the segmented layout and returns the class of every session in it."""
+    written = spark.read.parquet(write_segments(spark, data_dir))
+    return written.groupBy("data_type", "ranker_id", "segment_level", "group_category").agg(F.count(F.lit(1)).alias("n_options"))
 
 
 def segmentation_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +96,7 @@ def unsegmented_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.offers(spark, data_dir)
-    classes = sg.classify_sessions(raw, "train")
-    rows = sg.attach_segments(raw, classes).drop("data_type")
+    rows = sg.with_segments(raw, "train").drop("data_type")
     return pf.constant_columns(rows, ("segment_level", "group_category"))
 
 

@@ -91,7 +91,8 @@ def test_feature_selector_round_trip(spark, tmp_path):
     # made-up table: a constant column, two perfectly correlated columns and two free ones
     rows = [(i, "s", i % 2, 1, i, 2 * i, (i * 7) % 5, (i * 3) % 11) for i in range(200)]
     df = spark.createDataFrame(rows, "Id bigint, ranker_id string, selected int, c int, a int, b int, x int, y int")
-    sel = FeatureSelector(max_features=10).fit(df, ["c", "a", "b", "x", "y"])
+    assert FeatureSelector(max_features=10).fit(df, ["c", "a", "b", "x", "y"]).selected == ["a", "b", "x", "y"]
+    sel = FeatureSelector(max_features=3).fit(df, ["c", "a", "b", "x", "y"])  # too many vary: correlated ones go
     assert sel.selected == ["a", "x", "y"]
     sel.save(spark, str(tmp_path / "sel"))
     back = FeatureSelector.load(spark, str(tmp_path / "sel"))
