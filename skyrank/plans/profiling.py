@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyrank.operators import increments
 from skyrank.operators import profile as pf
+from skyrank.plans.segmentation import folder_tag
 from skyrank.sources import storage, tables
 
 CARRIER0 = "legs0_segments0_marketingCarrier_code"
@@ -189,3 +192,11 @@ SELECT Id, ranker_id, legs0_departureAt, legs0_arrivalAt, legs1_departureAt, leg
        OR coalesce(TRY_CAST(legs1_arrivalAt AS TIMESTAMP) <= TRY_CAST(legs1_departureAt AS TIMESTAMP), false)
            AS quarantined
 FROM offers"""
+
+
+def updatable_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price deciles as known at the end of every month, from one saved summary per month."""
+    inputs = storage.input_tag(spark, [tables.table_path(data_dir, tables.OFFERS)])
+    store = storage.work_dir(spark, "price_summaries", folder_tag(data_dir), inputs)
+    months = F.date_format("requestDate", "yyyy-MM")
+    return increments.update_price_deciles(tables.offers(spark, data_dir), months, "totalPrice", store)

@@ -60,7 +60,7 @@ def write_segments(spark: SparkSession, data_dir: str, force: bool = False) -> s
 
 def segment_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and sessions before, after and in every segment, as written beside the segmented options."""
-    return spark.read.json(f"{write_segments(spark, data_dir)}_verification")
+    return spark.read.json(f"{write_segments(spark, data_dir)}_verification").select("data_type", "scope", "metric", "value")
 
 
 def segment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
