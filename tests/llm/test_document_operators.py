@@ -239,8 +239,48 @@ def test_lines_that_a_host_repeats_are_template_even_if_pages_have_copies(spark)
     assert texts_of(spark, pages[:1] * 9 + pages[1:])[0] == "text 0 in words of its own\n\nend 0"
 
 
+def test_repeated_subheadings_stay(spark):
+    # made-up recipes, with subheadings in the article itself and in boxes of their own
+    def recipe(i, heading):
+        return (f"<body><article><h1>Cake {i}</h1>{heading('Ingredients')}<ul><li>{i} eggs</li><li>sugar</li></ul>"
+                f"{heading('Method')}<div><p>Stir {i} times.</p></div></article>")
+
+    for heading in ("<h2>{}</h2>".format, "<div class='head'><h3>{}</h3></div>".format, "<p><b>{}</b></p>".format):
+        assert texts_of(spark, [recipe(i, heading) for i in range(5)]) == [
+            f"Cake {i}\n\nIngredients\n\n{i} eggs\n\nsugar\n\nMethod\n\nStir {i} times." for i in range(5)]
+
+
+def test_repeated_boxes_go_however_long_they_are(spark):
+    # made-up stories beside a legal text
+    legal = "<div class='small-print'><h4>Terms</h4><p>" + "All rights stay with their owners. " * 40 + "</p></div>"
+    for box in (f"<article><h1>Story {{0}}</h1><p>It was {{0}} o'clock.</p>{legal}</article>",
+                f"<div class='a'><h1>Story {{0}}</h1><p>It was {{0}} o'clock.</p></div>{legal}"):
+        assert texts_of(spark, ["<body>" + box.format(i) for i in range(5)]) == [f"Story {i}\n\nIt was {i} o'clock." for i in range(5)]
+
+
+@pytest.mark.parametrize("broken", ["<div class='row'>", "<b>", "<article>", "<div class='row'><p>x</i></u>", "<li><a>", "<b><h2>x</h2>"])
+def test_deep_pages_take_linear_time(broken):
+    import time
+
+    def seconds(n):
+        start = time.process_time()
+        text = extraction.main_text(broken * n + "end", {1})
+        assert text.endswith("end")
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(24_000) < 10 * max(seconds(6000), 0.02)
+
+
+def test_page_columns_may_have_any_name(spark):
+    names = ["host", "template", "page", "_template", "_host"]
+    rows = spark.createDataFrame([("http://a.example", "<p>x", *names)] * 4, ["url", "html", *names])
+    assert {tuple(r) for r in extraction.extract_main_text(rows).select(*names, "text").collect()} == {(*names, "x")}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
+    assert extraction.extract_main_text(none.withColumnRenamed("source", "url"), html="n_words").collect() == []
     labels = spark.createDataFrame([], "doc_id long, label int")
     for made in (substrings.remove_repeated_passages(none), similar.one_of_each_group(none), rules.rule_ledger(none),
                  sharding.assign_shards(none, "doc_id", 3), packing.pack(packing.token_pieces(none)), licenses.scan_licenses(none),
