@@ -262,8 +262,8 @@ def host_templates(pages: DataFrame, host: str = "host", html: str = "html") ->
                 yield pa.record_batch([pa.array(sites, pa.string()), *[pa.array(np.concatenate(x)) for x in (found, known, counts)]],
                                       ["host", "token", "page", "times"])
 
-    each = (pages.select(host, html).mapInArrow(tokens, "host string, token long, page long, times long")
-            .groupBy("host", "token", "page").agg(F.max("times").alias("times")))
+    each = checkpoint(pages.select(host, html).mapInArrow(tokens, "host string, token long, page long, times long")  # read twice
+                      .groupBy("host", "token", "page").agg(F.max("times").alias("times")))
     place = F.xxhash64("page", "times")
     # halves of the hash, as whole ones would exceed a long when added up
     seen = each.groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum(place.bitwiseAND(0xFFFFFFFF)).alias("low"),
