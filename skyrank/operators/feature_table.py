@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyrank.functions.expr import equal_width_code, first_match, qcut_code, qcut_edges
+from skyrank.functions.expr import equal_width_code, first_match, flag, pct_rank, qcut_code, qcut_edges
 from skyrank.operators import market_features as mf
 from skyrank.operators import row_features as rf
 from skyrank.operators import session_features as sf
@@ -54,7 +54,7 @@ def add_economic(enc: DataFrame) -> DataFrame:
 
 def add_session(enc: DataFrame, key: str = KEY) -> DataFrame:
     """Session ranks and statistics of the price code and leg-0 duration (one window partitioning)."""
-    from skyrank.functions.expr import avg_rank, pct_rank, trunc_int
+    from skyrank.functions.expr import avg_rank, trunc_int
 
     p, d = F.col(PRICE_CODE), F.col(DURATION)
     r = trunc_int(avg_rank(p, key))
@@ -90,7 +90,54 @@ def add_session(enc: DataFrame, key: str = KEY) -> DataFrame:
                      .alias("price_sensitivity_segment"),
                      segment_share.alias("convenience_preference"),
                      first_match([(segment_share > 0.6, 2), (segment_share > 0.3, 1)], 0).cast("int")
-                     .alias("convenience_segment")).drop("_at_min_price", "_at_min_segments")
+                     .alias("convenience_segment"),
+                     *comparison_columns(key)).drop("_at_min_price", "_at_min_segments")
+
+
+def known(column: str) -> Column:
+    """An encoded column with the code for missing values read as null."""
+    return F.nullif(F.col(column), F.lit(-1))
+
+
+def comparison_columns(key: str = KEY) -> list[Column]:
+    """How an option compares with its session: z-scores, advantages, and whether price and duration go together."""
+    w = sf.session(key)
+    both = (F.col(PRICE_CODE) != -1) & (F.col(DURATION) != -1)
+    x, y = (F.when(both, F.col(c).cast("double")) for c in (PRICE_CODE, DURATION))
+    corr = F.try_divide(F.covar_pop(x, y).over(w), F.stddev_pop(x).over(w) * F.stddev_pop(y).over(w))
+    cheap, fast = (flag(pct_rank(known(c), key) <= share) for c, share in ((PRICE_CODE, 0.25), (DURATION, 0.3)))
+    scores = [c for column, name in ((PRICE_CODE, "price"), (DURATION, "duration"), ("legs0_segments0_seatsAvailable", "seats"))
+              for c in sf.zscore_columns(known(column).cast("double"), name, key)]
+    return [*scores, F.when(F.count(x).over(w) > 2, F.coalesce(corr, F.lit(0.0))).otherwise(0.0).alias("price_duration_corr"),
+            cheap.alias("price_competitive_advantage"), fast.alias("time_competitive_advantage"),
+            (cheap + fast).alias("overall_competitiveness")]
+
+
+def add_popularity(enc: DataFrame) -> DataFrame:
+    """Hub flags of the first flight's airports, route popularity, how frequent traveller and company are, and anomalies."""
+    ends = enc.select(known(mf.DEP0).alias(mf.DEP0), known(mf.ARR0).alias(mf.ARR0))
+    hubs, _ = storage.bounded_broadcast(mf.airport_centrality(ends).where("is_hub = 1").select("airport"))
+    routes, _ = storage.bounded_broadcast(mf.popular_route(ends).where("is_popular_route = 1").select("route"))
+    df = enc.withColumn("_route", F.concat_ws("_", mf.DEP0, mf.ARR0)).join(
+        routes.select(F.col("route").alias("_route"), F.lit(1).alias("is_popular_route")), "_route", "left")
+    for column, name in ((mf.DEP0, "is_hub_departure"), (mf.ARR0, "is_hub_arrival")):
+        df = df.join(hubs.select(F.col("airport").alias(column), F.lit(1).alias(name)), column, "left")
+    for column in ("profileId", "companyID"):
+        counts = enc.groupBy(column).agg(F.count(F.lit(1)).alias(f"{column}_count"))
+        edges = counts.agg(qcut_edges(F.col(f"{column}_count"), 4).alias("_edges"))  # one row
+        n = F.col(f"{column}_count")
+        tiers = counts.crossJoin(F.broadcast(edges)).select(column, n, F.floor(1000 / (n + 1)).cast("int").alias(f"{column}_rarity"),
+                                                            qcut_code(n, F.col("_edges")).alias(f"{column}_tier"))
+        df = df.join(storage.bounded_broadcast(tiers)[0], column, "left")
+    price, time = known(PRICE_CODE), known(DURATION).cast("double")
+    ends = F.array(F.lit(0.1), F.lit(0.9))
+    stats = enc.agg(F.percentile(price, ends).alias("_p"), F.percentile(time, ends).alias("_t"), F.avg(time).alias("_mean"),
+                    F.stddev_samp(time).alias("_std"))  # one row
+    dear, cheap = price > F.col("_p")[1], price < F.col("_p")[0]
+    df = df.crossJoin(F.broadcast(stats)).withColumns({
+        "price_outlier": flag(dear | cheap), "duration_outlier": flag(F.abs(time - F.col("_mean")) > 2 * F.col("_std")),
+        "price_duration_anomaly": flag(dear & (time < F.col("_t")[0]) | cheap & (time > F.col("_t")[1]))})
+    return df.fillna(0, ["is_popular_route", "is_hub_departure", "is_hub_arrival"]).drop("_route", "_p", "_t", "_mean", "_std")
 
 
 def add_market(enc: DataFrame, scope: tuple[str, ...] = ("segment_level", "group_category")) -> DataFrame:
@@ -114,7 +161,7 @@ def add_market(enc: DataFrame, scope: tuple[str, ...] = ("segment_level", "group
     df = df.select("*", qcut_code(F.col(PRICE_CODE), F.col("_price_edges")).alias("price_quartile"),
                    equal_width_code(F.col("total_duration"), F.col("_dmin"), F.col("_dmax"), 5).alias("duration_bin")) \
         .drop("_price_edges", "_dmin", "_dmax")
-    return df.select("*", *(rf.combination_columns() + rf.meta_columns() + rf.deep_interaction_columns()))
+    return add_popularity(df.select("*", *(rf.combination_columns() + rf.meta_columns() + rf.deep_interaction_columns())))
 
 
 def add_auto(enc: DataFrame, key: str = KEY) -> DataFrame:
@@ -144,12 +191,22 @@ ROW_FAMILIES: dict[str, Callable[[], list[Column]]] = {
 def chosen_families(enc: DataFrame, families: Sequence[str], key: str = KEY) -> DataFrame:
     """``Id``, the session key and the columns of the named families, in the order given.
 
-    The behavioral family needs ``is_popular_carrier_choice`` in ``enc``.
+    Families are those of single rows and the steps of the feature table, such as ``session``, ``market`` and ``auto``;
+    the latter compare rows, so all of ``enc`` counts.  The behavioral family needs ``is_popular_carrier_choice`` in ``enc``.
     """
-    unknown = set(families) - set(ROW_FAMILIES)
+    steps = [name for name, _ in FAMILIES]
+    unknown = set(families) - set(ROW_FAMILIES) - set(steps)
     if unknown:
-        raise ValueError(f"unknown feature families {sorted(unknown)}; there are {sorted(ROW_FAMILIES)}")
-    return enc.select("Id", key, *[c for family in families for c in ROW_FAMILIES[family]()])
+        raise ValueError(f"unknown feature families {sorted(unknown)}; there are {sorted({*ROW_FAMILIES, *steps})}")
+    compared = [steps.index(f) for f in families if f not in ROW_FAMILIES]
+    out, added = enc, {}
+    if compared:
+        out = enc.drop("is_popular_carrier_choice")  # a column of the session family
+        for name, step in FAMILIES[:max(compared) + 1]:
+            before = set(out.columns)
+            out = step(out)
+            added[name] = [F.col(c) for c in out.columns if c not in before]
+    return out.select("Id", key, *[c for f in families for c in (ROW_FAMILIES[f]() if f in ROW_FAMILIES else added[f])])
 
 
 def feature_table(enc: DataFrame) -> DataFrame:
