@@ -216,17 +216,17 @@ def linear_scores(matrix: DataFrame, weights: Sequence[float], means: Sequence[f
     return F.expr(f"({' + '.join(terms) or '0.0D'}) - ({shift!r}D)")
 
 
-# chosen options per leaf that a boosted tree has at least on average; fewer would be learnt by heart
-CHOICES_PER_LEAF = 8
 # rows that one task of a fit handles at least; a fit runs thousands of short jobs
 ROWS_PER_TASK = 20_000
 
 
 def fit_tree_classifier(matrix: DataFrame, trees: int = 200, depth: int = 8, step: float = 0.03,
-                        subsample: float = 0.8, seed: int = 4201, validation: str | None = None, patience: int = 20):
+                        subsample: float = 0.8, seed: int = 4201, validation: str | None = None, patience: int = 20,
+                        choices_per_leaf: int | None = None):
     """Pointwise boosted-tree classifier of the choice, positives weighted by negatives/positives.
 
-    ``depth`` is the largest one; few choices to learn from make shallower trees.
+    Trees have the given ``depth``, unless ``choices_per_leaf`` asks for so many chosen options per leaf on average; few
+    choices to learn from then make shallower trees.
     With ``validation``, a boolean column, the rows where it holds are not
     fitted on.  The model then keeps the rounds up to the lowest loss on those
     rows that is not improved within ``patience`` more rounds.  A quarter and a half of the
@@ -241,7 +241,8 @@ def fit_tree_classifier(matrix: DataFrame, trees: int = 200, depth: int = 8, ste
                          F.when(F.col("label") == 1, w_pos).otherwise(1.0).alias("weight"),
                          *([F.col(validation)] if validation else []))
     data = data.coalesce(-(-(counts["p"] + counts["n"]) // ROWS_PER_TASK) or 1)
-    depth = min(depth, max(2, int(math.log2(max(1, counts["p"] / CHOICES_PER_LEAF)))))
+    if choices_per_leaf:
+        depth = min(depth, max(2, int(math.log2(max(1, counts["p"] / choices_per_leaf)))))
     gbt = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step, subsamplingRate=subsample, seed=seed,
                         weightCol="weight", featureSubsetStrategy="all")
     if not validation:

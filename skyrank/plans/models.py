@@ -37,6 +37,8 @@ REPORT_SCHEMA = ("segment_level int, group_category string, model string, val_hi
                  "training_time double, success boolean, n_features int, n_train_samples bigint, "
                  "n_val_samples bigint, is_best boolean, model_path string, features array<string>")
 PARALLEL_FITS = 8
+# small segments get shallower trees: with fewer chosen options per leaf, these would be learnt by heart
+CHOICES_PER_LEAF = 8
 # layers of the cross-validated blend that are fitted on
 MAX_LAYERS = 10
 
@@ -89,9 +91,9 @@ class Ranker:
 
 
 def fit_gbt(matrix: DataFrame, names: list[str], trees: int = 200, depth: int = 8, step: float = 0.03,
-            subsample: float = 0.8, validation: str | None = None) -> Ranker:
+            subsample: float = 0.8, validation: str | None = None, choices_per_leaf: int | None = None) -> Ranker:
     model = md.fit_tree_classifier(matrix, trees=trees, depth=depth, step=step, subsample=subsample,
-                                   validation=validation)
+                                   validation=validation, choices_per_leaf=choices_per_leaf)
     return Ranker("gbt_pointwise", list(names), tree=model)
 
 
@@ -153,7 +155,7 @@ def _train_segment(spark: SparkSession, rows: DataFrame, level: int, category: s
             if n_train == 0 or n_val == 0:
                 raise ValueError("segment has no training or no validation sessions")
             if name == "gbt_pointwise":
-                ranker = fit_gbt(matrix, names, trees=trees, validation="_valid")
+                ranker = fit_gbt(matrix, names, trees=trees, validation="_valid", choices_per_leaf=CHOICES_PER_LEAF)
             else:
                 ranker = fit_pairwise(train, names)
             hitrate, _ = hitrate_of(ranker, valid)
