@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from skyrank.functions.expr import parse_time
 from skyrank.operators.quantiles import exact_quantiles
+from skyrank.sources.storage import bounded_broadcast
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 KEY = "ranker_id"
@@ -85,8 +86,19 @@ def numeric_profile(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, id_col: str = ID, key: str = KEY) -> DataFrame:
     """Full rows that occur more than once, with their number of copies."""
-    g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return g.select(id_col, key, "copies")
+    return _copies(df, id_col).select(id_col, key, "copies")
+
+
+def _copies(df: DataFrame, id_col: str = ID) -> DataFrame:
+    """Every repeated row once, with ``copies``.
+
+    Copies share their id, so only rows whose id is repeated are compared in full; of the others, nothing but the id is shuffled.
+    """
+    columns = df.columns
+    if id_col in columns:
+        repeated = df.groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id")
+        df = df.join(bounded_broadcast(repeated)[0], F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def top_values(df: DataFrame, column: str, k: int = 20) -> DataFrame:
@@ -154,10 +166,10 @@ def quality_report(df: DataFrame, name: str = "offers") -> DataFrame:
     """One tall table: table shape and duplicates, per-column missing counts, numeric statistics."""
     spark = df.sparkSession
     rows = df.count()
-    distinct = df.distinct().count()
+    repeats = _copies(df).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     table = spark.createDataFrame(
         [("table", name, "rows", float(rows)), ("table", name, "columns", float(len(df.columns))),
-         ("table", name, "duplicate_rows", float(rows - distinct))],
+         ("table", name, "duplicate_rows", float(repeats))],
         "section string, name string, metric string, value double")
     miss = null_profile(df).select(F.lit("missing").alias("section"), F.col("column_name").alias("name"),
                                    F.lit("missing_count").alias("metric"), F.col("missing").cast("double")
