@@ -80,7 +80,7 @@ def test_auto_rank_and_group_agg(spark, encoded):
         rank_cols[f"auto_rank_{c}"] = np.trunc(ar)
         # scaled before dividing, so rank 58 of 100 gives 58 (100 * 0.58 = 57.99...)
         rank_cols[f"auto_pct_rank_{c}"] = np.floor(100 * ar / n)
-        rank_cols[f"auto_vs_max_{c}"] = np.floor((e[c] / (mx + 1)) * 100)
+        rank_cols[f"auto_vs_max_{c}"] = np.trunc(100 * e[c] / (mx + 1))
     got = features.auto_rank(spark, data_dir("odd")).drop("ranker_id").toPandas()
     _same_multiset(got, pd.DataFrame(rank_cols))
     g = e.groupby("ranker_id")
