@@ -12,7 +12,8 @@ the template's shingles that really stand around that place is counted.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,14 +113,13 @@ def _bands(hashes: np.ndarray, largest: int) -> Iterator[tuple[int, np.ndarray]]
         size *= 2
 
 
-def _outdone(name: tuple[int, str], best: dict[tuple[int, str], tuple[float, float, int, int]]) -> bool:
-    """Whether a better or equally good but longer match of another licence covers the same words.
+def _outdone(match: tuple[float, float, int, int], matches: Iterable[tuple[float, float, int, int]]) -> bool:
+    """Whether a better or equally good but longer match in the same text covers the same words.
 
     So a version counts and not another one, nor the licence without version.
     """
-    share, _, at, size = best[name]
-    return any(row == name[0] and (other[0], other[3]) > (share, size) and -other[2] < -at + size and -at < -other[2] + other[3]
-               for (row, _), other in best.items())
+    share, _, at, size = match
+    return any((other[0], other[3]) > (share, size) and -other[2] < -at + size and -at < -other[2] + other[3] for other in matches)
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, key: str = "doc_id",
@@ -161,7 +161,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
             w = W.plain_words(batch.column(text))
             hashes, at = W.ngrams(w, SHINGLE)
             of = w.text[at]
-            best: dict[tuple[int, str], tuple[float, float, int, int]] = {}  # share, share at this very place, -place, words
+            # by text and licence: share, share at this very place, -place, words
+            best: dict[int, dict[str, tuple[float, float, int, int]]] = defaultdict(dict)
             for template, start in candidates(hashes).tolist():
                 wanted = shingles[template]
                 inside = slice(max(0, start), max(0, start + len(wanted)))
@@ -171,13 +172,14 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                 first = at[inside][of[inside] == row]
                 if share >= contained and len(first):
                     match = (share, float(np.isin(wanted, hashes[inside]).mean()), -int(first[0] - w.first[row]), len(wanted) + SHINGLE - 1)
-                    name = (row, templates[template][0])
-                    best[name] = max(best.get(name, match), match)
-            rows = [r for r in sorted(best) if not _outdone(r, best)]
+                    name = templates[template][0]
+                    best[row][name] = max(best[row].get(name, match), match)
+            rows = [(row, name, match) for row, found in sorted(best.items()) for name, match in sorted(found.items())
+                    if not _outdone(match, found.values())]
             yield pa.record_batch([
-                batch.column(key).take(pa.array([r for r, _ in rows], pa.int64())), pa.array([n for _, n in rows], pa.string()),
-                pa.array([-best[r][2] for r in rows], pa.int64()), pa.array([best[r][3] for r in rows], pa.int64()),
-                pa.array([best[r][0] for r in rows], pa.float64())], [key, "license", "first_word", "n_words", "containment"])
+                batch.column(key).take(pa.array([row for row, *_ in rows], pa.int64())), pa.array([name for _, name, _ in rows], pa.string()),
+                pa.array([-match[2] for *_, match in rows], pa.int64()), pa.array([match[3] for *_, match in rows], pa.int64()),
+                pa.array([match[0] for *_, match in rows], pa.float64())], [key, "license", "first_word", "n_words", "containment"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, license string, first_word long, n_words long, containment double")
