@@ -143,18 +143,8 @@ def seeded_unit(c: str | Column, seed: int) -> Column:
     return h.cast("double") / float(16**12)
 
 
-def seeded_bucket(c: str | Column, seed: int, buckets: int) -> Column:
-    """Integer bucket 0..buckets-1 depending only on ``c`` and ``seed``."""
-    return F.floor(seeded_unit(c, seed) * buckets).cast("int")
-
-
 # ---------------------------------------------------------------- numbers
 
-def nan_to_null(c: str | Column) -> Column:
-    c = as_col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def safe_corr(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation as an aggregate; 0 when undefined.
 
@@ -189,10 +179,6 @@ def any_of(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def all_of(conds: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
 # ---------------------------------------------------------------- binning
 
 def quantile_fractions(q: int) -> list[float]:

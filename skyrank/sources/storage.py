@@ -99,23 +99,6 @@ def next_version(spark: SparkSession, stage_dir: str) -> str:
     return f"{stage_dir.rstrip('/')}/v{max(used, default=0) + 1}"
 
 
-def write_stage(df: DataFrame, stage_dir: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> str:
-    """Write ``df`` as a new committed version of a stage and return its path."""
-    spark = df.sparkSession
-    target = next_version(spark, stage_dir)
-    out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
-
-
 def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage into the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
