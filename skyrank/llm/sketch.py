@@ -4,9 +4,9 @@ Each task counts what it reads; the partial sketches are shuffled by blocks of
 cells and added up.  A cell holds the sum of all items that fall into it, so an
 estimate (the smallest cell of an item over all rows) is never below the true
 count.  Callers only ask whether a count reaches a level, so the merged sketch
-is reduced to one bit per cell and level.  Its size depends on ``bits`` and
-``rows`` alone, never on the data, which makes it safe to broadcast.  A fuller
-sketch names more items as frequent than are; it never misses one.
+is reduced to one bit per cell and level.  A fuller sketch names more items as
+frequent than are, which costs its callers work; it never misses one.  So it
+grows with the texts, up to a size that is still safe to broadcast.
 """
 
 from __future__ import annotations
@@ -22,12 +22,20 @@ from skyrank.llm import words as W
 
 BLOCK_BITS = 16
 BUFFERED_CELLS = 4_000_000
+# smallest and largest number of cells in a row, as powers of two; the largest takes 128 MB per row and level
+LEAST_BITS, MOST_BITS = 27, 30
 
 
 def _cells(items: np.ndarray, bits: int, row: int) -> np.ndarray:
     return W.mix(items + np.uint64(row + 1)) >> np.uint64(64 - bits)
 
 
+def bits_for(docs: DataFrame, text: str, bytes_per_cell: int) -> int:
+    """The power of two of cells that gives every ``bytes_per_cell`` bytes of text a cell, within the bounds."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return min(max((size // bytes_per_cell).bit_length(), LEAST_BITS), MOST_BITS)
+
+
 class Frequent:
     """Answers which items may have a count of at least ``levels[i]``."""
 
@@ -43,8 +51,12 @@ class Frequent:
 
 
 def frequent_items(docs: DataFrame, text: str, items: Callable[[pa.RecordBatch], np.ndarray],
-                   levels: tuple[int, ...] = (2,), bits: int = 27, rows: int = 1) -> Frequent:
-    """Count ``items(batch)`` over all rows of ``docs`` and keep which cells reach each level (up to 255)."""
+                   levels: tuple[int, ...] = (2,), bytes_per_cell: int = 6, rows: int = 1) -> Frequent:
+    """Count ``items(batch)`` over all rows of ``docs`` and keep which cells reach each level (up to 255).
+
+    ``bytes_per_cell`` is the length of text that brings at most about half an item.
+    """
+    bits = bits_for(docs, text, bytes_per_cell)
     blocks = 1 << (bits - BLOCK_BITS)
 
     def partial(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -71,9 +83,11 @@ def frequent_items(docs: DataFrame, text: str, items: Callable[[pa.RecordBatch],
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, cells in zip(batch.column("block").to_pylist(), batch.column("cells").to_pylist()):
-                more = np.bincount(np.frombuffer(cells, np.uint16), minlength=1 << BLOCK_BITS)
-                more += total.get(block, 0)
-                total[block] = np.minimum(more, 255).astype(np.uint8)
+                cells = np.frombuffer(cells, np.uint16)  # in order
+                first = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
+                at = cells[first]
+                counts = total.setdefault(block, np.zeros(1 << BLOCK_BITS, np.uint8))
+                counts[at] = np.minimum(counts[at] + np.diff(np.r_[first, len(cells)]), 255)
         for block, cells in total.items():
             yield pa.record_batch({
                 "block": pa.array([block], pa.int32()),

@@ -32,7 +32,8 @@ from skyrank.llm.sketch import frequent_items
 
 WINDOW = 13
 INNER = 7
-SKETCH_BITS = 27
+# a window's minimiser changes every few words, so this much text brings about half an item
+BYTES_PER_CELL = 12
 SKETCH_ROWS = 2
 ADDED = ("n_words", "n_removed", "kept_text")
 
@@ -89,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return least[changed][once]
 
     seen = docs.sparkSession.sparkContext.broadcast(
-        frequent_items(docs, text, counted, bits=SKETCH_BITS, rows=SKETCH_ROWS))
+        frequent_items(docs, text, counted, bytes_per_cell=BYTES_PER_CELL, rows=SKETCH_ROWS))
 
     def estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, text):

@@ -6,10 +6,11 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skyrank.llm import (extraction, fingerprints, licenses, mixing, packing, queries, rules, sharding, similar, substrings,
-                         toxicity)
+from skyrank.llm import (extraction, fingerprints, licenses, mixing, packing, queries, rules, sharding, similar, sketch, substrings,
+                         toxicity, words)
 from tests.llm.rows import SCHEMA, documents, split
 
 
@@ -61,6 +62,18 @@ def test_similar_documents_are_the_components_of_all_linked_pairs(docs, size, pe
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_the_sketch_grows_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(sketch, "LEAST_BITS", 16)
+    texts = spark.range(300_000).selectExpr("concat('word', id) AS text")
+
+    def hashes(batch):
+        return words.mix(words.words(words.texts(batch.column("text"))).hash)
+
+    seen = sketch.frequent_items(texts, "text", hashes)
+    once = words.mix(words.words(words.texts(pa.array([f"word{i}" for i in range(0, 300_000, 100)]))).hash)
+    assert seen.reach(once).mean() < 0.5  # with 2^16 cells nearly every word would share one
+
+
 def test_one_document_of_each_group_stays(docs):
     groups = {(r.doc_id, r.component_id) for r in similar.similar_documents(docs, percent=80, size=5).collect()}
     want = {(r.doc_id, r.text) for r in docs.collect() if r.doc_id is None or (r.doc_id, r.doc_id) in groups}
