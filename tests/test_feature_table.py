@@ -57,3 +57,13 @@ def test_families_that_compare_rows_can_be_chosen(spark, table):
     assert np.allclose(order(got), order(table))
     with pytest.raises(ValueError, match="unknown"):
         features.choose_feature_families(spark, data_dir("odd"), ("none",))
+
+
+def test_columns_that_are_not_compared_travel_as_one(spark):
+    enc = features.encoded_offers(spark, data_dir("odd"))
+    out, steps = ft.feature_table(enc), enc
+    for _, step in ft.FAMILIES:
+        steps = step(steps)
+    assert out.schema == steps.schema
+    below_windows = out._jdf.queryExecution().optimizedPlan().toString().split("Window [")[-1]
+    assert " AS _aside" in below_windows
