@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from skyrank.operators import models as md
 from skyrank.plans import models
 from skyrank.sources import tables
 from tests.conftest import data_dir
@@ -67,3 +68,13 @@ def test_kmeans_assigns_nearest_centre(spark):
     assert out.select("cluster").distinct().count() <= 5
     assert out.where((F.col("cluster") < 0) | (F.col("cluster") > 4) | (F.col("distance") < 0)
                      | (F.col("stability") < 0)).count() == 0
+
+
+def test_pairs_need_no_join_and_carry_what_a_session_shares(spark):
+    rows = [(s * 10 + i, f"s{s}", int(i == s), f"m{s}", [float(i), 1.0]) for s in range(3) for i in range(4)]
+    rows += [(90 + i, "none", 0, "m9", [0.0, 0.0]) for i in range(2)]
+    options = spark.createDataFrame(rows, "Id long, ranker_id string, label int, month string, features array<double>")
+    pairs = md.pairs_from_matrix(options, carried=["month"])
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    want = {(f"s{s}", s * 11, s * 10 + i, (float(s - i), 0.0), f"m{s}") for s in range(3) for i in range(4) if i != s}
+    assert {(r.ranker_id, r.pos_id, r.neg_id, tuple(r["diff"]), r.month) for r in pairs.collect()} == want
