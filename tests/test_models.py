@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from skyrank.operators import models as md
+from skyrank.operators import ranking as rk
 from skyrank.plans import models
 from skyrank.sources import tables
 from tests.conftest import data_dir
@@ -78,3 +79,10 @@ def test_pairs_need_no_join_and_carry_what_a_session_shares(spark):
     assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
     want = {(f"s{s}", s * 11, s * 10 + i, (float(s - i), 0.0), f"m{s}") for s in range(3) for i in range(4) if i != s}
     assert {(r.ranker_id, r.pos_id, r.neg_id, tuple(r["diff"]), r.month) for r in pairs.collect()} == want
+
+
+def test_scored_options_are_ranked_where_they_lie(spark):
+    options = spark.range(20).selectExpr("id % 10 AS Id", "concat('s', id % 2) AS ranker_id", "id % 10 AS price")
+    ranked = rk.rank_sessions(md.scoring_matrix(options, ["price"]).withColumn("score", F.col("features")[0]))
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.Id, r["rank"]) for r in ranked.collect()} == {(i, 5 - i // 2) for i in range(10)}
