@@ -29,3 +29,8 @@ def test_a_session_lies_in_one_task_and_no_task_holds_many_rows(many):
 
 def test_ranks_by_rule_sort_few_rows_per_task(many):
     assert most_rows(rk.baseline_rank(many)) < 1.1 * ROWS_PER_TASK
+
+
+def test_filled_ranks_sort_few_rows_per_task(many):
+    ranked = many.where("Id % 2 = 0").select("Id", "ranker_id", F.lit(1).alias("rank"))
+    assert most_rows(rk.rank_fill_missing(many, ranked)) < 1.1 * ROWS_PER_TASK
