@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyrank.operators import ranking as rk
+from skyrank.operators import segment as sg
 from skyrank.sources.tables import ROWS_PER_TASK, by_session
 
 
@@ -34,3 +35,8 @@ def test_ranks_by_rule_sort_few_rows_per_task(many):
 def test_filled_ranks_sort_few_rows_per_task(many):
     ranked = many.where("Id % 2 = 0").select("Id", "ranker_id", F.lit(1).alias("rank"))
     assert most_rows(rk.rank_fill_missing(many, ranked)) < 1.1 * ROWS_PER_TASK
+
+
+def test_segmented_options_sort_few_rows_per_task(many):
+    wide = many.withColumn("legs0_segments0_cabinClass", F.lit(1.0))
+    assert most_rows(sg.with_segments(wide, "train")) < 0.5 * ROWS_PER_TASK
