@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from skyrank.operators import models as md
 from skyrank.operators import ranking as rk
 from skyrank.operators import segment as sg
 from skyrank.sources.tables import ROWS_PER_TASK, by_session
@@ -40,3 +41,20 @@ def test_filled_ranks_sort_few_rows_per_task(many):
 def test_segmented_options_sort_few_rows_per_task(many):
     wide = many.withColumn("legs0_segments0_cabinClass", F.lit(1.0))
     assert most_rows(sg.with_segments(wide, "train")) < 0.5 * ROWS_PER_TASK
+
+
+def counted(spark):
+    """A number column that passes through Python, and how often a value of it was computed."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def same(x):
+        calls.add(1)
+        return float(x)
+
+    return F.udf(same, "double"), calls
+
+
+def test_a_forest_on_many_rows_reads_few_per_task(many):
+    few = many.coalesce(2).select("ranker_id", F.array(F.lit(1.0)).alias("features"), F.lit(1).alias("label"))
+    assert most_rows(few) > 4 * ROWS_PER_TASK
+    assert most_rows(md.in_bounded_tasks(few)) < 1.1 * ROWS_PER_TASK
