@@ -43,6 +43,12 @@ def test_segmented_options_sort_few_rows_per_task(many):
     assert most_rows(sg.with_segments(wide, "train")) < 0.5 * ROWS_PER_TASK
 
 
+def test_a_fit_runs_no_more_tasks_than_it_needs():
+    assert md.fit_tasks(100_000, 8) == 5
+    assert md.fit_tasks(1_300_000, 8) == 8  # not 65
+    assert md.fit_tasks(13_000_000, 8) == 52
+
+
 def counted(spark):
     """A number column that passes through Python, and how often a value of it was computed."""
     calls = spark.sparkContext.accumulator(0)
@@ -54,6 +60,13 @@ def counted(spark):
     return F.udf(same, "double"), calls
 
 
+def test_cluster_inputs_are_not_computed_for_every_search(spark):
+    same, calls = counted(spark)
+    rows = spark.range(100).select(F.col("id").alias("Id"), F.lit("a").alias("ranker_id"))
+    assert md.kmeans_features(rows, [same("Id")], k=2).count() == 100
+    assert calls.value <= 200  # once for the mean and deviation, once to be stored
+
+
 def test_a_forest_on_many_rows_reads_few_per_task(many):
     few = many.coalesce(2).select("ranker_id", F.array(F.lit(1.0)).alias("features"), F.lit(1).alias("label"))
     assert most_rows(few) > 4 * ROWS_PER_TASK
