@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyrank.operators import models as md
 from skyrank.operators import ranking as rk
 from skyrank.operators import segment as sg
+from skyrank.operators import selection as sel
 from skyrank.sources.tables import ROWS_PER_TASK, by_session
 
 
@@ -43,6 +45,11 @@ def test_segmented_options_sort_few_rows_per_task(many):
     assert most_rows(sg.with_segments(wide, "train")) < 0.5 * ROWS_PER_TASK
 
 
+def test_discovered_session_ranks_sort_few_rows_per_task(many):
+    ranks = [("place", F.rank().over(Window.partitionBy("ranker_id").orderBy("Id")))]
+    assert most_rows(sel.feature_rows(many, ranks)) < 0.5 * ROWS_PER_TASK
+
+
 def test_a_fit_runs_no_more_tasks_than_it_needs():
     assert md.fit_tasks(100_000, 8) == 5
     assert md.fit_tasks(1_300_000, 8) == 8  # not 65
