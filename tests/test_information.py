@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skyrank.operators import information
+from skyrank.operators import information, selection
 
 
 def digamma(n: int) -> float:
@@ -44,3 +48,22 @@ def test_every_option_is_compared_with_its_neighbours(spark, block):
 def test_too_few_choices_say_nothing(spark):
     df = spark.createDataFrame([(int(i < 3), float(i)) for i in range(20)], "selected int, b double")
     assert [tuple(r) for r in information.neighbour_information(df, ["b"], "selected").collect()] == [("b", None, 1)]
+
+
+def test_binned_information_counts_every_row_without_one_task_holding_a_column(spark, monkeypatch):
+    rnd = random.Random(3)
+    rows = [(int(rnd.random() < 0.3), rnd.choice([None, *range(40)]), rnd.choice([1, 1, 1, 7]), None) for _ in range(500)]
+    df = spark.createDataFrame(rows, "selected int, a int, ties int, empty int")
+    monkeypatch.setattr(F, "percentile", None)  # keeps all distinct values of a column in one buffer
+    got = {r.column_name: r.mi for r in selection.mutual_information(df, ["a", "ties", "empty"]).collect()}
+
+    def binned(i):
+        x = np.array([r[i] for r in rows if r[i] is not None], float)
+        edges = np.unique(np.quantile(x, np.arange(11) / 10))[1:-1] if len(x) else []
+        return [-1 if r[i] is None else sum(r[i] > e for e in edges) for r in rows]
+
+    for i, name in enumerate(["a", "ties", "empty"], 1):
+        both = list(zip(binned(i), (r[0] for r in rows)))
+        bins, labels, pairs = Counter(b for b, _ in both), Counter(y for _, y in both), Counter(both)
+        want = sum(n / 500 * math.log(n * 500 / (bins[b] * labels[y])) for (b, y), n in pairs.items())
+        assert got[name] == pytest.approx(want, abs=1e-9)
