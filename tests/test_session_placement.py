@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyrank.operators import information
 from skyrank.operators import models as md
 from skyrank.operators import ranking as rk
 from skyrank.operators import segment as sg
@@ -50,6 +51,13 @@ def test_discovered_session_ranks_sort_few_rows_per_task(many):
     assert most_rows(sel.feature_rows(many, ranks)) < 0.5 * ROWS_PER_TASK
 
 
+def test_running_counts_take_more_tasks_for_more_rows(many):
+    rows = many.select(F.lit("a").alias("column_name"), "Id", F.lit(1).alias("one"))
+    counted = information.running_counts(rows, ["column_name"], ["Id"], {"place": "one"}, 10 * ROWS_PER_TASK)
+    assert counted.rdd.getNumPartitions() == 10
+    assert counted.where("place != Id + 1").count() == 0
+
+
 def test_a_fit_runs_no_more_tasks_than_it_needs():
     assert md.fit_tasks(100_000, 8) == 5
     assert md.fit_tasks(1_300_000, 8) == 8  # not 65
