@@ -86,3 +86,11 @@ def test_a_forest_on_many_rows_reads_few_per_task(many):
     few = many.coalesce(2).select("ranker_id", F.array(F.lit(1.0)).alias("features"), F.lit(1).alias("label"))
     assert most_rows(few) > 4 * ROWS_PER_TASK
     assert most_rows(md.in_bounded_tasks(few)) < 1.1 * ROWS_PER_TASK
+
+
+def test_fits_read_a_stored_matrix_in_parallel(many):
+    rows = 8 * ROWS_PER_TASK // 10
+    matrix = many.where(F.col("Id") < rows).select("Id", "ranker_id", F.array(F.lit(1.0)).alias("features"), F.lit(1).alias("label"))
+    at_once = many.sparkSession.sparkContext.defaultParallelism
+    assert md.stored_for_fits(matrix, rows).rdd.getNumPartitions() == at_once
+    assert md.scoring_matrix(matrix.drop("features").withColumn("price", F.lit(1.0)), ["price"]).rdd.getNumPartitions() == at_once
