@@ -93,4 +93,5 @@ def test_fits_read_a_stored_matrix_in_parallel(many):
     matrix = many.where(F.col("Id") < rows).select("Id", "ranker_id", F.array(F.lit(1.0)).alias("features"), F.lit(1).alias("label"))
     at_once = many.sparkSession.sparkContext.defaultParallelism
     assert md.stored_for_fits(matrix, rows).rdd.getNumPartitions() == at_once
-    assert md.scoring_matrix(matrix.drop("features").withColumn("price", F.lit(1.0)), ["price"]).rdd.getNumPartitions() == at_once
+    scoring = md.scoring_matrix(matrix.drop("features").withColumn("price", F.lit(1.0)), ["price"])
+    assert md.stored_for_fits(scoring, rows).rdd.getNumPartitions() == at_once
