@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyrank.operators import encode, ranking, selection
 from skyrank.operators.quantiles import exact_quantiles
@@ -60,3 +61,18 @@ def test_broken_submissions_are_named_and_refused(spark, tmp_path):
         ranking.write_submission(bad, options, str(tmp_path / "bad"))
     partial = {r.check: (r.offences, r.ok) for r in ranking.submission_checks(good.drop("selected"), options).collect()}
     assert partial["columns"] == (1, False) and partial["bad_rank"] == (None, False) and partial["missing"] == (0, True)
+
+
+def test_candidates_are_judged_until_enough_have_passed(spark, monkeypatch):
+    df = spark.range(20).selectExpr("id AS a", "1 AS fixed", "CAST(NULL AS INT) AS empty")
+    good, bad = F.col("a"), [F.col("fixed"), F.col("empty")]
+    named = [(f"c{i}", good if i % 5 == 4 else bad[i % 2]) for i in range(40)]
+    judged = []
+    judge = selection.judge
+    monkeypatch.setattr(selection, "judge", lambda df, part: judged.append(len(part)) or judge(df, part))
+    for top_k in (1, 3, 8, 20):
+        assert [n for n, _ in selection.keep_first_stored(df, named, top_k)] == [n for n, _ in selection.keep_first(df, named, top_k)]
+    judged.clear()
+    selection.keep_first_stored(df, named, 3)
+    assert judged == [6, 6, 6]
+    assert selection.keep_first_stored(df.where("a < 0"), named, 3) == [] and selection.keep_first_stored(df, [], 3) == []
